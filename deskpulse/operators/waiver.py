@@ -9,38 +9,47 @@ holding a third of all rows is spread over many ranges.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import quota
 
+# Offset tables up to this many rows are broadcast.
+MAX_BROADCAST_OFFSETS = 100_000
+
+
+def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+
 
-def rank_within_groups(df: DataFrame, group: str, order: list[Column], out: str = "rank",
+def rank_within_groups(df: DataFrame, group: list[str], order: list[Column], out: str = "rank",
                        partitions: int | None = None, max_groups: int | None = None) -> DataFrame:
     """Add `out` = 1-based position of each row within `group` by `order`.
 
     `order` must be a total order within a group (end it with a unique key).
-    `max_groups`, when the caller knows it, bounds the offset table so it
-    can be broadcast; otherwise it is joined by shuffle.
+    `max_groups`, when the caller can bound the number of groups, lets the
+    offset table (at most partitions + groups rows) be broadcast.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order) \
-               .withColumn("_pid", F.spark_partition_id())
+    keys = [F.col(g).asc_nulls_first() for g in group]
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
-    counts = ranged.groupBy("_pid", group).agg(F.count("*").alias("_n"))
-    prior = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", group, F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
-    if max_groups is not None and max_groups + n <= 100_000:
+        "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)))
+    counts = ranged.groupBy("_pid", *group).agg(F.count("*").alias("_n"))
+    prior = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
+    if max_groups is not None and max_groups + n <= MAX_BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
-    joined = local.join(
-        offsets, (local["_pid"] == offsets["_pid"]) & local[group].eqNullSafe(offsets[group]))
+    cond = (local["_pid"] == offsets["_pid"]) & _same(local, offsets, group)
+    joined = local.join(offsets, cond)
     return joined.select(*[local[c] for c in df.columns],
                          (offsets["_off"] + local["_local"]).cast("int").alias(out))
 
 
-def waive_slowest(df: DataFrame, key: str, value: str, tiebreak: str, pct: int,
+def waive_slowest(df: DataFrame, key: str | list[str], value: str, tiebreak: str, pct: int,
                   out: str = "waived_seconds", max_groups: int | None = None) -> DataFrame:
     """Zero out each group's pct% longest values, keeping them in the count.
 
@@ -48,12 +57,15 @@ def waive_slowest(df: DataFrame, key: str, value: str, tiebreak: str, pct: int,
     even of n * pct / 100), waived and `out`.  This is neither a trimmed mean
     nor a percentile: waived rows still count in the mean's denominator.
     """
-    sizes = df.groupBy(key).agg(F.count("*").alias("_n"))
-    sizes = sizes.select(key, quota("_n", pct).alias("quota"))
-    ranked = rank_within_groups(df, key, [F.col(value).desc(), F.col(tiebreak).asc()],
+    keys = [key] if isinstance(key, str) else list(key)
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
+    sizes = sizes.select(*keys, quota("_n", pct).alias("quota"))
+    ranked = rank_within_groups(df, keys, [F.col(value).desc(), F.col(tiebreak).asc()],
                                 max_groups=max_groups)
-    sizes = F.broadcast(sizes) if max_groups is not None else sizes
-    j = ranked.join(sizes, ranked[key].eqNullSafe(sizes[key])).drop(sizes[key])
+    if max_groups is not None and max_groups <= MAX_BROADCAST_OFFSETS:
+        sizes = F.broadcast(sizes)
+    j = ranked.join(sizes, _same(ranked, sizes, keys))
+    j = j.select(*[ranked[c] for c in ranked.columns], sizes["quota"])
     waived = F.col("rank") <= F.col("quota")
     return j.withColumn("waived", waived).withColumn(
         out, F.when(waived, F.lit(0).cast("long")).otherwise(F.col(value).cast("long")))
