@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import (
     DAY, col, day_of_seconds, day_start_seconds, epoch_day, utc_date)
+from deskpulse.session import materialize
 from deskpulse.settings import Settings
 
 # Largest day index broadcast to every task (about 2,700 years of days).
@@ -107,6 +108,8 @@ class DayIndex:
         ).withColumn("days_upto", F.col("days_before") + F.col("in_cal").cast("long"))
         if bounds is None:
             self.df = self.df.where(F.lit(False))
+        # Both ends of every span read the index: write it once.
+        self.df = materialize(self.df)
 
     def lookup(self, spans: DataFrame, sec_col: str, prefix: str) -> DataFrame:
         """Attach C(t) for the local second column `sec_col` as `<prefix>c`,

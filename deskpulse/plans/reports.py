@@ -25,6 +25,7 @@ from deskpulse.operators.points import team_work_items
 from deskpulse.operators.tickets import (
     allowed_category_states, first_response_candidates, resolution_spans, team_members)
 from deskpulse.operators.waiver import waive_slowest
+from deskpulse.session import materialize
 from deskpulse.settings import STANDARD_SETTINGS, Settings
 from deskpulse.sources.tables import Tables, load_tables
 
@@ -58,14 +59,24 @@ def first_response_detail(t: Tables, s: Settings, index: DayIndex, period: bool
     return business_seconds(c, index)
 
 
-def _with_waiver(detail: DataFrame, s: Settings) -> DataFrame:
-    return waive_slowest(detail, "agent_id", "work_seconds", "workorderid", s.waiver_pct,
-                         max_groups=len(s.agents))
+def with_waiver(detail: DataFrame, s: Settings, keys: tuple[str, ...] = ("agent_id",),
+                groups: int | None = None) -> DataFrame:
+    """Materialized detail with rank, quota, waived and waived_seconds.
+
+    The detail is written once before ranking (ranking reads it twice) and
+    the waived rows once after (every report level reads them).
+    """
+    detail = materialize(detail.select(
+        "workorderid", *[k for k in keys if k != "agent_id"], "agent_id", "agent_name",
+        "start_second", "end_second", "work_seconds"))
+    w = waive_slowest(detail, list(keys), "work_seconds", "workorderid", s.waiver_pct,
+                      max_groups=groups or len(s.agents))
+    return materialize(w)
 
 
 def duration_report(detail: DataFrame, s: Settings) -> DataFrame:
     """Waive and stack a duration detail into the three-level report."""
-    return stack_duration_levels(_with_waiver(detail, s), s.total_label)
+    return stack_duration_levels(with_waiver(detail, s), s.total_label)
 
 
 def first_response_report(t: Tables, s: Settings, index: DayIndex | None = None) -> DataFrame:

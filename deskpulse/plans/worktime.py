@@ -15,9 +15,8 @@ from deskpulse.operators import tickets as ops
 from deskpulse.operators.business_time import (
     DayIndex, business_seconds, classify_days, daily_work_slices as slices_op, full_day_index,
     observed_calendar, observed_day_index)
-from deskpulse.operators.waiver import waive_slowest
 from deskpulse.plans.reports import (
-    duration_report, first_response_detail, resolution_detail)
+    duration_report, first_response_detail, resolution_detail, with_waiver)
 from deskpulse.settings import STANDARD_SETTINGS, Settings
 from deskpulse.sources.tables import Tables, load_tables
 
@@ -130,10 +129,8 @@ def full_calendar_resolution_report(spark: SparkSession, path: str, s: Settings
     return duration_report(resolution_detail(t, s, idx), s)
 
 
-def waived_detail(t: Tables, s: Settings, pct: int | None = None) -> DataFrame:
-    d = resolution_detail(t, s, _index(t, s))
-    return waive_slowest(d, "agent_id", "work_seconds", "workorderid",
-                         s.waiver_pct if pct is None else pct, max_groups=len(s.agents))
+def waived_detail(t: Tables, s: Settings) -> DataFrame:
+    return with_waiver(resolution_detail(t, s, _index(t, s)), s)
 
 
 def agent_ticket_counts(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", app: str = "deskpulse") -> SparkSession:
     """A local session for development and tests: UI off, AQE on, UTC."""
     return (SparkSession.builder.master(f"local[{cores}]").appName(app)
             .config("spark.ui.enabled", "false")
+            .config("spark.ui.showConsoleProgress", "false")
             .config("spark.sql.shuffle.partitions", "8")
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.driver.memory", "8g")
+            .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
             .getOrCreate())
 
 
@@ -27,10 +28,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         d = tempfile.mkdtemp(prefix="deskpulse-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
-__all__ = ["checkpoint_root", "local_session", "os"]
+def output_root(spark: SparkSession, name: str) -> str:
+    """A folder for a job's written tables under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/deskpulse/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and continue from the files.
+
+    Used where a result feeds several branches (levels of a report, both
+    ends of a span lookup): the branches then read the written rows instead
+    of each recomputing the joins above them, and a lost executor only
+    recomputes from the last materialized step.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
