@@ -1,8 +1,11 @@
 """Approximate distributions and distinct counts.
 
-Sketches (Greenwald-Khanna quantiles, HyperLogLog++) merge partial results
-map-side, so an agent or day holding a large share of rows costs one
-fixed-size sketch per task, not one sorted group.
+Sketches (Greenwald-Khanna quantiles, DataSketches HLL) merge partial
+results map-side, so an agent or day holding a large share of rows costs one
+bounded sketch per task, not one sorted group.  The HLL sketch keeps exact
+coupon lists while a group is small and switches to registers as it grows,
+so small groups are counted essentially exactly and large ones within the
+sketch's error (about 0.4 % at lgK 16).
 """
 
 from __future__ import annotations
@@ -20,8 +23,12 @@ Std = STANDARD_SETTINGS
 
 # Quantile sketch accuracy: rank error at most n / ACCURACY.
 ACCURACY = 1000
-# Relative standard deviation of distinct-count sketches.
-RSD = 0.01
+# log2 of the HLL sketch's register count.
+HLL_LG_K = 16
+
+
+def approx_distinct(c: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).cast("double")
 
 
 def approx_resolution_percentiles(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -43,7 +50,7 @@ def approx_distinct_requesters(spark: SparkSession, path: str, s: Settings = Std
     return j.groupBy(F.col("ownerid").alias("agent_id"),
                      month_label(local_date("createdtime", s)).alias("month")).agg(
         F.count("*").alias("tickets"),
-        F.approx_count_distinct("requesterid", RSD).cast("double").alias("requesters"))
+        approx_distinct("requesterid").alias("requesters"))
 
 
 def approx_daily_touched_tickets(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -51,7 +58,7 @@ def approx_daily_touched_tickets(spark: SparkSession, path: str, s: Settings = S
     h = load_tables(spark, path).history
     return h.groupBy(local_date("operationtime", s).alias("day")).agg(
         F.count("*").alias("operations"),
-        F.approx_count_distinct("workorderid", RSD).cast("double").alias("tickets"))
+        approx_distinct("workorderid").alias("tickets"))
 
 
 def approx_first_response_quantiles_by_queue(spark: SparkSession, path: str,
