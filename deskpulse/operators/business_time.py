@@ -31,8 +31,8 @@ from deskpulse.functions.columns import (
 from deskpulse.session import materialize
 from deskpulse.settings import Settings
 
-# Largest day index broadcast to every task (about 2,700 years of days).
-MAX_BROADCAST_DAYS = 1_000_000
+# Largest day index kept as a local table and broadcast (about 270 years).
+MAX_BROADCAST_DAYS = 100_000
 
 
 def observed_calendar(workorder: DataFrame) -> DataFrame:
@@ -108,8 +108,12 @@ class DayIndex:
         ).withColumn("days_upto", F.col("days_before") + F.col("in_cal").cast("long"))
         if bounds is None:
             self.df = self.df.where(F.lit(False))
-        # Both ends of every span read the index: write it once.
-        self.df = materialize(self.df)
+        # Every span reads the index at both ends.  Within the checked size it
+        # becomes a local table (it is broadcast anyway); beyond, it is written.
+        if self.broadcastable:
+            self.df = spark.createDataFrame(self.df.collect(), self.df.schema)
+        else:
+            self.df = materialize(self.df)
 
     def lookup(self, spans: DataFrame, sec_col: str, prefix: str) -> DataFrame:
         """Attach C(t) for the local second column `sec_col` as `<prefix>c`,

@@ -53,11 +53,16 @@ def team_queue_entries(history: DataFrame, diff: DataFrame, s: Settings) -> Data
 
     One row per historyid: historyid, workorderid, operationtime, queue (the
     smallest matching text if an operation matches twice).  Column name and
-    queue text must match exactly.
+    queue text must match exactly.  `history` may hold redelivered copies:
+    only the matching operations are deduplicated, after the join, on the
+    join's own partitioning.
     """
     hits = diff.where((F.col("columnname") == "QUEUEID") & F.col("current_value").isin(*s.queue_texts))
     hits = hits.groupBy("historyid").agg(F.min("current_value").alias("queue"))
-    return history.select("historyid", "workorderid", "operationtime").join(hits, "historyid")
+    j = history.select("historyid", "workorderid", "operationtime").join(hits, "historyid")
+    return j.groupBy("historyid").agg(F.first("workorderid").alias("workorderid"),
+                                      F.first("operationtime").alias("operationtime"),
+                                      F.first("queue").alias("queue"))
 
 
 def first_queue_entries(history: DataFrame, diff: DataFrame, s: Settings) -> DataFrame:
@@ -69,7 +74,8 @@ def first_queue_entries(history: DataFrame, diff: DataFrame, s: Settings) -> Dat
 def agent_touch_minima(history: DataFrame, members: DataFrame, s: Settings) -> DataFrame:
     """Earliest counted operation per (ticket, team agent with a person row).
 
-    Operations after an agent's cutoff never count.
+    Operations after an agent's cutoff never count.  A minimum is the same
+    with or without redelivered copies, so raw history is used as is.
     """
     ops = team_operations(history, s).where(within_cutoff("operationownerid", "operationtime", s))
     ops = ops.join(F.broadcast(members.select(F.col("agent_id").alias("operationownerid"))),
@@ -107,7 +113,7 @@ def resolution_spans(t: Tables, s: Settings, tickets: DataFrame | None = None) -
     """
     if tickets is None:
         tickets = t.workorder.where(is_closed("resolvedtime"))
-    entries = first_queue_entries(t.history, t.diff, s).select("workorderid", "first_entry_ms")
+    entries = first_queue_entries(t.raw_history, t.raw_diff, s).select("workorderid", "first_entry_ms")
     j = tickets.join(entries, "workorderid", "left")
     return j.withColumn("start_second", clock_start("createdtime", "first_entry_ms", "resolvedtime", s)) \
             .withColumn("end_second", local_seconds("resolvedtime", s))
@@ -125,8 +131,8 @@ def first_response_candidates(t: Tables, s: Settings) -> DataFrame:
     tickets = tickets.join(states, "workorderid", "left_semi").join(
         t.queue.select("workorderid"), "workorderid", "left_semi")
     members = team_members(t.users, s)
-    touches = first_touches(tickets, agent_touch_minima(t.history, members, s))
-    entries = first_queue_entries(t.history, t.diff, s).select("workorderid", "first_entry_ms")
+    touches = first_touches(tickets, agent_touch_minima(t.raw_history, members, s))
+    entries = first_queue_entries(t.raw_history, t.raw_diff, s).select("workorderid", "first_entry_ms")
     j = tickets.join(touches, "workorderid").join(entries, "workorderid", "left").join(
         F.broadcast(members), "agent_id")
     return j.select(

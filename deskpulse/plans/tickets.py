@@ -46,14 +46,14 @@ def customer_opened_tickets(spark: SparkSession, path: str, s: Settings = Std) -
 def team_queue_entries(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Every operation that moved a ticket into a team queue (exact text match)."""
     t = load_tables(spark, path)
-    return ops.team_queue_entries(t.history, t.diff, s).select(
+    return ops.team_queue_entries(t.raw_history, t.raw_diff, s).select(
         "historyid", "workorderid", "operationtime", "queue")
 
 
 def first_queue_entry(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Per ticket: earliest team-queue entry (NULL if none) and entry count."""
     t = load_tables(spark, path)
-    e = ops.first_queue_entries(t.history, t.diff, s)
+    e = ops.first_queue_entries(t.raw_history, t.raw_diff, s)
     return t.workorder.select("workorderid").join(e, "workorderid", "left").select(
         "workorderid", "first_entry_ms",
         F.coalesce(F.col("entries"), F.lit(0)).cast("long").alias("entries"))
@@ -63,7 +63,7 @@ def agent_first_touch(spark: SparkSession, path: str, s: Settings = Std) -> Data
     """Per ticket: the first counted operation by a team agent other than its creator."""
     t = load_tables(spark, path)
     members = ops.team_members(t.users, s)
-    return ops.first_touches(t.workorder, ops.agent_touch_minima(t.history, members, s))
+    return ops.first_touches(t.workorder, ops.agent_touch_minima(t.raw_history, members, s))
 
 
 def resolution_spans(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
