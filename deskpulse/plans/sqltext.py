@@ -52,6 +52,11 @@ def cutoff_expr(s: Settings, agent: str, ms: str) -> str:
     return f"(case {body} else true end)"
 
 
+def _part(name: str) -> str:
+    with open(os.path.join(SQL_DIR, f"{name}.sqlpart"), encoding="utf-8") as fh:
+        return fh.read().strip()
+
+
 def available() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
@@ -60,6 +65,7 @@ def render_sql(name: str, s: Settings) -> str:
     """The SQL statement of job `name` with settings filled in."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         text = fh.read()
+    text = re.sub(r"\{include:(\w+)\}", lambda m: _part(m.group(1)), text)
     vals = placeholders(s)
 
     def cut(m: re.Match) -> str:
