@@ -38,9 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+# Version of the written layouts; resumable jobs only resume state of the same version.
+OUTPUT_VERSION = 3
+
+
 def output_root(spark: SparkSession, name: str) -> str:
     """A folder for a job's written tables under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/deskpulse/{name}"
+    return f"{checkpoint_root(spark)}/deskpulse-v{OUTPUT_VERSION}/{name}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
