@@ -242,3 +242,21 @@ def history_quality_check(spark: SparkSession, path: str, s: Settings = Std) ->
         out = out.unionByName(p)
     return out.select("rule", F.col("offending_rows").cast("long"))
 
+
+
+def agent_open_backlog(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """Per team agent (current owner with a person row): tickets still open
+    (no resolution time, or 0), how many of them sit in a team queue, and
+    the local creation date of the oldest one.  Shows who holds the oldest
+    unfinished work."""
+    t = load_tables(spark, path)
+    members = F.broadcast(ops.team_members(t.users, s))
+    open_t = t.workorder.where(~is_closed("resolvedtime")).select("workorderid", "createdtime")
+    states = t.states.where(F.col("ownerid").isin(*s.agents)).select(
+        "workorderid", F.col("ownerid").alias("agent_id"))
+    j = open_t.join(states, "workorderid").join(members, "agent_id").join(
+        t.queue.select("workorderid", "queueid"), "workorderid", "left")
+    in_team = F.coalesce(F.col("queueid").isin(*s.queues), F.lit(False))
+    return j.groupBy("agent_id", "agent_name").agg(
+        F.count("*").alias("open_tickets"), F.count(F.when(in_team, 1)).alias("in_team_queues"),
+        F.min(local_date("createdtime", s)).alias("oldest_created"))

@@ -185,3 +185,23 @@ def test_plans_push_filters_and_avoid_python_and_nested_loops(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, (job.__name__, bad)
+
+
+def test_agent_open_backlog_brute_force(spark, odd):
+    from deskpulse.plans.activity import agent_open_backlog
+    t = load_tables(spark, odd)
+    wo = {r["workorderid"]: r for r in t.workorder.collect()}
+    st = {r["workorderid"]: r["ownerid"] for r in t.states.collect()}
+    q = {r["workorderid"]: r["queueid"] for r in t.queue.collect()}
+    users = {r["userid"]: r for r in t.users.collect()}
+    exp = {}
+    for wid, w in wo.items():
+        owner = st.get(wid)
+        if w["resolvedtime"] not in (None, 0) or owner not in S.agents or owner not in users:
+            continue
+        day = dt.date(1970, 1, 1) + dt.timedelta(days=(w["createdtime"] // 1000 + 10800) // 86400)
+        n, inq, old = exp.get(owner, (0, 0, day))
+        exp[owner] = (n + 1, inq + (q.get(wid) in S.queues), min(old, day))
+    got = {r["agent_id"]: (r["open_tickets"], r["in_team_queues"], r["oldest_created"])
+           for r in agent_open_backlog(spark, odd).collect()}
+    assert got == exp
