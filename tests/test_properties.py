@@ -160,6 +160,8 @@ def test_fact_table_rerun_identical(spark, sf0001):
     b = publish.fact_table_to(spark, sf0001, out)
     assert sorted(map(tuple, b.collect()), key=str) == first
     assert len(first) == read_table(spark, sf0001, "workorder").count()
+    no_state = b.join(read_table(spark, sf0001, "workorderstates").select("workorderid"), "workorderid", "left_anti")
+    assert no_state.where("queueid is not null or ownerid is not null").count() == 0
 
 
 def test_status_history_intervals(spark, sf001):
