@@ -39,7 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # Version of the written layouts; resumable jobs only resume state of the same version.
-OUTPUT_VERSION = 3
+OUTPUT_VERSION = 4
 
 
 def output_root(spark: SparkSession, name: str) -> str:
