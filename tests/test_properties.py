@@ -207,3 +207,15 @@ def test_agent_open_backlog_brute_force(spark, odd):
     got = {r["agent_id"]: (r["open_tickets"], r["in_team_queues"], r["oldest_created"])
            for r in agent_open_backlog(spark, odd).collect()}
     assert got == exp
+
+
+def test_report_scans_read_only_needed_columns(spark, sf001):
+    import re
+    for job in (reports.resolution_report_job, reports.first_response_report_job, worktime.ticket_business_time,
+                tickets.agent_first_touch):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
+            assert "description" not in schema and "title" not in schema, (job.__name__, schema)
+    sel = reports.resolution_tickets(load_tables(spark, sf001), S)
+    plan = sel._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(resolvedtime," in plan and "LessThan(resolvedtime," in plan
