@@ -14,6 +14,8 @@ import re
 from deskpulse.settings import Settings
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+# Statements live beside the code of their queries.
+SQL_DIRS = (SQL_DIR, os.path.join(os.path.dirname(os.path.dirname(__file__)), "streaming", "sql"))
 
 
 def _ints(xs) -> str:
@@ -58,12 +60,20 @@ def _part(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+    return sorted(f[:-4] for d in SQL_DIRS for f in os.listdir(d) if f.endswith(".sql"))
+
+
+def _statement_path(name: str) -> str:
+    for d in SQL_DIRS:
+        p = os.path.join(d, f"{name}.sql")
+        if os.path.exists(p):
+            return p
+    raise KeyError(name)
 
 
 def render_sql(name: str, s: Settings) -> str:
     """The SQL statement of job `name` with settings filled in."""
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+    with open(_statement_path(name), encoding="utf-8") as fh:
         text = fh.read()
     text = re.sub(r"\{include:(\w+)\}", lambda m: _part(m.group(1)), text)
     vals = placeholders(s)
