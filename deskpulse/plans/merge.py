@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deskpulse.sources.tables import SCHEMAS
 from deskpulse.streaming.tables import path_exists
@@ -14,38 +15,56 @@ HISTORY_COLUMNS = [f.name for f in SCHEMAS["workorderhistory"].fields]
 DIFF_COLUMNS = [f.name for f in SCHEMAS["workorderhistorydiff"].fields]
 
 
+def op_month(ms: str = "operationtime"):
+    """UTC month of an operation as yyyyMM; NULL times go to month 0."""
+    d = F.date_from_unix_date(((F.col(ms) - F.pmod(F.col(ms), F.lit(86_400_000))) / 86_400_000).cast("int"))
+    return F.coalesce((F.year(d) * 100 + F.month(d)), F.lit(0)).cast("int")
+
+
 class HistoryStore:
-    """Merged history and change tables under `root`.
+    """Merged history and change tables under `root`, partitioned by the
+    UTC month of the operation (`op_month`).
 
     `merge` adds a batch's operations whose historyid is not stored yet, and
     its change rows that are not stored yet (compared null-safely on every
-    column).  Both checks are anti-joins against what is stored, so merging
-    a batch again, or after a stop between the two writes, adds nothing
-    twice.
+    column).  A redelivered operation is an identical copy, so it always
+    falls in the same month: each check reads only the stored months the
+    batch touches, not the whole store.  Both checks are anti-joins against
+    what is stored, so merging a batch again, or after a stop between the
+    two writes, adds nothing twice.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.history_path, self.diff_path = f"{self.root}/history", f"{self.root}/diff"
 
+    def _read(self, path: str, name: str) -> DataFrame:
+        schema = T.StructType(SCHEMAS[name].fields + [T.StructField("op_month", T.IntegerType())])
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def history(self) -> DataFrame:
-        if not path_exists(self.spark, self.history_path):
-            return self.spark.createDataFrame([], SCHEMAS["workorderhistory"])
-        return self.spark.read.schema(SCHEMAS["workorderhistory"]).parquet(self.history_path)
+        return self._read(self.history_path, "workorderhistory")
 
     def diff(self) -> DataFrame:
-        if not path_exists(self.spark, self.diff_path):
-            return self.spark.createDataFrame([], SCHEMAS["workorderhistorydiff"])
-        return self.spark.read.schema(SCHEMAS["workorderhistorydiff"]).parquet(self.diff_path)
+        return self._read(self.diff_path, "workorderhistorydiff")
 
     def merge(self, history: DataFrame, diff: DataFrame) -> None:
-        new_d = diff.select(*DIFF_COLUMNS).distinct()
-        old_d = self.diff()
-        same = reduce(lambda a, b: a & b, [new_d[c].eqNullSafe(old_d[c]) for c in DIFF_COLUMNS])
-        new_d.join(old_d, same, "left_anti").write.mode("append").parquet(self.diff_path)
-        new_h = history.select(*HISTORY_COLUMNS).dropDuplicates(["historyid"])
-        new_h.join(self.history().select("historyid"), "historyid", "left_anti").write.mode(
-            "append").parquet(self.history_path)
+        new_h = history.select(*HISTORY_COLUMNS).dropDuplicates(["historyid"]).withColumn("op_month", op_month())
+        months = [r[0] for r in new_h.select("op_month").distinct().collect()]
+        if not months:
+            return
+        month_of = new_h.select("historyid", "op_month")
+        new_d = diff.select(*DIFF_COLUMNS).distinct().join(month_of, "historyid")
+        old_d = self.diff().where(F.col("op_month").isin(*months))
+        cols = DIFF_COLUMNS + ["op_month"]
+        same = reduce(lambda a, b: a & b, [new_d[c].eqNullSafe(old_d[c]) for c in cols])
+        new_d.join(old_d, same, "left_anti").select(*cols).write.mode("append").partitionBy(
+            "op_month").parquet(self.diff_path)
+        old_h = self.history().where(F.col("op_month").isin(*months)).select("historyid", "op_month")
+        new_h.join(old_h, ["historyid", "op_month"], "left_anti").write.mode("append").partitionBy(
+            "op_month").parquet(self.history_path)
 
     def summary(self) -> DataFrame:
         """One row per stored operation with its number of distinct change rows."""
