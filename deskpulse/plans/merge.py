@@ -50,11 +50,15 @@ class HistoryStore:
     def diff(self) -> DataFrame:
         return self._read(self.diff_path, "workorderhistorydiff")
 
-    def merge(self, history: DataFrame, diff: DataFrame) -> None:
+    def merge(self, history: DataFrame, diff: DataFrame, months: list[int] | None = None) -> None:
+        """Merge one extract.  `months` (yyyyMM of its operations), when the
+        caller knows them, saves the small job that lists them."""
         new_h = history.select(*HISTORY_COLUMNS).dropDuplicates(["historyid"]).withColumn("op_month", op_month())
-        months = [r[0] for r in new_h.select("op_month").distinct().collect()]
-        if not months:
-            return
+        # The batch's months (a handful): stored partitions are pruned to them.
+        if months is None:
+            months = [r[0] for r in new_h.select("op_month").distinct().collect()]
+            if not months:
+                return
         month_of = new_h.select("historyid", "op_month")
         new_d = diff.select(*DIFF_COLUMNS).distinct().join(month_of, "historyid")
         old_d = self.diff().where(F.col("op_month").isin(*months))
