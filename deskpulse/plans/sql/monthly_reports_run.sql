@@ -1,0 +1,9 @@
+-- Reports published by the monthly run of 2024-12-26 (period 2024-11-26 to 2024-12-25).
+select 'first_response_report' as report, date '2024-11-26' as period_start, date '2024-12-25' as period_end,
+       (select count(*) from {statement:first_response_report:2024-11-26:2024-12-25}) as rows
+union all
+select 'resolution_report', date '2024-11-26', date '2024-12-25',
+       (select count(*) from {statement:resolution_report:2024-11-26:2024-12-25})
+union all
+select 'throughput_report', date '2024-11-26', date '2024-12-25',
+       (select count(*) from {statement:throughput_report:2024-11-26:2024-12-25})

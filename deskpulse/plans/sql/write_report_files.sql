@@ -1,0 +1,9 @@
+-- Rows and header of each written report for the period.
+select 'first_response_report' as report, (select count(*) from {statement:first_response_report}) as rows,
+       'level,ticket_id,agent_id,agent_name,started_at,ended_at,work_seconds,waived_seconds,work_time,waived_time' as header
+union all
+select 'resolution_report', (select count(*) from {statement:resolution_report}),
+       'level,ticket_id,agent_id,agent_name,started_at,ended_at,work_seconds,waived_seconds,work_time,waived_time'
+union all
+select 'throughput_report', (select count(*) from {statement:throughput_report}),
+       'level,agent_name,item_label,done_date,points,request_points,linked_points,escalated_points,escalated_pct'

@@ -59,6 +59,15 @@ def _part(name: str) -> str:
         return fh.read().strip()
 
 
+def _statement(name: str, s: Settings, start: str | None, end: str | None) -> str:
+    """Another statement as a subquery, optionally for another period."""
+    import datetime as dt
+    if start:
+        s = s.with_period(dt.date.fromisoformat(start), dt.date.fromisoformat(end))
+    body = "\n".join(line for line in render_sql(name, s).splitlines() if not line.startswith("--"))
+    return f"({body})"
+
+
 def available() -> list[str]:
     return sorted(f[:-4] for d in SQL_DIRS for f in os.listdir(d) if f.endswith(".sql"))
 
@@ -75,6 +84,8 @@ def render_sql(name: str, s: Settings) -> str:
     """The SQL statement of job `name` with settings filled in."""
     with open(_statement_path(name), encoding="utf-8") as fh:
         text = fh.read()
+    text = re.sub(r"\{statement:(\w+)(?::([\d-]+):([\d-]+))?\}",
+                  lambda m: _statement(m.group(1), s, m.group(2), m.group(3)), text)
     text = re.sub(r"\{include:(\w+)\}", lambda m: _part(m.group(1)), text)
     vals = placeholders(s)
 
