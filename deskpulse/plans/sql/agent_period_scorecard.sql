@@ -1,0 +1,20 @@
+-- Per period and team agent: response and resolution means and throughput.
+with {include:calendar}, {include:queue_entry}, {include:first_response_detail},
+{include:resolution_detail_all_periods}, {include:closed_items}, {include:period_levels},
+members as (select userid as agent_id, lastname || ' ' || firstname as agent_name from sduser where userid in ({agents})),
+resp as (select period_start, agent_id, first_value as a, second_value as b from lv where level = 1 and report = 'first_response_report'),
+reso as (select period_start, agent_id, first_value as a, second_value as b from lv where level = 1 and report = 'resolution_report'),
+tp as (
+  select l.period_start, m.agent_id, l.first_value as points,
+         case when l.request_points <> 0 then ((20000 * l.second_value + l.request_points) // (2 * l.request_points))::double / 100 end as pct
+  from lv l join members m on m.agent_name is not distinct from l.agent_name
+  where l.level = 1 and l.report = 'throughput_report'
+), k as (
+  select period_start, agent_id from resp union select period_start, agent_id from reso union select period_start, agent_id from tp
+)
+select k.period_start, k.agent_id, resp.a::bigint as response_mean, resp.b::bigint as response_waived_mean,
+       reso.a::bigint as resolution_mean, reso.b::bigint as resolution_waived_mean, tp.points::bigint as points, tp.pct as escalated_pct
+from k join members m on m.agent_id = k.agent_id
+left join resp on resp.period_start = k.period_start and resp.agent_id = k.agent_id
+left join reso on reso.period_start = k.period_start and reso.agent_id = k.agent_id
+left join tp on tp.period_start = k.period_start and tp.agent_id = k.agent_id

@@ -1,0 +1,6 @@
+-- Level 0 and 1 rows of the three reports for every 26th-to-25th period.
+with {include:calendar}, {include:queue_entry}, {include:first_response_detail},
+{include:resolution_detail_all_periods}, {include:closed_items}, {include:period_levels}
+select period_start, report, level::integer as level, agent_id, agent_name,
+       first_value::bigint as first_value, second_value::bigint as second_value
+from lv
