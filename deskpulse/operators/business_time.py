@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import (
-    DAY, col, day_of_seconds, day_start_seconds, epoch_day, utc_date)
+    day_of_seconds, day_start_seconds, epoch_day, utc_date)
 from deskpulse.session import materialize
 from deskpulse.settings import Settings
 
@@ -196,6 +196,5 @@ def full_day_index(spark: SparkSession, first: dt.date, last: dt.date, holidays:
     return DayIndex(spark, classify_days(days, holidays, s), (first, last))
 
 
-__all__ = ["DAY", "DayIndex", "all_days", "business_seconds", "classify_days", "col",
-           "daily_work_slices", "day_bounds", "full_day_index", "observed_calendar",
-           "observed_day_index"]
+__all__ = ["DayIndex", "all_days", "business_seconds", "classify_days", "daily_work_slices",
+           "day_bounds", "full_day_index", "observed_calendar", "observed_day_index"]
