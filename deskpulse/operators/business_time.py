@@ -53,7 +53,7 @@ def classify_days(days: DataFrame, holidays: DataFrame, s: Settings) -> DataFram
     """
     hol = holidays.select(F.col("holidaydate").alias("day")).where(F.col("day").isNotNull()).distinct()
     hol = hol.withColumn("_hol", F.lit(True))
-    out = days.join(F.broadcast(hol), "day", "left")
+    out = days.join(hol, "day", "left")
     off = F.dayofweek("day").isin(1, 7) | F.col("_hol").isNotNull()
     return out.select(
         "day",
@@ -160,8 +160,7 @@ def business_seconds(spans: DataFrame, index: DayIndex, start_col: str = "start_
 
 
 def daily_work_slices(spans: DataFrame, calendar: DataFrame, start_col: str = "start_second",
-                      end_col: str = "end_second", keys: tuple[str, ...] = ("workorderid",),
-                      broadcast_calendar: bool = True) -> DataFrame:
+                      end_col: str = "end_second", keys: tuple[str, ...] = ("workorderid",)) -> DataFrame:
     """One row per span and calendar day it covers, with that day's working seconds.
 
     This is the expanded form of `business_seconds`; its output grows with
@@ -171,7 +170,8 @@ def daily_work_slices(spans: DataFrame, calendar: DataFrame, start_col: str = "s
     exploded = spans.where(F.col(start_col).isNotNull() & F.col(end_col).isNotNull() & (sd <= ed)).select(
         *keys, start_col, end_col, F.explode(F.sequence(sd, ed)).alias("day"))
     cal = calendar.select("day", "open_second", "close_second")
-    j = exploded.join(F.broadcast(cal) if broadcast_calendar else cal, "day")
+    # Adaptive execution broadcasts the calendar once its (small) size is known.
+    j = exploded.join(cal, "day")
     base = day_start_seconds("day")
     open_abs, close_abs = base + F.col("open_second"), base + F.col("close_second")
 

@@ -43,7 +43,7 @@ def off_hours_operations(spark: SparkSession, path: str, s: Settings = Std) -> D
     cal = classify_days(observed_calendar(t.workorder), t.holidays, s)
     h = ops.team_operations(t.history, s).select("operationownerid", "operationtime")
     h = h.withColumn("_ls", local_seconds("operationtime", s)).withColumn("day", day_of_seconds("_ls"))
-    j = h.join(F.broadcast(cal), "day")
+    j = h.join(cal, "day")
     sod = second_of_day("_ls")
     after = (sod < F.col("open_second")) | (sod >= F.col("close_second"))
     return j.groupBy(F.col("operationownerid").alias("agent_id")).agg(

@@ -70,7 +70,8 @@ def clamp_operations_to_hours(spark: SparkSession, path: str, s: Settings = Std)
     h = ops.team_operations(t.history, s).select("historyid", "operationtime")
     h = h.withColumn("local_second", local_seconds("operationtime", s)).withColumn(
         "day", day_of_seconds("local_second"))
-    j = h.join(F.broadcast(cal), "day")
+    # The calendar is small; adaptive execution broadcasts it once its size is known.
+    j = h.join(cal, "day")
     base = day_start_seconds("day")
     clamped = F.least(F.greatest(F.col("local_second"), base + F.col("open_second")),
                       base + F.col("close_second"))
@@ -157,6 +158,7 @@ def waiver_sensitivity(spark: SparkSession, path: str, s: Settings = Std) -> Dat
     t = load_tables(spark, path)
     ranked = waived_detail(t, s).select("agent_id", "work_seconds", "rank")
     sizes = ranked.groupBy("agent_id").agg(F.count("*").alias("n"))
+    # One row per agent in the report, at most the team size.
     j = ranked.join(F.broadcast(sizes), "agent_id").withColumn(
         "pct", F.explode(F.sequence(F.lit(0), F.lit(10))))
     q = F.bround(F.col("n") * F.col("pct") / F.lit(100.0), 0)
@@ -195,7 +197,7 @@ def category_resolution_times(spark: SparkSession, path: str, s: Settings = Std)
     g = d.groupBy("categoryid").agg(
         F.count("*").alias("tickets"), F.sum("work_seconds").alias("_s"),
         F.sum(F.when(F.col("statusid") == s.escalated_status, 1).otherwise(0)).cast("long").alias("escalated"))
-    g = g.join(F.broadcast(t.categories.select("categoryid", "categoryname")), "categoryid", "left")
+    g = g.join(t.categories.select("categoryid", "categoryname"), "categoryid", "left")
     return g.select("categoryid", "categoryname", "tickets",
                     mean_seconds("_s", "tickets").alias("mean_seconds"), "escalated")
 
