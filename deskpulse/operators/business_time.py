@@ -63,14 +63,6 @@ def classify_days(days: DataFrame, holidays: DataFrame, s: Settings) -> DataFram
     ).withColumn("work_seconds", (F.col("close_second") - F.col("open_second")).cast("int"))
 
 
-def day_bounds(days: DataFrame) -> tuple[dt.date, dt.date] | None:
-    """First and last day of a calendar (one small aggregate job)."""
-    row = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"], row["hi"]
-
-
 class DayIndex:
     """Dense per-date lookup of the running working-time total C.
 
@@ -81,24 +73,25 @@ class DayIndex:
     """
 
     def __init__(self, spark: SparkSession, calendar: DataFrame,
-                 bounds: tuple[dt.date, dt.date] | None) -> None:
-        self.bounds = bounds
-        if bounds is None:
-            first = last = dt.date(1970, 1, 1)
-        else:
-            first, last = bounds
-        self.first, self.last = first, last
-        n_days = (last - first).days + 2
-        self.broadcastable = n_days <= MAX_BROADCAST_DAYS
-        dense = all_days(spark, first, last + dt.timedelta(days=1))
+                 bounds: tuple[dt.date, dt.date] | None = None) -> None:
+        """`calendar`: day, open_second, close_second, work_seconds.  Without
+        `bounds` the index spans the calendar's own first and last day,
+        found in the same job that builds it."""
         cal = calendar.select("day", "open_second", "close_second", "work_seconds").withColumn(
             "_in", F.lit(True))
-        joined = dense.join(F.broadcast(cal) if self.broadcastable else cal, "day", "left")
+        if bounds is not None:
+            dense = all_days(spark, bounds[0], bounds[1] + dt.timedelta(days=1))
+            small = (bounds[1] - bounds[0]).days + 2 <= MAX_BROADCAST_DAYS
+            joined = dense.join(F.broadcast(cal) if small else cal, "day", "left")
+        else:
+            span = cal.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+            dense = span.select(F.explode(F.sequence("lo", F.date_add("hi", 1))).alias("day"))
+            joined = dense.join(cal, "day", "left")
         hours = F.coalesce(F.col("work_seconds").cast("long"), F.lit(0).cast("long"))
         flag = F.coalesce(F.col("_in"), F.lit(False))
-        # One ordered pass over the days; the index is small by construction.
+        # One ordered pass over the days: one row per date the calendar spans.
         w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        self.df = joined.select(
+        index = joined.select(
             "day",
             flag.alias("in_cal"),
             (day_start_seconds("day") + F.col("open_second")).alias("open_abs"),
@@ -106,14 +99,24 @@ class DayIndex:
             F.coalesce(F.sum(hours).over(w), F.lit(0).cast("long")).alias("before"),
             F.coalesce(F.sum(flag.cast("long")).over(w), F.lit(0).cast("long")).alias("days_before"),
         ).withColumn("days_upto", F.col("days_before") + F.col("in_cal").cast("long"))
-        if bounds is None:
-            self.df = self.df.where(F.lit(False))
-        # Every span reads the index at both ends.  Within the checked size it
-        # becomes a local table (it is broadcast anyway); beyond, it is written.
+        # Every span reads the index at both ends.  Up to MAX_BROADCAST_DAYS
+        # rows it becomes a local table (it is broadcast anyway); the extra row
+        # fetched only detects a larger index, which is then written instead.
+        rows = index.limit(MAX_BROADCAST_DAYS + 1).collect()
+        self.broadcastable = len(rows) <= MAX_BROADCAST_DAYS
         if self.broadcastable:
-            self.df = spark.createDataFrame(self.df.collect(), self.df.schema)
+            self.df = spark.createDataFrame(rows, index.schema)
+            days = [r["day"] for r in rows]
+            lo, hi = (min(days), max(days)) if days else (None, None)
+        else:
+            self.df = materialize(index)
+            b = self.df.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+            lo, hi = b["lo"], b["hi"]
+        if lo is None:
+            self.first = self.last = dt.date(1970, 1, 1)
         else:
-            self.df = materialize(self.df)
+            self.first, self.last = lo, hi - dt.timedelta(days=1)
+        self.bounds = None if lo is None else (self.first, self.last)
 
     def lookup(self, spans: DataFrame, sec_col: str, prefix: str) -> DataFrame:
         """Attach C(t) for the local second column `sec_col` as `<prefix>c`,
@@ -184,9 +187,7 @@ def daily_work_slices(spans: DataFrame, calendar: DataFrame, start_col: str = "s
 def observed_day_index(spark: SparkSession, workorder: DataFrame, holidays: DataFrame,
                        s: Settings) -> DayIndex:
     """Day index of the observed calendar (days with new tickets)."""
-    days = observed_calendar(workorder)
-    bounds = day_bounds(workorder.select(utc_date("createdtime").alias("day")))
-    return DayIndex(spark, classify_days(days, holidays, s), bounds)
+    return DayIndex(spark, classify_days(observed_calendar(workorder), holidays, s))
 
 
 def full_day_index(spark: SparkSession, first: dt.date, last: dt.date, holidays: DataFrame,
@@ -197,4 +198,4 @@ def full_day_index(spark: SparkSession, first: dt.date, last: dt.date, holidays:
 
 
 __all__ = ["DayIndex", "all_days", "business_seconds", "classify_days", "daily_work_slices",
-           "day_bounds", "full_day_index", "observed_calendar", "observed_day_index"]
+           "full_day_index", "observed_calendar", "observed_day_index"]
