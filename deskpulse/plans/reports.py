@@ -98,17 +98,17 @@ def throughput_report(t: Tables, s: Settings) -> DataFrame:
 
 def first_response_report_job(spark: SparkSession, path: str,
                               settings: Settings = STANDARD_SETTINGS) -> DataFrame:
-    """First-response report over the tables under `path`."""
+    """Working time from clock start to the first team touch: per ticket, per agent, department."""
     return first_response_report(load_tables(spark, path), settings)
 
 
 def resolution_report_job(spark: SparkSession, path: str,
                           settings: Settings = STANDARD_SETTINGS) -> DataFrame:
-    """Resolution report over the tables under `path`."""
+    """Working time from clock start to resolution: per ticket, per owning agent, department."""
     return resolution_report(load_tables(spark, path), settings)
 
 
 def throughput_report_job(spark: SparkSession, path: str,
                           settings: Settings = STANDARD_SETTINGS) -> DataFrame:
-    """Throughput report over the tables under `path`."""
+    """Story points closed in the period with request, linked and escalated points and share."""
     return throughput_report(load_tables(spark, path), settings)

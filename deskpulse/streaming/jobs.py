@@ -104,6 +104,7 @@ def run_first_touch(spark: SparkSession, feeds: Feeds, out: str, s: Settings = S
 
 
 def stream_first_touch(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """First team-agent touch per ticket, maintained from the history stream."""
     return run_first_touch(spark, Feeds.from_folder(path), _out(spark, "first-touch", path), s)
 
 
@@ -130,6 +131,7 @@ def run_first_queue_entry(spark: SparkSession, feeds: Feeds, out: str, s: Settin
 
 
 def stream_first_queue_entry(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """Earliest team-queue entry per ticket, from the operation and change streams."""
     return run_first_queue_entry(spark, Feeds.from_folder(path), _out(spark, "queue-entry", path), s)
 
 
@@ -152,6 +154,7 @@ def run_history_dedup(spark: SparkSession, feeds: Feeds, out: str) -> DataFrame:
 
 
 def stream_history_dedup(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """The history feed landed with each operation exactly once."""
     return run_history_dedup(spark, Feeds.from_folder(path), _out(spark, "history", path))
 
 
@@ -170,6 +173,7 @@ def run_hourly_operations(spark: SparkSession, feeds: Feeds, out: str, s: Settin
 
 
 def stream_hourly_operations(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """Operations per user per local clock hour from the history stream."""
     return run_hourly_operations(spark, Feeds.from_folder(path), _out(spark, "hourly", path), s)
 
 
@@ -194,6 +198,7 @@ def run_agent_sessions(spark: SparkSession, feeds: Feeds, out: str, s: Settings
 
 
 def stream_agent_sessions(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """Team agents' work sessions (gaps over 30 minutes split them) from the history stream."""
     return run_agent_sessions(spark, Feeds.from_folder(path), _out(spark, "sessions", path), s)
 
 
@@ -231,6 +236,7 @@ def run_daily_points(spark: SparkSession, feeds: Feeds, out: str, s: Settings =
 
 
 def stream_daily_points(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """Daily story points per closing date and agent name from the ticket and task streams."""
     return run_daily_points(spark, Feeds.from_folder(path), _out(spark, "daily-points", path), s)
 
 
@@ -256,6 +262,7 @@ def run_latest_status(spark: SparkSession, feeds: Feeds, out: str) -> DataFrame:
 
 
 def stream_latest_status(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """Latest status per ticket from the operation and change streams."""
     return run_latest_status(spark, Feeds.from_folder(path), _out(spark, "latest-status", path))
 
 
@@ -295,6 +302,7 @@ def run_late_history_rows(spark: SparkSession, feeds: Feeds, out: str,
 
 
 def stream_late_history_rows(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """History rows that arrived behind the stream's event-time watermark."""
     return run_late_history_rows(spark, Feeds.from_folder(path), _out(spark, "late-rows", path))
 
 
