@@ -1,15 +1,22 @@
 """Streaming jobs over the history, ticket and task feeds.
 
-Each `run_*` function reads its feeds as streams from the given locations,
-keeps what must be remembered across micro-batches in Spark's checkpointed
-state (deduplication keys, join buffers), writes each micro-batch's
-mergeable partial results to a `KeyedTable`, and returns the table's
-current content.  Restarting with the same `out` folder resumes after the
-last committed micro-batch: state and batch ids come from the checkpoint,
-and a replayed batch overwrites its own partition.
-
-The `(spark, path)` forms stream the table files under `path` and keep
-their output under the session's shared checkpoint folder.
+Each job comes in three parts:
+
+* `start_*(spark, feeds, out, ..., trigger=None)` starts the streaming query.
+  It keeps what must be remembered across micro-batches in Spark's
+  checkpointed state (deduplication keys, join buffers) and writes each
+  micro-batch's mergeable partial results to a `KeyedTable` (or lands rows
+  in a file sink).  Without a trigger it drains the data available now and
+  returns when done; with one (``{"processingTime": "1 minute"}``) it keeps
+  running and returns the running query.
+* `read_*(spark, out)` reads the job's current result.
+* `run_*` drains the feeds and returns the result.
+
+Restarting with the same `out` folder resumes after the last committed
+micro-batch: state and batch ids come from the checkpoint, and a replayed
+batch overwrites its own partition.  The `(spark, path)` forms stream the
+table files under `path` and keep their output under the session's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.functions.columns import (
     date_label, floor_div, is_closed, item_label, local_date, local_seconds, task_points, wall_clock,
@@ -28,14 +36,15 @@ from deskpulse.operators.points import split_points
 from deskpulse.operators.tickets import team_members
 from deskpulse.session import output_root
 from deskpulse.settings import STANDARD_SETTINGS, Settings
-from deskpulse.sources.tables import load_tables
+from deskpulse.sources.tables import SCHEMAS, load_tables
 from deskpulse.streaming.sessions import sessionize
-from deskpulse.streaming.tables import KeyedTable, run_to_end, table_stream
+from deskpulse.streaming.tables import KeyedTable, path_exists, start_stream, table_stream
 
 Std = STANDARD_SETTINGS
 L, S = T.LongType(), T.StringType()
 # Bumped when a job's state layout changes, so old checkpoints are not resumed.
 OUTPUT_VERSION = 2
+Trigger = dict | None
 
 
 @dataclass(frozen=True)
@@ -73,20 +82,34 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-def _upsert_stream(df: DataFrame, table: KeyedTable, partial, checkpoint: str) -> None:
+def _upsert_stream(df: DataFrame, table: KeyedTable, partial, checkpoint: str,
+                   trigger: Trigger) -> StreamingQuery:
     def each(batch: DataFrame, batch_id: int) -> None:
         table.upsert(partial(batch), batch_id)
-    run_to_end(df.writeStream.foreachBatch(each), checkpoint)
+    return start_stream(df.writeStream.foreachBatch(each), checkpoint, trigger)
+
+
+def _landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # ------------------------------------------------------------ first touch
 
-def run_first_touch(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std) -> DataFrame:
-    """Each ticket's first counted team-agent touch as operations stream in.
+_TOUCH = T.StructType([T.StructField("operationtime", L), T.StructField("operationownerid", L)])
 
-    A late operation earlier than the current first touch replaces it: the
-    table keeps the minimum of (time, agent) per ticket over all batches.
-    """
+
+def _first_touch_table(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/table", _schema(("workorderid", L), ("_m", _TOUCH)), ["workorderid"],
+                      [F.min("_m").alias("_m")])
+
+
+def start_first_touch(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std,
+                      trigger: Trigger = None) -> StreamingQuery:
+    """Maintain each ticket's first counted team-agent touch as operations
+    stream in.  A late operation earlier than the current first touch
+    replaces it: the table keeps the minimum of (time, agent) per ticket."""
     t = load_tables(spark, feeds.static)
     members = team_members(t.users, s).select(F.col("agent_id").alias("operationownerid"))
     ops = _history(spark, feeds).where(F.col("operationownerid").isin(*s.agents) &
@@ -95,12 +118,18 @@ def run_first_touch(spark: SparkSession, feeds: Feeds, out: str, s: Settings = S
         t.workorder.select("workorderid", "createdbyid"), "workorderid").where(
         F.col("operationownerid") != F.col("createdbyid"))
     m = F.struct("operationtime", "operationownerid")
-    m_type = T.StructType([T.StructField("operationtime", L), T.StructField("operationownerid", L)])
-    table = KeyedTable(f"{out}/table", _schema(("workorderid", L), ("_m", m_type)),
-                       ["workorderid"], [F.min("_m").alias("_m")])
-    _upsert_stream(ops, table, lambda b: b.groupBy("workorderid").agg(F.min(m).alias("_m")), f"{out}/_checkpoint")
-    return table.read(spark).select("workorderid", F.col("_m.operationownerid").alias("agent_id"),
-                                    F.col("_m.operationtime").alias("touch_ms"))
+    return _upsert_stream(ops, _first_touch_table(out), lambda b: b.groupBy("workorderid").agg(
+        F.min(m).alias("_m")), f"{out}/_checkpoint", trigger)
+
+
+def read_first_touch(spark: SparkSession, out: str) -> DataFrame:
+    return _first_touch_table(out).read(spark).select(
+        "workorderid", F.col("_m.operationownerid").alias("agent_id"), F.col("_m.operationtime").alias("touch_ms"))
+
+
+def run_first_touch(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std) -> DataFrame:
+    start_first_touch(spark, feeds, out, s)
+    return read_first_touch(spark, out)
 
 
 def stream_first_touch(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -110,24 +139,34 @@ def stream_first_touch(spark: SparkSession, path: str, s: Settings = Std) -> Dat
 
 # ------------------------------------------------------------ queue entries
 
-def _entry_diffs(spark: SparkSession, feeds: Feeds, s: Settings) -> DataFrame:
+def _queue_entry_table(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/table", _schema(("workorderid", L), ("first_entry_ms", L), ("entries", L)),
+                      ["workorderid"], [F.min("first_entry_ms").alias("first_entry_ms"),
+                                        F.sum("entries").cast("long").alias("entries")])
+
+
+def start_first_queue_entry(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std,
+                            trigger: Trigger = None) -> StreamingQuery:
+    """Maintain each ticket's earliest team-queue entry from the operation
+    and change streams; an operation becomes an entry once both its history
+    row and a matching change row have arrived, in either order."""
+    h = _history(spark, feeds).select("historyid", "workorderid", "operationtime")
     d = _stream(spark, feeds, "workorderhistorydiff")
-    return d.where((F.col("columnname") == "QUEUEID") & F.col("current_value").isin(*s.queue_texts)) \
-            .select("historyid").dropDuplicates(["historyid"])
+    d = d.where((F.col("columnname") == "QUEUEID") & F.col("current_value").isin(*s.queue_texts)) \
+         .select("historyid").dropDuplicates(["historyid"])
+    entries = h.join(d, "historyid")
+    return _upsert_stream(entries, _queue_entry_table(out), lambda b: b.groupBy("workorderid").agg(
+        F.min("operationtime").alias("first_entry_ms"), F.count("*").alias("entries")),
+        f"{out}/_checkpoint", trigger)
+
+
+def read_first_queue_entry(spark: SparkSession, out: str) -> DataFrame:
+    return _queue_entry_table(out).read(spark)
 
 
 def run_first_queue_entry(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std) -> DataFrame:
-    """Each ticket's earliest team-queue entry from the operation and change
-    streams; an operation becomes an entry once both its history row and a
-    matching change row have arrived, in either order."""
-    h = _history(spark, feeds).select("historyid", "workorderid", "operationtime")
-    entries = h.join(_entry_diffs(spark, feeds, s), "historyid")
-    table = KeyedTable(f"{out}/table", _schema(("workorderid", L), ("first_entry_ms", L), ("entries", L)),
-                       ["workorderid"], [F.min("first_entry_ms").alias("first_entry_ms"),
-                                         F.sum("entries").cast("long").alias("entries")])
-    _upsert_stream(entries, table, lambda b: b.groupBy("workorderid").agg(
-        F.min("operationtime").alias("first_entry_ms"), F.count("*").alias("entries")), f"{out}/_checkpoint")
-    return table.read(spark)
+    start_first_queue_entry(spark, feeds, out, s)
+    return read_first_queue_entry(spark, out)
 
 
 def stream_first_queue_entry(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -140,7 +179,8 @@ def stream_first_queue_entry(spark: SparkSession, path: str, s: Settings = Std)
 HISTORY_COLUMNS = ["historyid", "workorderid", "operation", "operationownerid", "operationtime", "description"]
 
 
-def run_history_dedup(spark: SparkSession, feeds: Feeds, out: str) -> DataFrame:
+def start_history_dedup(spark: SparkSession, feeds: Feeds, out: str,
+                        trigger: Trigger = None) -> StreamingQuery:
     """Land the history feed with each operation exactly once.
 
     Deduplication state remembers every historyid; the file sink commits
@@ -148,9 +188,17 @@ def run_history_dedup(spark: SparkSession, feeds: Feeds, out: str) -> DataFrame:
     rows nor restarts add a row twice.
     """
     h = _history(spark, feeds).select(*HISTORY_COLUMNS)
-    run_to_end(h.writeStream.format("parquet").option("path", f"{out}/table").outputMode("append"),
-               f"{out}/_checkpoint")
-    return spark.read.schema(h.schema).parquet(f"{out}/table")
+    return start_stream(h.writeStream.format("parquet").option("path", f"{out}/table").outputMode("append"),
+                        f"{out}/_checkpoint", trigger)
+
+
+def read_history_dedup(spark: SparkSession, out: str) -> DataFrame:
+    return _landed(spark, f"{out}/table", SCHEMAS["workorderhistory"]).select(*HISTORY_COLUMNS)
+
+
+def run_history_dedup(spark: SparkSession, feeds: Feeds, out: str) -> DataFrame:
+    start_history_dedup(spark, feeds, out)
+    return read_history_dedup(spark, out)
 
 
 def stream_history_dedup(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -160,16 +208,28 @@ def stream_history_dedup(spark: SparkSession, path: str, s: Settings = Std) -> D
 
 # ------------------------------------------------------------ hourly counts
 
-def run_hourly_operations(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std) -> DataFrame:
-    """Operations per user per local clock hour; late rows still count."""
-    h = _history(spark, feeds)
+def _hourly_table(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/table", _schema(("operationownerid", L), ("_hour", L), ("operations", L)),
+                      ["operationownerid", "_hour"], [F.sum("operations").cast("long").alias("operations")])
+
+
+def start_hourly_operations(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std,
+                            trigger: Trigger = None) -> StreamingQuery:
+    """Count operations per user per local clock hour; late rows still count."""
     ls = local_seconds("operationtime", s)
-    h = h.select("operationownerid", (floor_div(ls, 3600) * 3600).alias("_hour"))
-    table = KeyedTable(f"{out}/table", _schema(("operationownerid", L), ("_hour", L), ("operations", L)),
-                       ["operationownerid", "_hour"], [F.sum("operations").cast("long").alias("operations")])
-    _upsert_stream(h, table, lambda b: b.groupBy("operationownerid", "_hour").agg(
-        F.count("*").alias("operations")), f"{out}/_checkpoint")
-    return table.read(spark).select("operationownerid", wall_clock("_hour").alias("window_start"), "operations")
+    h = _history(spark, feeds).select("operationownerid", (floor_div(ls, 3600) * 3600).alias("_hour"))
+    return _upsert_stream(h, _hourly_table(out), lambda b: b.groupBy("operationownerid", "_hour").agg(
+        F.count("*").alias("operations")), f"{out}/_checkpoint", trigger)
+
+
+def read_hourly_operations(spark: SparkSession, out: str) -> DataFrame:
+    return _hourly_table(out).read(spark).select(
+        "operationownerid", wall_clock("_hour").alias("window_start"), "operations")
+
+
+def run_hourly_operations(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std) -> DataFrame:
+    start_hourly_operations(spark, feeds, out, s)
+    return read_hourly_operations(spark, out)
 
 
 def stream_hourly_operations(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -180,21 +240,29 @@ def stream_hourly_operations(spark: SparkSession, path: str, s: Settings = Std)
 # ------------------------------------------------------------ sessions
 
 SESSION_GAP_MS = 30 * 60 * 1000
+_TEAM_OPS = _schema(("historyid", L), ("agent_id", L), ("operationtime", L))
 
 
-def run_agent_sessions(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std,
-                       gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Team agents' work sessions separated by more than `gap_ms` of inactivity.
-
-    Operations are landed exactly once; sessions are derived from all landed
-    operations, so a late operation can join or merge sessions.
-    """
+def start_agent_sessions(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std,
+                         trigger: Trigger = None) -> StreamingQuery:
+    """Land team agents' operations exactly once; sessions are derived from
+    all landed operations on read, so a late operation can join or merge
+    sessions."""
     h = _history(spark, feeds).where(F.col("operationownerid").isin(*s.agents)).select(
         "historyid", F.col("operationownerid").alias("agent_id"), "operationtime")
-    run_to_end(h.writeStream.format("parquet").option("path", f"{out}/operations").outputMode("append"),
-               f"{out}/_checkpoint")
-    ops = spark.read.schema(h.schema).parquet(f"{out}/operations")
-    return sessionize(ops, "agent_id", "operationtime", gap_ms)
+    return start_stream(h.writeStream.format("parquet").option("path", f"{out}/operations").outputMode("append"),
+                        f"{out}/_checkpoint", trigger)
+
+
+def read_agent_sessions(spark: SparkSession, out: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions split where an agent was inactive for more than `gap_ms`."""
+    return sessionize(_landed(spark, f"{out}/operations", _TEAM_OPS), "agent_id", "operationtime", gap_ms)
+
+
+def run_agent_sessions(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std,
+                       gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    start_agent_sessions(spark, feeds, out, s)
+    return read_agent_sessions(spark, out, gap_ms)
 
 
 def stream_agent_sessions(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -204,18 +272,30 @@ def stream_agent_sessions(spark: SparkSession, path: str, s: Settings = Std) ->
 
 # ------------------------------------------------------------ daily points
 
-def run_daily_points(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std) -> DataFrame:
-    """Running story points per local closing day and agent name as tickets
-    and tasks close; states, fields and people are static."""
+_POINT_COLUMNS = ("points", "request_points", "escalated_points")
+
+
+def _daily_points_table(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/table", _schema(("done_date", S), ("agent_name", S), ("items", L),
+                                              *[(c, L) for c in _POINT_COLUMNS]),
+                      ["done_date", "agent_name"],
+                      [F.sum("items").cast("long").alias("items")] +
+                      [F.sum(c).cast("long").alias(c) for c in _POINT_COLUMNS])
+
+
+def start_daily_points(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std,
+                       trigger: Trigger = None) -> StreamingQuery:
+    """Keep story points per local closing day and agent name as tickets and
+    tasks close; states, fields and people are static."""
     t = load_tables(spark, feeds.static)
     members = F.broadcast(team_members(t.users, s))
     states = split_points(t.states.where(F.col("ownerid").isin(*s.agents)), t.fields, s).select(
-        "workorderid", F.col("ownerid").alias("agent_id"), "points", "request_points", "escalated_points")
+        "workorderid", F.col("ownerid").alias("agent_id"), *_POINT_COLUMNS)
     wo = _stream(spark, feeds, "workorder").where(is_closed("resolvedtime")).select("workorderid", "resolvedtime")
     tickets = wo.join(states, "workorderid").join(members, "agent_id").where(
         within_cutoff("agent_id", "resolvedtime", s)).select(
         item_label(s.request_prefix, "workorderid").alias("item_label"), "agent_name",
-        F.col("resolvedtime").alias("closed_ms"), "points", "request_points", "escalated_points")
+        F.col("resolvedtime").alias("closed_ms"), *_POINT_COLUMNS)
     zero = F.lit(0).cast("long")
     tasks = _stream(spark, feeds, "taskdetails").where(is_closed("actualendtime") & F.col("ownerid").isin(*s.agents))
     tasks = tasks.join(members, F.col("ownerid") == F.col("agent_id")).where(
@@ -225,14 +305,17 @@ def run_daily_points(spark: SparkSession, feeds: Feeds, out: str, s: Settings =
         zero.alias("request_points"), zero.alias("escalated_points"))
     items = tickets.unionByName(tasks).dropDuplicates(["item_label"]).withColumn(
         "done_date", date_label(local_date("closed_ms", s)))
-    cols = ("points", "request_points", "escalated_points")
-    table = KeyedTable(f"{out}/table", _schema(("done_date", S), ("agent_name", S), ("items", L),
-                                               *[(c, L) for c in cols]),
-                       ["done_date", "agent_name"],
-                       [F.sum("items").cast("long").alias("items")] + [F.sum(c).cast("long").alias(c) for c in cols])
-    _upsert_stream(items, table, lambda b: b.groupBy("done_date", "agent_name").agg(
-        F.count("*").alias("items"), *[F.sum(c).alias(c) for c in cols]), f"{out}/_checkpoint")
-    return table.read(spark)
+    return _upsert_stream(items, _daily_points_table(out), lambda b: b.groupBy("done_date", "agent_name").agg(
+        F.count("*").alias("items"), *[F.sum(c).alias(c) for c in _POINT_COLUMNS]), f"{out}/_checkpoint", trigger)
+
+
+def read_daily_points(spark: SparkSession, out: str) -> DataFrame:
+    return _daily_points_table(out).read(spark)
+
+
+def run_daily_points(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std) -> DataFrame:
+    start_daily_points(spark, feeds, out, s)
+    return read_daily_points(spark, out)
 
 
 def stream_daily_points(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -242,23 +325,36 @@ def stream_daily_points(spark: SparkSession, path: str, s: Settings = Std) -> Da
 
 # ------------------------------------------------------------ latest status
 
-def run_latest_status(spark: SparkSession, feeds: Feeds, out: str) -> DataFrame:
-    """Each ticket's latest status change (by time, then historyid); a late
-    older change never overrides a newer one because the table keeps the
-    maximum per ticket."""
+_STATUS = T.StructType([T.StructField("operationtime", L), T.StructField("historyid", L),
+                        T.StructField("_nn", T.BooleanType()), T.StructField("current_value", S)])
+
+
+def _latest_status_table(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/table", _schema(("workorderid", L), ("_m", _STATUS)), ["workorderid"],
+                      [F.max("_m").alias("_m")])
+
+
+def start_latest_status(spark: SparkSession, feeds: Feeds, out: str,
+                        trigger: Trigger = None) -> StreamingQuery:
+    """Keep each ticket's latest status change (by time, then historyid); a
+    late older change never overrides a newer one because the table keeps
+    the maximum per ticket."""
     h = _history(spark, feeds).select("historyid", "workorderid", "operationtime")
     d = _stream(spark, feeds, "workorderhistorydiff").where(F.col("columnname") == "STATUSID").select(
         "historyid", "current_value").dropDuplicates(["historyid", "current_value"])
-    changes = h.join(d, "historyid")
-    m_type = T.StructType([T.StructField("operationtime", L), T.StructField("historyid", L),
-                           T.StructField("_nn", T.BooleanType()), T.StructField("current_value", S)])
     m = F.struct("operationtime", "historyid", F.col("current_value").isNotNull().alias("_nn"), "current_value")
-    table = KeyedTable(f"{out}/table", _schema(("workorderid", L), ("_m", m_type)), ["workorderid"],
-                       [F.max("_m").alias("_m")])
-    _upsert_stream(changes, table, lambda b: b.groupBy("workorderid").agg(F.max(m).alias("_m")),
-                   f"{out}/_checkpoint")
-    return table.read(spark).select("workorderid", F.col("_m.current_value").alias("status"),
-                                    F.col("_m.operationtime").alias("changed_ms"))
+    return _upsert_stream(h.join(d, "historyid"), _latest_status_table(out),
+                          lambda b: b.groupBy("workorderid").agg(F.max(m).alias("_m")), f"{out}/_checkpoint", trigger)
+
+
+def read_latest_status(spark: SparkSession, out: str) -> DataFrame:
+    return _latest_status_table(out).read(spark).select(
+        "workorderid", F.col("_m.current_value").alias("status"), F.col("_m.operationtime").alias("changed_ms"))
+
+
+def run_latest_status(spark: SparkSession, feeds: Feeds, out: str) -> DataFrame:
+    start_latest_status(spark, feeds, out)
+    return read_latest_status(spark, out)
 
 
 def stream_latest_status(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -271,22 +367,27 @@ def stream_latest_status(spark: SparkSession, path: str, s: Settings = Std) -> D
 LATE_DELAY_MS = 60 * 60 * 1000
 
 
-def run_late_history_rows(spark: SparkSession, feeds: Feeds, out: str,
-                          delay_ms: int = LATE_DELAY_MS) -> DataFrame:
-    """History rows that arrive after the event-time watermark passed them.
+def _seen_table(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/seen", _schema(("_k", L), ("max_ms", L)), ["_k"], [F.max("max_ms").alias("max_ms")])
+
+
+def _late_table(out: str) -> KeyedTable:
+    cols = ["historyid", "workorderid", "operationownerid", "operationtime", "watermark_ms"]
+    return KeyedTable(f"{out}/late", _schema(*[(c, L) for c in cols]), cols,
+                      [F.min("batch_id").alias("arrival_batch")])
+
+
+def start_late_history_rows(spark: SparkSession, feeds: Feeds, out: str, delay_ms: int = LATE_DELAY_MS,
+                            trigger: Trigger = None) -> StreamingQuery:
+    """Record history rows that arrive after the event-time watermark passed them.
 
     The watermark before a micro-batch is the latest operation time seen in
     earlier batches minus `delay_ms`, as in Structured Streaming.  A row
     whose operation time is below it is reported with its batch and the
-    watermark it missed; every row is still landed, so nothing is dropped.
+    watermark it missed; nothing is dropped.
     """
     h = _history(spark, feeds).select("historyid", "workorderid", "operationownerid", "operationtime")
-    seen = KeyedTable(f"{out}/seen", _schema(("_k", L), ("max_ms", L)), ["_k"],
-                      [F.max("max_ms").alias("max_ms")])
-    late = KeyedTable(f"{out}/late", _schema(("historyid", L), ("workorderid", L), ("operationownerid", L),
-                                             ("operationtime", L), ("watermark_ms", L)),
-                      ["historyid", "workorderid", "operationownerid", "operationtime", "watermark_ms"],
-                      [F.min("batch_id").alias("arrival_batch")])
+    seen, late = _seen_table(out), _late_table(out)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         prior = seen.partials(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_ms").alias("m")).first()
@@ -296,9 +397,19 @@ def run_late_history_rows(spark: SparkSession, feeds: Feeds, out: str,
         seen.upsert(batch.agg(F.max("operationtime").alias("max_ms")).withColumn("_k", F.lit(0).cast("long")),
                     batch_id)
 
-    run_to_end(h.writeStream.foreachBatch(each), f"{out}/_checkpoint")
-    return late.read(spark).select("historyid", "workorderid", "operationownerid", "operationtime",
-                                   "watermark_ms", F.col("arrival_batch").cast("long"))
+    return start_stream(h.writeStream.foreachBatch(each), f"{out}/_checkpoint", trigger)
+
+
+def read_late_history_rows(spark: SparkSession, out: str) -> DataFrame:
+    return _late_table(out).read(spark).select(
+        "historyid", "workorderid", "operationownerid", "operationtime", "watermark_ms",
+        F.col("arrival_batch").cast("long"))
+
+
+def run_late_history_rows(spark: SparkSession, feeds: Feeds, out: str,
+                          delay_ms: int = LATE_DELAY_MS) -> DataFrame:
+    start_late_history_rows(spark, feeds, out, delay_ms)
+    return read_late_history_rows(spark, out)
 
 
 def stream_late_history_rows(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -308,4 +419,3 @@ def stream_late_history_rows(spark: SparkSession, path: str, s: Settings = Std)
 
 def _out(spark: SparkSession, name: str, path: str) -> str:
     return output_root(spark, f"stream-{OUTPUT_VERSION}-{name}-{hashlib.sha1(path.encode()).hexdigest()[:12]}")
-

@@ -74,17 +74,22 @@ class KeyedTable:
         return self.partials(spark).groupBy(*self.keys).agg(*self.merge)
 
 
-def run_to_end(query_builder, checkpoint: str):
-    """Start a stream with an availableNow trigger and wait for it to drain.
-
-    Progress lives in `checkpoint`; rerunning resumes after the last
-    committed batch.
+def start_stream(query_builder, checkpoint: str, trigger: dict | None = None):
+    """Start a streaming query with its progress kept in `checkpoint`.
+
+    With no trigger it drains the data available now and returns once done
+    (`availableNow`); otherwise it keeps running with the given trigger, for
+    example ``{"processingTime": "1 minute"}``, and the running query is
+    returned.  Restarting with the same checkpoint resumes after the last
+    committed micro-batch.
     """
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    return q
+    if trigger is None:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+        return q
+    return query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def all_of(cols: list[Column]) -> Column:

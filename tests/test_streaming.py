@@ -141,3 +141,15 @@ def test_late_rows_are_behind_watermark(spark, sf0001, feeds):
     got = J.run_late_history_rows(spark, feeds, out(), delay_ms=0).collect()
     assert all(r["operationtime"] < r["watermark_ms"] for r in got)
     assert len(got) > 0
+
+
+def test_continuous_trigger_then_read(spark, sf0001, feeds):
+    # A processing-time trigger keeps the query running; its table fills as batches commit.
+    o = out()
+    q = J.start_first_touch(spark, feeds, o, trigger={"processingTime": "200 milliseconds"})
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert rows(J.read_first_touch(spark, o), "workorderid", "agent_id", "touch_ms") == \
+        rows(tickets.agent_first_touch(spark, sf0001), "workorderid", "agent_id", "touch_ms")
