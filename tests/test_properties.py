@@ -15,6 +15,10 @@ def rows(df, *cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=_key)
 
 
+def _str_key(t):
+    return tuple((x is None, str(x)) for x in t)
+
+
 def _key(t):
     return tuple((x is None, x if x is not None else 0) for x in t)
 
@@ -219,3 +223,35 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
     sel = reports.resolution_tickets(load_tables(spark, sf001), S)
     plan = sel._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(resolvedtime," in plan and "LessThan(resolvedtime," in plan
+
+
+def test_report_files_round_trip(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="reports-")
+    res = {r["report"]: r for r in publish.write_reports_to(spark, sf0001, out).collect()}
+    period = f"{S.period_start.isoformat()}_{S.period_end.isoformat()}"
+    for name, cols in publish.REPORT_COLUMNS.items():
+        report = getattr(reports, f"{name}_job")(spark, sf0001)
+        target = f"{out}/{name}/period={period}"
+        pq = spark.read.parquet(f"{target}/parquet")
+        csv = spark.read.option("header", True).csv(f"{target}/csv")
+        assert pq.columns == cols and csv.columns == cols
+        assert res[name]["header"] == ",".join(cols) and res[name]["rows"] == pq.count() == csv.count()
+        assert sorted(map(tuple, pq.collect()), key=_str_key) == sorted(map(tuple, report.collect()), key=_str_key)
+    again = {r["report"]: r["rows"] for r in publish.write_reports_to(spark, sf0001, out).collect()}
+    assert again == {k: v["rows"] for k, v in res.items()}
+
+
+def test_queue_quantiles_within_bounds(spark, sf001):
+    per = {}
+    fr = worktime.first_response_per_ticket(spark, sf001)
+    q = load_tables(spark, sf001).queue
+    for r in fr.join(q, "workorderid").select("queueid", "work_seconds").collect():
+        per.setdefault(r[0], []).append(r[1])
+    for r in approx.approx_first_response_quantiles_by_queue(spark, sf001).collect():
+        vals = sorted(per[r["queueid"]])
+        n = len(vals)
+        assert r["n"] == n
+        for qq, col in ((0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(qq * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
+            assert any(abs(k - target) <= 0.01 * n for k in ranks), (col, r[col])
