@@ -260,3 +260,26 @@ def agent_open_backlog(spark: SparkSession, path: str, s: Settings = Std) -> Dat
     return j.groupBy("agent_id", "agent_name").agg(
         F.count("*").alias("open_tickets"), F.count(F.when(in_team, 1)).alias("in_team_queues"),
         F.min(local_date("createdtime", s)).alias("oldest_created"))
+
+
+# Status ids of finished work in the helpdesk: resolved and closed.
+FINISHED_STATUSES = ("3", "4")
+
+
+def reopened_tickets(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """Tickets moved from a finished status (resolved or closed) back to an
+    unfinished one in the change log: how often, when last, and the current
+    owner.  Consecutive status changes are paired by the equi-join of the
+    status history on (ticket, seq + 1), so no ticket's log is sorted in one
+    task."""
+    t = load_tables(spark, path)
+    iv = status_intervals(t).select("workorderid", "seq", "status", "valid_from_ms")
+    nxt = iv.select("workorderid", (F.col("seq") - 1).alias("seq"), F.col("status").alias("next_status"),
+                    F.col("valid_from_ms").alias("next_ms"))
+    pairs = iv.join(nxt, ["workorderid", "seq"])
+    finished = F.col("status").isin(*FINISHED_STATUSES)
+    back = F.col("next_status").isNotNull() & ~F.col("next_status").isin(*FINISHED_STATUSES)
+    reopen = pairs.where(finished & back)
+    g = reopen.groupBy("workorderid").agg(F.count("*").alias("reopens"), F.max("next_ms").alias("last_reopen_ms"))
+    return g.join(t.states.select("workorderid", "ownerid"), "workorderid", "left").select(
+        "workorderid", "reopens", "last_reopen_ms", "ownerid")

@@ -255,3 +255,25 @@ def test_queue_quantiles_within_bounds(spark, sf001):
             target = math.ceil(qq * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
             assert any(abs(k - target) <= 0.01 * n for k in ranks), (col, r[col])
+
+
+def test_reopened_tickets_brute_force(spark, odd):
+    from deskpulse.plans.activity import reopened_tickets
+    t = load_tables(spark, odd)
+    ops = {r["historyid"]: (r["workorderid"], r["operationtime"]) for r in t.raw_history.collect()}
+    ch = {}
+    for r in t.raw_diff.where("columnname = 'STATUSID'").select("historyid", "current_value").distinct().collect():
+        if r["historyid"] in ops:
+            w, tm = ops[r["historyid"]]
+            ch.setdefault(w, []).append((tm, r["historyid"], r["current_value"]))
+    exp = {}
+    for w, seq in ch.items():
+        seq.sort(key=lambda x: (x[0], x[1], (x[2] is not None, x[2] or "")))
+        n, last = 0, None
+        for a, b in zip(seq, seq[1:]):
+            if a[2] in ("3", "4") and b[2] is not None and b[2] not in ("3", "4"):
+                n, last = n + 1, b[0]
+        if n:
+            exp[w] = (n, last)
+    got = {r["workorderid"]: (r["reopens"], r["last_reopen_ms"]) for r in reopened_tickets(spark, odd).collect()}
+    assert got == exp
