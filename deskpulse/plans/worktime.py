@@ -222,3 +222,33 @@ def requester_ticket_volume(spark: SparkSession, path: str, s: Settings = Std) -
         F.count(F.when(is_closed("resolvedtime"), 1)).alias("resolved"),
         F.sum("work_seconds").alias("_s"), F.count("work_seconds").alias("_c"))
     return g.select("requesterid", "tickets", "resolved", mean_seconds("_s", "_c").alias("mean_response_seconds"))
+
+
+def agent_backlog_aging(spark: SparkSession, path: str, s: Settings = Std,
+                        as_of_ms: int | None = None) -> DataFrame:
+    """Open tickets owned by team agents, by working-time age in whole hours.
+
+    Age is the business time from the ticket's clock start (its first team
+    queue entry when that came before `as_of_ms`, else creation) to
+    `as_of_ms`, by default the latest ticket creation in the data.  Buckets
+    as in the resolution histogram: 48 means 48 hours or more, -1 negative.
+    Shows who holds the oldest unfinished work.
+    """
+    t = load_tables(spark, path)
+    if as_of_ms is None:
+        as_of_ms = t.workorder.agg(F.max("createdtime")).first()[0]
+    if as_of_ms is None:
+        return spark.createDataFrame([], "agent_id long, agent_name string, bucket int, tickets long")
+    members = F.broadcast(ops.team_members(t.users, s))
+    open_t = t.workorder.where(~is_closed("resolvedtime") & (F.col("createdtime") <= F.lit(as_of_ms))).select(
+        "workorderid", "createdtime")
+    owned = open_t.join(t.states.where(F.col("ownerid").isin(*s.agents)).select(
+        "workorderid", F.col("ownerid").alias("agent_id")), "workorderid").join(members, "agent_id")
+    entries = ops.first_queue_entries(t.raw_history, t.raw_diff, s).select("workorderid", "first_entry_ms")
+    spans = owned.join(entries, "workorderid", "left").withColumn("_asof", F.lit(as_of_ms).cast("long"))
+    spans = spans.withColumn("start_second", ops.clock_start("createdtime", "first_entry_ms", "_asof", s)) \
+                 .withColumn("end_second", local_seconds("_asof", s))
+    aged = business_seconds(spans, _index(t, s))
+    w = F.col("work_seconds")
+    b = F.when(w < 0, F.lit(-1)).otherwise(F.least(F.floor(w / 3600), F.lit(48))).cast("int")
+    return aged.groupBy("agent_id", "agent_name", b.alias("bucket")).agg(F.count("*").alias("tickets"))
