@@ -43,7 +43,7 @@ from deskpulse.streaming.tables import KeyedTable, path_exists, start_stream, ta
 Std = STANDARD_SETTINGS
 L, S = T.LongType(), T.StringType()
 # Bumped when a job's state layout changes, so old checkpoints are not resumed.
-OUTPUT_VERSION = 2
+OUTPUT_VERSION = 3
 Trigger = dict | None
 
 
@@ -373,8 +373,8 @@ def _seen_table(out: str) -> KeyedTable:
 
 def _late_table(out: str) -> KeyedTable:
     cols = ["historyid", "workorderid", "operationownerid", "operationtime", "watermark_ms"]
-    return KeyedTable(f"{out}/late", _schema(*[(c, L) for c in cols]), cols,
-                      [F.min("batch_id").alias("arrival_batch")])
+    return KeyedTable(f"{out}/late", _schema(*[(c, L) for c in cols + ["arrival_batch"]]), cols,
+                      [F.min("arrival_batch").alias("arrival_batch")])
 
 
 def start_late_history_rows(spark: SparkSession, feeds: Feeds, out: str, delay_ms: int = LATE_DELAY_MS,
@@ -393,7 +393,8 @@ def start_late_history_rows(spark: SparkSession, feeds: Feeds, out: str, delay_m
         prior = seen.partials(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_ms").alias("m")).first()
         wm = None if prior is None or prior["m"] is None else prior["m"] - delay_ms
         rows = batch.where(F.lit(wm is not None) & (F.col("operationtime") < F.lit(wm if wm is not None else 0)))
-        late.upsert(rows.withColumn("watermark_ms", F.lit(wm).cast("long")), batch_id)
+        late.upsert(rows.withColumn("watermark_ms", F.lit(wm).cast("long"))
+                    .withColumn("arrival_batch", F.lit(int(batch_id)).cast("long")), batch_id)
         seen.upsert(batch.agg(F.max("operationtime").alias("max_ms")).withColumn("_k", F.lit(0).cast("long")),
                     batch_id)
 

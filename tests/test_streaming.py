@@ -153,3 +153,14 @@ def test_continuous_trigger_then_read(spark, sf0001, feeds):
         q.stop()
     assert rows(J.read_first_touch(spark, o), "workorderid", "agent_id", "touch_ms") == \
         rows(tickets.agent_first_touch(spark, sf0001), "workorderid", "agent_id", "touch_ms")
+
+
+def test_compaction_keeps_results(spark, sf0001, feeds):
+    o = out()
+    J.start_hourly_operations(spark, feeds, o)
+    before = rows(J.read_hourly_operations(spark, o), "operationownerid", "window_start", "operations")
+    table = J._hourly_table(o)
+    upto = table.compact(spark)
+    assert upto is not None and table.compact(spark) == upto
+    after = rows(J.read_hourly_operations(spark, o), "operationownerid", "window_start", "operations")
+    assert after == before
