@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.sources.tables import SCHEMAS
-from deskpulse.streaming.tables import path_exists
+from deskpulse.session import path_exists
 
 HISTORY_COLUMNS = [f.name for f in SCHEMAS["workorderhistory"].fields]
 DIFF_COLUMNS = [f.name for f in SCHEMAS["workorderhistorydiff"].fields]

@@ -10,6 +10,7 @@ for throughput), and the waiver and means are grouped by (period, agent).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from deskpulse.functions.columns import col, day_of_seconds, local_date, mean_se
 from deskpulse.operators.business_time import observed_day_index
 from deskpulse.operators.points import team_work_items
 from deskpulse.plans.reports import first_response_detail, resolution_detail, with_waiver
-from deskpulse.session import materialize, output_root
+from deskpulse.session import materialize, output_root, path_exists
 from deskpulse.settings import STANDARD_SETTINGS, Settings
 from deskpulse.sources.tables import Tables, load_tables
 
@@ -149,11 +150,8 @@ def backfill_periods(spark: SparkSession, path: str, out: str, s: Settings = Std
     data, done = f"{out}/rows", f"{out}/_finished"
     starts = period_starts(first, last)
     finished: set[dt.date] = set()
-    try:
-        finished = {r["period_start"] for r in spark.read.parquet(done).select("period_start").collect()}
-    except Exception as e:  # no record yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
+    if path_exists(spark, done):
+        finished = {r["period_start"] for r in spark.read.schema("period_start date").parquet(done).collect()}
     todo = [d for d in starts if d not in finished]
     if todo:
         rows = period_levels(load_tables(spark, path), s, todo).select(*BACKFILL_COLUMNS)
@@ -171,6 +169,5 @@ def backfill_periods(spark: SparkSession, path: str, out: str, s: Settings = Std
 def reports_backfill_by_period(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Backfill of agent-level report rows for every period, written under the
     session's shared checkpoint folder and read back."""
-    import hashlib
     key = hashlib.sha1(path.encode()).hexdigest()[:12]
     return backfill_periods(spark, path, output_root(spark, f"backfill-{key}"), s)

@@ -47,6 +47,13 @@ def output_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/deskpulse-v{OUTPUT_VERSION}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared checkpoint folder and continue from the files.
 

@@ -34,11 +34,11 @@ from deskpulse.functions.columns import (
     within_cutoff)
 from deskpulse.operators.points import split_points
 from deskpulse.operators.tickets import team_members
-from deskpulse.session import output_root
+from deskpulse.session import output_root, path_exists
 from deskpulse.settings import STANDARD_SETTINGS, Settings
 from deskpulse.sources.tables import SCHEMAS, load_tables
 from deskpulse.streaming.sessions import sessionize
-from deskpulse.streaming.tables import KeyedTable, path_exists, start_stream, table_stream
+from deskpulse.streaming.tables import KeyedTable, start_stream, table_stream
 
 Std = STANDARD_SETTINGS
 L, S = T.LongType(), T.StringType()
