@@ -80,18 +80,26 @@ def duration_report(detail: DataFrame, s: Settings) -> DataFrame:
 
 
 def first_response_report(t: Tables, s: Settings, index: DayIndex | None = None) -> DataFrame:
+    """Customer tickets whose clock start falls in the period, timed to the
+    first touch by a team agent other than the creator (cutoffs apply); the
+    touching agent is credited.  `index` may be shared between reports."""
     spark = t.workorder.sparkSession
     index = index or observed_day_index(spark, t.workorder, t.holidays, s)
     return duration_report(first_response_detail(t, s, index), s)
 
 
 def resolution_report(t: Tables, s: Settings, index: DayIndex | None = None) -> DataFrame:
+    """Team-owned tickets in a team queue resolved in the period, timed from
+    clock start to resolution; the owner is credited, any creator, no
+    cutoffs.  `index` may be shared between reports."""
     spark = t.workorder.sparkSession
     index = index or observed_day_index(spark, t.workorder, t.holidays, s)
     return duration_report(resolution_detail(t, s, index), s)
 
 
 def throughput_report(t: Tables, s: Settings) -> DataFrame:
+    """Closed tickets and tasks of team agents in the period with their points;
+    agents are grouped by display name.  Ordered total, agents, items."""
     items = team_work_items(t, s, period=True)
     return stack_points_levels(items, s.total_label)
 
