@@ -15,38 +15,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import quota
+from deskpulse.session import materialize
 
 # Offset tables up to this many rows are broadcast.
 MAX_BROADCAST_OFFSETS = 100_000
 
 
-def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def rank_within_groups(df: DataFrame, group: list[str], order: list[Column], out: str = "rank",
                        partitions: int | None = None, max_groups: int | None = None) -> DataFrame:
     """Add `out` = 1-based position of each row within `group` by `order`.
 
     `order` must be a total order within a group (end it with a unique key).
-    `max_groups`, when the caller can bound the number of groups, lets the
-    offset table (at most partitions + groups rows) be broadcast.
+    Rows are range-partitioned on (group, order) and numbered inside each
+    range; that numbering is written once (`materialize`), so the per-range
+    counts and the numbers they offset come from the same stored rows even
+    if a stage is recomputed.  `max_groups`, when the caller can bound the
+    number of groups, lets the offset table (at most ranges + groups rows)
+    be broadcast.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group]
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)))
-    counts = ranged.groupBy("_pid", *group).agg(F.count("*").alias("_n"))
+    local = materialize(ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order))))
+    renamed = {g: f"_o{i}" for i, g in enumerate(group)}
+    counts = local.groupBy("_pid", *group).agg(F.count("*").alias("_n"))
     prior = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
+    offsets = counts.select(F.col("_pid").alias("_opid"), *[F.col(g).alias(r) for g, r in renamed.items()],
+                            F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
     if max_groups is not None and max_groups + n <= MAX_BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
-    cond = (local["_pid"] == offsets["_pid"]) & _same(local, offsets, group)
+    cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()],
+                  F.col("_pid") == F.col("_opid"))
     joined = local.join(offsets, cond)
-    return joined.select(*[local[c] for c in df.columns],
-                         (offsets["_off"] + local["_local"]).cast("int").alias(out))
+    return joined.select(*[F.col(c) for c in df.columns],
+                         (F.col("_off") + F.col("_local")).cast("int").alias(out))
 
 
 def waive_slowest(df: DataFrame, key: str | list[str], value: str, tiebreak: str, pct: int,
@@ -62,10 +66,11 @@ def waive_slowest(df: DataFrame, key: str | list[str], value: str, tiebreak: str
     sizes = sizes.select(*keys, quota("_n", pct).alias("quota"))
     ranked = rank_within_groups(df, keys, [F.col(value).desc(), F.col(tiebreak).asc()],
                                 max_groups=max_groups)
+    sizes = sizes.select(*[F.col(k).alias(f"_s{i}") for i, k in enumerate(keys)], "quota")
     if max_groups is not None and max_groups <= MAX_BROADCAST_OFFSETS:
         sizes = F.broadcast(sizes)
-    j = ranked.join(sizes, _same(ranked, sizes, keys))
-    j = j.select(*[ranked[c] for c in ranked.columns], sizes["quota"])
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_s{i}")) for i, k in enumerate(keys)])
+    j = ranked.join(sizes, cond).select(*[F.col(c) for c in ranked.columns], "quota")
     waived = F.col("rank") <= F.col("quota")
     return j.withColumn("waived", waived).withColumn(
         out, F.when(waived, F.lit(0).cast("long")).otherwise(F.col(value).cast("long")))

@@ -49,18 +49,29 @@ def _periods_df(spark: SparkSession, starts: list[dt.date]) -> DataFrame:
     return spark.createDataFrame([(d,) for d in starts], "period_start date")
 
 
-def _duration_levels(detail: DataFrame, day_col: Column, s: Settings, starts: list[dt.date]) -> DataFrame:
-    d = detail.withColumn("period_start", period_of(day_col, s.period_end_day)).where(
-        F.col("period_start").isin(*starts))
-    w = with_waiver(d, s, ("period_start", "agent_id"), len(s.agents) * len(starts))
+DURATION_REPORTS = ("first_response_report", "resolution_report")
+
+
+def _duration_levels(detail: DataFrame, s: Settings, starts: list[dt.date]) -> DataFrame:
+    """Level 0/1 means of both duration reports in one waiver pass.
+
+    `detail` carries `report` and `period_start`; the waiver ranks within
+    (report, period, agent), so one ranking and two materializations serve
+    every period of both reports.
+    """
+    d = detail.where(F.col("period_start").isin(*starts))
+    w = with_waiver(d, s, ("report", "period_start", "agent_id"), 2 * len(s.agents) * len(starts))
 
     def means(keys):
         return w.groupBy(*keys).agg(F.sum("work_seconds").alias("_a"), F.sum("waived_seconds").alias("_b"),
                                     F.count("*").alias("_c")).select(
             *keys, mean_seconds("_a", "_c").alias("first_value"), mean_seconds("_b", "_c").alias("second_value"))
 
-    agents = means(["period_start", "agent_id", "agent_name"]).withColumn("level", F.lit(1))
-    total = _periods_df(detail.sparkSession, starts).join(means(["period_start"]), "period_start", "left") \
+    agents = means(["report", "period_start", "agent_id", "agent_name"]).withColumn("level", F.lit(1))
+    spark = detail.sparkSession
+    grid = spark.createDataFrame([(p, r) for p in starts for r in DURATION_REPORTS],
+                                 "period_start date, report string")
+    total = grid.join(means(["report", "period_start"]), ["period_start", "report"], "left") \
         .withColumn("level", F.lit(0)).withColumn("agent_name", F.lit(s.total_label)) \
         .withColumn("agent_id", F.lit(None).cast("long"))
     return total.unionByName(agents)
@@ -89,16 +100,18 @@ def period_levels(t: Tables, s: Settings, starts: list[dt.date]) -> DataFrame:
     """
     spark = t.workorder.sparkSession
     idx = observed_day_index(spark, t.workorder, t.holidays, s)
-    fr = first_response_detail(t, s, idx, period=False)
-    rs = resolution_detail(t, s, idx, period=False)
-    a = _duration_levels(fr, day_of_seconds("start_second"), s, starts).withColumn(
-        "report", F.lit("first_response_report"))
-    b = _duration_levels(rs, day_of_seconds("end_second"), s, starts).withColumn(
-        "report", F.lit("resolution_report"))
+    cols = ["workorderid", "agent_id", "agent_name", "start_second", "end_second", "work_seconds"]
+    fr = first_response_detail(t, s, idx, period=False).select(*cols).withColumn(
+        "report", F.lit("first_response_report")).withColumn(
+        "period_start", period_of(day_of_seconds("start_second"), s.period_end_day))
+    rs = resolution_detail(t, s, idx, period=False).select(*cols).withColumn(
+        "report", F.lit("resolution_report")).withColumn(
+        "period_start", period_of(day_of_seconds("end_second"), s.period_end_day))
+    ab = _duration_levels(fr.unionByName(rs), s, starts)
     c = _points_levels(team_work_items(t, s, period=False), s, starts).withColumn(
         "report", F.lit("throughput_report"))
     cols = ["period_start", "report", "level", "agent_id", "agent_name", "first_value", "second_value"]
-    out = a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True)
+    out = ab.unionByName(c, allowMissingColumns=True)
     return out.select(*[F.col(x) for x in cols], "request_points").withColumn(
         "level", F.col("level").cast("int"))
 

@@ -277,3 +277,9 @@ def test_reopened_tickets_brute_force(spark, odd):
             exp[w] = (n, last)
     got = {r["workorderid"]: (r["reopens"], r["last_reopen_ms"]) for r in reopened_tickets(spark, odd).collect()}
     assert got == exp
+
+
+def test_scorecard_is_deterministic(spark, sf001):
+    first = sorted(map(tuple, periods.agent_period_scorecard(spark, sf001).collect()), key=_str_key)
+    second = sorted(map(tuple, periods.agent_period_scorecard(spark, sf001).collect()), key=_str_key)
+    assert first == second
