@@ -283,3 +283,24 @@ def test_scorecard_is_deterministic(spark, sf001):
     first = sorted(map(tuple, periods.agent_period_scorecard(spark, sf001).collect()), key=_str_key)
     second = sorted(map(tuple, periods.agent_period_scorecard(spark, sf001).collect()), key=_str_key)
     assert first == second
+
+
+def test_load_quarantines_bad_rows_with_reasons(spark):
+    from fixture_tables import tables, write_tables
+    rows = tables()
+    # Made-up defects for the test: a ticket without creation time, a history
+    # row for a ticket that does not exist, and an exact repeat of a task.
+    rows["workorder"] = rows["workorder"] + [(950, 99, 99, None, None, 0, "broken")]
+    rows["workorderhistory"] = rows["workorderhistory"] + [(77, 424242, "UPDATE", 99, 1705298400000, None)]
+    rows["taskdetails"] = rows["taskdetails"] + [rows["taskdetails"][0]]
+    path = write_tables(spark, rows)
+    out = tempfile.mkdtemp(prefix="load-bad-")
+    res = {r["table_name"]: r for r in publish.load_and_validate(spark, path, out).collect()}
+    assert (res["workorder"]["rows_quarantined"], res["workorder"]["rows_kept"]) == (1, 8)
+    h = res["workorderhistory"]
+    assert (h["rows_read"], h["rows_repeated"], h["rows_quarantined"]) == (11, 1, 1)
+    assert (res["taskdetails"]["rows_repeated"], res["taskdetails"]["rows_kept"]) == (1, 2)
+    q = spark.read.parquet(f"{out}/workorder/load_status=quarantined").collect()
+    assert [r["reason"] for r in q] == ["null createdtime"]
+    qh = spark.read.parquet(f"{out}/workorderhistory/load_status=quarantined").collect()
+    assert [r["reason"] for r in qh] == ["unknown ticket"]
