@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import floor_div
 
-DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
-def sessionize(ops: DataFrame, key: str, time: str, gap_ms: int, bucket_ms: int = DAY_MS) -> DataFrame:
+def sessionize(ops: DataFrame, key: str, time: str, gap_ms: int, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Sessions per key: a new one starts when the gap to the previous event
     exceeds `gap_ms` (a gap of exactly `gap_ms` stays in the session).
 
     Events are first collapsed per (key, time), then sessionized inside
-    (key, day) buckets, giving segments; segments are then chained across
-    bucket edges.  The only per-key ordered pass runs over segments, whose
-    number is about sessions plus days, not events.
+    (key, hour) buckets, giving segments; segments are then chained across
+    bucket edges by the same gap rule, so any bucket size gives the same
+    sessions.  A busy key's hour is the most one task orders; the only
+    per-key ordered pass runs over segments, whose number is at most
+    sessions plus hours, not events.
 
     Returns key, start_ms, end_ms, operations.
     """

@@ -164,3 +164,17 @@ def test_compaction_keeps_results(spark, sf0001, feeds):
     assert upto is not None and table.compact(spark) == upto
     after = rows(J.read_hourly_operations(spark, o), "operationownerid", "window_start", "operations")
     assert after == before
+
+
+def test_sessionize_bucket_size_does_not_matter(spark):
+    import random
+    rng = random.Random(9)
+    ev = [(rng.randrange(3), rng.randrange(0, 5 * 86_400_000, 60_000)) for _ in range(3000)]
+    df = spark.createDataFrame(ev, "k long, t long")
+    a = rows(sessionize(df, "k", "t", J.SESSION_GAP_MS, bucket_ms=3_600_000), "k", "start_ms", "end_ms", "operations")
+    b = rows(sessionize(df, "k", "t", J.SESSION_GAP_MS, bucket_ms=86_400_000), "k", "start_ms", "end_ms", "operations")
+    per = {}
+    for k, t in ev:
+        per.setdefault(k, []).append(t)
+    exp = sorted((k, s, e, n) for k, ts in per.items() for s, e, n in brute_sessions(ts, J.SESSION_GAP_MS))
+    assert a == b == exp
