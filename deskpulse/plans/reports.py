@@ -61,17 +61,18 @@ def first_response_detail(t: Tables, s: Settings, index: DayIndex, period: bool
 
 def with_waiver(detail: DataFrame, s: Settings, keys: tuple[str, ...] = ("agent_id",),
                 groups: int | None = None) -> DataFrame:
-    """Materialized detail with rank, quota, waived and waived_seconds.
+    """Detail with rank, quota, waived and waived_seconds.
 
-    The detail is written once before ranking (ranking reads it twice) and
-    the waived rows once after (every report level reads them).
+    The detail is written once before ranking, which samples and shuffles
+    it and counts its groups; the ranking stores its own numbering, so the
+    waived rows that every report level reads are a join of stored rows
+    with two small tables.
     """
     detail = materialize(detail.select(
         "workorderid", *[k for k in keys if k != "agent_id"], "agent_id", "agent_name",
         "start_second", "end_second", "work_seconds"))
-    w = waive_slowest(detail, list(keys), "work_seconds", "workorderid", s.waiver_pct,
-                      max_groups=groups or len(s.agents))
-    return materialize(w)
+    return waive_slowest(detail, list(keys), "work_seconds", "workorderid", s.waiver_pct,
+                         max_groups=groups or len(s.agents))
 
 
 def duration_report(detail: DataFrame, s: Settings) -> DataFrame:
