@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.session import checkpoint_root
+from deskpulse.session import materialize
 from deskpulse.settings import STANDARD_SETTINGS, Settings
 from deskpulse.sources.tables import load_tables
 
@@ -21,33 +21,29 @@ def link_edges(states: DataFrame, workorder: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest member id of each node's component, by min-label propagation
     with pointer jumping (label := label of label), which shortens long
-    chains geometrically.  Runs until no label changes; each round's labels
-    are checkpointed to the shared checkpoint folder so lineage stays short
-    and a lost executor recomputes one round only.
+    chains geometrically.  Runs until no label changes, however long the
+    chains; each round's labels are checkpointed to the shared checkpoint
+    folder, so lineage stays short and a lost executor recomputes one round.
 
-    Returns node, label.
+    `edges` has columns a and b and holds each link in both directions; every
+    round reads it.  Returns node, label.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    labels = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")) \
-                  .withColumnRenamed("a", "node").checkpoint()
-    for _ in range(max_rounds):
+    edges = materialize(edges)
+    labels = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label")))
+    while True:
         nb = edges.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b") \
                   .groupBy("a").agg(F.min("lb").alias("lb"))
         step = labels.join(nb.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("lb", "label")).alias("label"))
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("lb", "label")).alias("label"))
         parent = step.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = materialize(step.join(parent, "label", "left").select(
+            "node", "old", F.least("label", F.coalesce("pl", "label")).alias("label")))
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def linked_ticket_groups(spark: SparkSession, path: str,
