@@ -56,12 +56,14 @@ def find_cuts(df: DataFrame, key: str, size: str, parts: int, tolerance: float =
             here = [p for p, _, _ in ranges if len(p) == n]
             prefix = F.when(F.substring(key, 1, n).isin(here), F.substring(key, 1, n + DIGITS)).otherwise(prefix)
         found = df.groupBy(prefix.alias("prefix")).agg(*sums).where("prefix is not null").collect()
-        found.sort(key=lambda r: r["low"])
+        inside: dict[str, list] = {start: [] for start, _, _ in ranges}
+        lengths = {len(start) for start in inside}
+        for r in sorted(found, key=lambda r: r["low"]):
+            inside[next(r["low"][:n] for n in lengths if r["low"][:n] in inside)].append(r)
         following = []
         for start, before, open_parts in ranges:
-            inside = [r for r in found if r["low"].startswith(start)]
             left = list(open_parts)
-            for r in inside:
+            for r in inside[start]:
                 after = before + r["size"]
                 within = [p for p in left if p * share < after]
                 left = left[len(within):]
@@ -103,13 +105,13 @@ def part_of(df: DataFrame, key: str, cuts: list[Cut], out: str = "part") -> Data
 
 
 def into_shards(df: DataFrame, key: Column, size: Column, shards: int, blocks: int = 16,
-                tolerance: float = 0.001) -> DataFrame:
+                tolerance: float = 0.01) -> DataFrame:
     """All rows of `df` with their shard (0 to shards-1) and slot there (gapless from 0).
 
-    Shards have sizes within `tolerance` of each other unless single rows, or
-    rows with one key, are larger than that.  Each shard is cut into `blocks` blocks of
-    equal size as well, and a task numbers the rows of a block, so neither a
-    large shard nor a third of all rows with one text ends up in one task.
+    Each shard is made of `blocks` blocks of equal size, and a task numbers the
+    rows of a block, so neither a large shard nor a third of all rows with one
+    text ends up in one task.  Shards begin within `tolerance` of a block from
+    their place, unless a single row, or rows with one key, are larger than that.
 
     `key` must be hexadecimal digits, as `content_key` makes them.  Rows with
     equal keys (repeats of a row) stay in one block in no fixed order; null ids
