@@ -26,8 +26,9 @@ def cut_pieces(docs: DataFrame, ids: Column, capacity: int) -> DataFrame:
     `ids` are binary, four bytes each; a document without ids gives no piece.  Input columns
     with the names of new ones are replaced.
     """
-    rows = packed(docs, ids=ids).withColumn("tokens", F.floor(F.octet_length("ids") / 4)).where("tokens > 0")
-    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(capacity).cast("long"))))
+    rows = packed(docs, ids=ids).withColumn("tokens", F.floor(F.octet_length("ids") / 4))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(capacity).cast("long"))
+    rows = rows.withColumn("start", F.explode(F.when(F.col("tokens") > 0, starts)))
     length = F.least(F.lit(capacity), F.col("tokens") - F.col("start"))
     return unpacked(rows, docs.columns, start=F.col("start"), length=length, doc_tokens=F.col("tokens"),
                     piece_ids=F.substring("ids", (F.col("start") * 4 + 1).cast("int"), (length * 4).cast("int")))

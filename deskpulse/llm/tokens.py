@@ -57,7 +57,8 @@ def token_ids(folder: str | None = None, end: int | None = None) -> Callable:
         packed = (array("I", (encode(t) if t else []) + closing) for t in texts)
         return pd.Series([a.tobytes() for a in packed], dtype=object)
 
-    return ids
+    # So that the optimizer doesn't copy it into a filter and encode every text twice.
+    return ids.asNondeterministic()
 
 
 def token_count(folder: str | None = None) -> Callable:
