@@ -29,6 +29,8 @@ END = b"\n"
 PREVIOUS_BITS = 32
 DISCOUNT = 0.8
 PRIOR = 20.0
+# Any odd number: deals the pairs of each frequent word in an order of their own.
+MIX = 0x9E3779B97F4A7C15
 
 
 class EliasFano:
@@ -107,7 +109,7 @@ def deal_words(shards: int, frequent: list[int], block_tokens: int):
 
     For every word: its uses in the block's training texts, and for each time it
     occurs in any text, what precedes it and which text it is.  Occurrences of `frequent` words are dealt
-    by what precedes them, so that no shard has them all; each shard then gets those words' uses.
+    by word and what precedes it, so that no shard has them all; each shard then gets those words' uses.
     """
     frequent_words = np.array(frequent, dtype=np.int64)
 
@@ -126,7 +128,8 @@ def deal_words(shards: int, frequent: list[int], block_tokens: int):
         word, before = number[word], number[before]
         often = np.isin(hashes, frequent_words)
         own = (hashes.view(np.uint64) % np.uint64(shards)).astype(np.int64)
-        shard = np.where(often[word], own[before], own[word])
+        mixed = (hashes.view(np.uint64)[word] + np.uint64(MIX) * hashes.view(np.uint64)[before]) % np.uint64(shards)
+        shard = np.where(often[word], mixed.astype(np.int64), own[word])
         sorted_ = np.argsort(shard * len(hashes) + word, kind="stable")
         word, before, at, shard = word[sorted_], before[sorted_], at[sorted_], shard[sorted_]
         previous = (hashes >> 32).astype(np.int32)[before]
@@ -231,7 +234,7 @@ def add_up(trained: int, distinct: int):
     return of
 
 
-def score_texts(docs: DataFrame, shard_tokens: int = 4_000_000, block_tokens: int = 1_500_000,
+def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: int = 1_000_000,
                 sample: int = 1000) -> DataFrame:
     """Score every text of `docs` (id, text, train) by a model of those with train = true.
 
