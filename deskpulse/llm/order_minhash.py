@@ -80,16 +80,16 @@ def as_text(signature: Column) -> Column:
     return F.lower(F.array_join(F.transform(signature, lambda entry: F.lpad(F.hex(entry), 8, "0")), ""))
 
 
-def with_next(docs: DataFrame, id_: str, size: Column, carried: dict[str, Column], parts: int) -> DataFrame:
+def with_next(docs: DataFrame, id_: str, text: str, size: Column, carried: dict[str, Column], parts: int) -> DataFrame:
     """All rows with `next`, the `carried` columns of the row after them by descending id; the first follows the last.
 
     Rows are dealt into `parts` ranges of ids with equal `size`; the first row
     of a range also goes to the end of the one before it.  So no task orders all rows.
-    Null ids come last; equal ids are ordered by a hash of what they carry.
+    Null ids come last; equal ids are ordered by a hash of their text.
     """
     lowest = -(1 << 63)
     falling = hex_digits(F.bitwise_not(F.col(id_).cast("long")).bitwiseXOR(F.lit(lowest)))
-    key = F.concat(F.coalesce(falling, F.lit("F" * 16)), hex_digits(F.xxhash64(*carried.values())))
+    key = F.concat(F.coalesce(falling, F.lit("F" * 16)), hex_digits(F.xxhash64(F.col(text))))
     keyed = packed(docs, key=key, size=size, carried=F.struct(*[c.alias(n) for n, c in carried.items()]))
     narrow = materialize(keyed.select("key", "size"))
     cuts = find_cuts(narrow, "key", "size", parts, tolerance=0.1)

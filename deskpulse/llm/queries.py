@@ -36,7 +36,7 @@ def order_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The signature is worked out once for each text, before rows meet the next one.
     signed = docs.withColumn("signature", order_minhash.signature(F.col("text")))
-    paired = order_minhash.with_next(signed, "doc_id", sharding.text_bytes(F.col("text")),
+    paired = order_minhash.with_next(signed, "doc_id", "text", sharding.text_bytes(F.col("text")),
                                      {"text": F.col("text"), "signature": F.col("signature")}, parts)
     n = F.length("carried.text")
     third = F.floor(n / 3).cast("int")
