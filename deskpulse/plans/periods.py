@@ -10,7 +10,6 @@ for throughput), and the waiver and means are grouped by (period, agent).
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from deskpulse.functions.columns import col, day_of_seconds, local_date, mean_se
 from deskpulse.operators.business_time import observed_day_index
 from deskpulse.operators.points import team_work_items
 from deskpulse.plans.reports import first_response_detail, resolution_detail, with_waiver
-from deskpulse.session import materialize, output_root, path_exists
+from deskpulse.session import job_key, materialize, output_root, path_exists
 from deskpulse.settings import STANDARD_SETTINGS, Settings
 from deskpulse.sources.tables import Tables, load_tables
 
@@ -168,12 +167,8 @@ def backfill_periods(spark: SparkSession, path: str, out: str, s: Settings = Std
     todo = [d for d in starts if d not in finished]
     if todo:
         rows = period_levels(load_tables(spark, path), s, todo).select(*BACKFILL_COLUMNS)
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.repartition("period_start").write.mode("overwrite").partitionBy("period_start").parquet(data)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        rows.repartition("period_start").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("period_start").parquet(data)
         _periods_df(spark, todo).write.mode("append").parquet(done)
     res = spark.read.parquet(data).where(F.col("period_start").isin(*starts))
     return res.select(*BACKFILL_COLUMNS)
@@ -182,5 +177,4 @@ def backfill_periods(spark: SparkSession, path: str, out: str, s: Settings = Std
 def reports_backfill_by_period(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Backfill of agent-level report rows for every period, written under the
     session's shared checkpoint folder and read back."""
-    key = hashlib.sha1(path.encode()).hexdigest()[:12]
-    return backfill_periods(spark, path, output_root(spark, f"backfill-{key}"), s)
+    return backfill_periods(spark, path, output_root(spark, f"backfill-{job_key(path, s)}"), s)

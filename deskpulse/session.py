@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # Version of the written layouts; resumable jobs only resume state of the same version.
-OUTPUT_VERSION = 4
+OUTPUT_VERSION = 5
 
 
 def output_root(spark: SparkSession, name: str) -> str:
@@ -47,6 +48,11 @@ def output_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/deskpulse-v{OUTPUT_VERSION}/{name}"
 
 
+def job_key(path: str, *settings: object) -> str:
+    """A short name for a job's input and settings, so that other settings never reuse its stored output."""
+    return hashlib.sha1(repr((path, *settings)).encode()).hexdigest()[:12]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm

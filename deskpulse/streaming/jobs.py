@@ -21,7 +21,6 @@ checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ from deskpulse.functions.columns import (
     within_cutoff)
 from deskpulse.operators.points import split_points
 from deskpulse.operators.tickets import team_members
-from deskpulse.session import output_root, path_exists
+from deskpulse.session import job_key, output_root, path_exists
 from deskpulse.settings import STANDARD_SETTINGS, Settings
 from deskpulse.sources.tables import SCHEMAS, load_tables
 from deskpulse.streaming.sessions import sessionize
@@ -134,7 +133,7 @@ def run_first_touch(spark: SparkSession, feeds: Feeds, out: str, s: Settings = S
 
 def stream_first_touch(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """First team-agent touch per ticket, maintained from the history stream."""
-    return run_first_touch(spark, Feeds.from_folder(path), _out(spark, "first-touch", path), s)
+    return run_first_touch(spark, Feeds.from_folder(path), _out(spark, "first-touch", path, s), s)
 
 
 # ------------------------------------------------------------ queue entries
@@ -171,7 +170,7 @@ def run_first_queue_entry(spark: SparkSession, feeds: Feeds, out: str, s: Settin
 
 def stream_first_queue_entry(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Earliest team-queue entry per ticket, from the operation and change streams."""
-    return run_first_queue_entry(spark, Feeds.from_folder(path), _out(spark, "queue-entry", path), s)
+    return run_first_queue_entry(spark, Feeds.from_folder(path), _out(spark, "queue-entry", path, s), s)
 
 
 # ------------------------------------------------------------ history landing
@@ -203,7 +202,7 @@ def run_history_dedup(spark: SparkSession, feeds: Feeds, out: str) -> DataFrame:
 
 def stream_history_dedup(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """The history feed landed with each operation exactly once."""
-    return run_history_dedup(spark, Feeds.from_folder(path), _out(spark, "history", path))
+    return run_history_dedup(spark, Feeds.from_folder(path), _out(spark, "history", path, s))
 
 
 # ------------------------------------------------------------ hourly counts
@@ -234,7 +233,7 @@ def run_hourly_operations(spark: SparkSession, feeds: Feeds, out: str, s: Settin
 
 def stream_hourly_operations(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Operations per user per local clock hour from the history stream."""
-    return run_hourly_operations(spark, Feeds.from_folder(path), _out(spark, "hourly", path), s)
+    return run_hourly_operations(spark, Feeds.from_folder(path), _out(spark, "hourly", path, s), s)
 
 
 # ------------------------------------------------------------ sessions
@@ -267,7 +266,7 @@ def run_agent_sessions(spark: SparkSession, feeds: Feeds, out: str, s: Settings
 
 def stream_agent_sessions(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Team agents' work sessions (gaps over 30 minutes split them) from the history stream."""
-    return run_agent_sessions(spark, Feeds.from_folder(path), _out(spark, "sessions", path), s)
+    return run_agent_sessions(spark, Feeds.from_folder(path), _out(spark, "sessions", path, s), s)
 
 
 # ------------------------------------------------------------ daily points
@@ -320,7 +319,7 @@ def run_daily_points(spark: SparkSession, feeds: Feeds, out: str, s: Settings =
 
 def stream_daily_points(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Daily story points per closing date and agent name from the ticket and task streams."""
-    return run_daily_points(spark, Feeds.from_folder(path), _out(spark, "daily-points", path), s)
+    return run_daily_points(spark, Feeds.from_folder(path), _out(spark, "daily-points", path, s), s)
 
 
 # ------------------------------------------------------------ latest status
@@ -359,7 +358,7 @@ def run_latest_status(spark: SparkSession, feeds: Feeds, out: str) -> DataFrame:
 
 def stream_latest_status(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Latest status per ticket from the operation and change streams."""
-    return run_latest_status(spark, Feeds.from_folder(path), _out(spark, "latest-status", path))
+    return run_latest_status(spark, Feeds.from_folder(path), _out(spark, "latest-status", path, s))
 
 
 # ------------------------------------------------------------ late rows
@@ -415,8 +414,8 @@ def run_late_history_rows(spark: SparkSession, feeds: Feeds, out: str,
 
 def stream_late_history_rows(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """History rows that arrived behind the stream's event-time watermark."""
-    return run_late_history_rows(spark, Feeds.from_folder(path), _out(spark, "late-rows", path))
+    return run_late_history_rows(spark, Feeds.from_folder(path), _out(spark, "late-rows", path, s))
 
 
-def _out(spark: SparkSession, name: str, path: str) -> str:
-    return output_root(spark, f"stream-{OUTPUT_VERSION}-{name}-{hashlib.sha1(path.encode()).hexdigest()[:12]}")
+def _out(spark: SparkSession, name: str, path: str, s: Settings) -> str:
+    return output_root(spark, f"stream-{OUTPUT_VERSION}-{name}-{job_key(path, s)}")

@@ -54,15 +54,9 @@ class KeyedTable:
         self.root, self.schema, self.keys, self.merge = root, schema, keys, merge
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            batch.select(*[f.name for f in self.schema.fields]).withColumn(
-                "batch_id", F.lit(int(batch_id))).write.mode("overwrite").partitionBy(
-                "batch_id").parquet(self.root)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        batch.select(*[f.name for f in self.schema.fields]).withColumn(
+            "batch_id", F.lit(int(batch_id))).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.root)
 
     def partials(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
