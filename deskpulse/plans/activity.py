@@ -22,7 +22,7 @@ Std = STANDARD_SETTINGS
 
 def agent_daily_touches(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Per team agent and local day: distinct operations and tickets worked on."""
-    h = ops.team_operations(load_tables(spark, path).history, s)
+    h = ops.team_operations(load_tables(spark, path).raw_history, s).dropDuplicates(["historyid"])
     return h.groupBy(F.col("operationownerid").alias("agent_id"),
                      local_date("operationtime", s).alias("day")).agg(
         F.count("*").alias("operations"), F.countDistinct("workorderid").alias("tickets"))
@@ -30,7 +30,7 @@ def agent_daily_touches(spark: SparkSession, path: str, s: Settings = Std) -> Da
 
 def agent_cutoff_activity(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Per team agent: operations that count and those after their cutoff (UTC date)."""
-    h = ops.team_operations(load_tables(spark, path).history, s)
+    h = ops.team_operations(load_tables(spark, path).raw_history, s).dropDuplicates(["historyid"])
     ok = within_cutoff("operationownerid", "operationtime", s)
     return h.groupBy(F.col("operationownerid").alias("agent_id")).agg(
         F.count(F.when(ok, 1)).alias("counted"), F.count(F.when(~ok, 1)).alias("cut"))
@@ -41,7 +41,7 @@ def off_hours_operations(spark: SparkSession, path: str, s: Settings = Std) -> D
     outside the day's working hours."""
     t = load_tables(spark, path)
     cal = classify_days(observed_calendar(t.workorder), t.holidays, s)
-    h = ops.team_operations(t.history, s).select("operationownerid", "operationtime")
+    h = ops.team_operations(t.raw_history, s).dropDuplicates(["historyid"]).select("operationownerid", "operationtime")
     h = h.withColumn("_ls", local_seconds("operationtime", s)).withColumn("day", day_of_seconds("_ls"))
     j = h.join(cal, "day")
     sod = second_of_day("_ls")

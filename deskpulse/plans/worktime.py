@@ -67,7 +67,7 @@ def clamp_operations_to_hours(spark: SparkSession, path: str, s: Settings = Std)
     """Team operations on calendar days with their local time moved into working hours."""
     t = load_tables(spark, path)
     cal = classify_days(observed_calendar(t.workorder), t.holidays, s)
-    h = ops.team_operations(t.history, s).select("historyid", "operationtime")
+    h = ops.team_operations(t.raw_history, s).dropDuplicates(["historyid"]).select("historyid", "operationtime")
     h = h.withColumn("local_second", local_seconds("operationtime", s)).withColumn(
         "day", day_of_seconds("local_second"))
     # The calendar is small; adaptive execution broadcasts it once its size is known.

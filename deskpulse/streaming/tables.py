@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,7 +134,3 @@ def start_stream(query_builder, checkpoint: str, trigger: dict | None = None):
             raise RuntimeError(str(q.exception()))
         return q
     return query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def all_of(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, cols)
