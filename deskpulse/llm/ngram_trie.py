@@ -13,6 +13,7 @@ text there, and returns sums.  No task holds the whole model.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.common import materialize, word_count
+from deskpulse.llm.common import materialize
 
 # The closing token; no word holds white space.  It also stands before a text's first word.
 END = b"\n"
@@ -100,6 +101,34 @@ class Trie:
         return values
 
 
+def words_of(text: bytes | None) -> list[bytes]:
+    """A text's tokens: lower-cased words and the closing one."""
+    return [*(text.lower().split() if text else []), END]
+
+
+def count_words(batches: Iterator[pd.DataFrame], most: int = 500_000) -> Iterator[pd.DataFrame]:
+    """For mapInPandas over train, text: word (its hash), uses and training uses; a word may come in several rows.
+
+    Counts are handed on whenever `most` different words are held.
+    """
+    uses = {True: Counter(), False: Counter()}
+
+    def rows() -> pd.DataFrame:
+        words = uses[True].keys() | uses[False].keys()
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words)).view(np.int64)
+        trained = np.fromiter((uses[True][w] for w in words), np.int64, len(words))
+        others = np.fromiter((uses[False][w] for w in words), np.int64, len(words))
+        return pd.DataFrame({"word": hashes, "uses": trained + others, "trained": trained})
+
+    for batch in batches:
+        for learn, text in zip(batch["train"], batch["text"]):
+            uses[bool(learn)].update(words_of(text))
+            if len(uses[True]) + len(uses[False]) > most:
+                yield rows()
+                uses = {True: Counter(), False: Counter()}
+    yield rows()
+
+
 BLOCK_SCHEMA = """shard int, block string, ids array<long>, train array<boolean>, tokens array<int>,
                   words array<long>, uses array<int>, pairs array<int>, previous array<int>, at array<int>"""
 
@@ -157,8 +186,7 @@ def deal_words(shards: int, frequent: list[int], block_tokens: int):
 
         for batch in batches:
             for id_, learn, text in zip(batch["id"], batch["train"], batch["text"]):
-                words = text.lower().split() if text else []
-                words.append(END)
+                words = words_of(text)
                 for w in words:
                     if w not in numbers:
                         numbers[w] = len(numbers)
@@ -234,8 +262,7 @@ def add_up(trained: int, distinct: int):
     return of
 
 
-def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: int = 1_000_000,
-                sample: int = 1000) -> DataFrame:
+def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: int = 1_000_000) -> DataFrame:
     """Score every text of `docs` (id, text, train) by a model of those with train = true.
 
     Returns id, train, n_tokens, n_known, train_tokens, base_score, score.
@@ -245,15 +272,18 @@ def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: in
     and an empty table gives no rows.
 
     Each shard gets about `shard_tokens` words, whatever the size of `docs`.
-    Words that are a good part of a shard are found in `sample` texts; the choice
-    only affects how evenly the work is spread, not the result.
+    Words with more uses than an eighth of that are spread over the shards.
     """
     docs = docs.select("id", F.coalesce("train", F.lit(False)).alias("train"), F.col("text").cast("binary").alias("text"))
-    count = word_count(F.col("text").cast("string")) + 1
-    total, trained = docs.agg(F.sum(count), F.sum(F.when(F.col("train"), count))).first()
-    total, trained = total or 0, trained or 0
+    counts = docs.select("train", "text").mapInPandas(count_words, "word long, uses long, trained long")
+    counts = counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("trained").alias("trained"))
+    # A row for each frequent word, and one for all others.
+    frequent_word = F.when(F.col("uses") > shard_tokens / 8, F.col("word"))
+    found = counts.groupBy(frequent_word.alias("word")).agg(
+        F.sum("uses").alias("uses"), F.sum("trained").alias("trained")).collect()
+    total, trained = (sum(r[c] for r in found) for c in ("uses", "trained"))
     shards = max(1, round(total / shard_tokens))
-    frequent = _frequent_words(docs, sample, 1 / (8 * shards)) if shards > 1 else []
+    frequent = [r["word"] for r in found if r["word"] is not None] if shards > 1 else []
     dealt = docs.mapInPandas(deal_words(shards, frequent, block_tokens), BLOCK_SCHEMA)
     sums = materialize(dealt.repartition(shards, "shard").groupBy("shard").applyInPandas(
         lambda key, rows: score_shard(trained, shards)(key, rows), SUMS_SCHEMA))
@@ -261,13 +291,3 @@ def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: in
     return sums.groupBy("block").applyInPandas(
         lambda rows: add_up(trained, distinct)(rows),
         "id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-
-
-def _frequent_words(docs: DataFrame, sample: int, share: float) -> list[int]:
-    """Hashes of the tokens that make up more than `share` of the first 10,000 bytes of some texts."""
-    seen: dict[bytes, int] = {END: 0}
-    for (text,) in docs.select(F.substring("text", 1, 10_000)).limit(sample).collect():
-        for w in [*(bytes(text).lower().split() if text else []), END]:
-            seen[w] = seen.get(w, 0) + 1
-    least = share * sum(seen.values())
-    return [int(np.uint64(xxhash.xxh64_intdigest(w)).astype(np.int64)) for w, n in seen.items() if n > least]

@@ -34,16 +34,17 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     # One row for every 1,024 tokens of the longest document.
     later = Window.orderBy("of").rowsBetween(1, Window.unboundedFollowing)
     docs, size = sums("docs", "size")
-    blocks = blocks.select("of", F.coalesce(docs.over(later), F.lit(0)).alias("docs_later"),
+    whole = Window.partitionBy()
+    blocks = blocks.select("of", docs.over(whole).alias("all_docs"), size.over(whole).alias("tokens_total"),
+                           F.coalesce(docs.over(later), F.lit(0)).alias("docs_later"),
                            F.coalesce(size.over(later), F.lit(0)).alias("size_later"))
     above = Window.partitionBy("of").orderBy("tokens").rowsBetween(1, Window.unboundedFollowing)
     docs, size = sums("documents", F.col("documents") * F.col("tokens"))
-    total = histogram.agg(F.sum("documents").alias("all_docs"),
-                          F.sum(F.col("documents") * F.col("tokens")).alias("tokens_total"))
     suffix = histogram.join(blocks, block == F.col("of")).select(
-        "tokens", "documents", (F.coalesce(docs.over(above), F.lit(0)) + F.col("docs_later")).alias("longer"),
+        "tokens", "documents", "all_docs", "tokens_total",
+        (F.coalesce(docs.over(above), F.lit(0)) + F.col("docs_later")).alias("longer"),
         (F.coalesce(size.over(above), F.lit(0)) + F.col("size_later")).alias("size_longer"))
-    return suffix.crossJoin(F.broadcast(total)).select(
+    return suffix.select(
         "tokens", "documents", "longer", (1 - F.col("longer") / F.col("all_docs")).alias("share_whole"),
         (F.col("tokens_total") - F.col("size_longer")).alias("tokens_whole"),
         (F.col("tokens_total") - F.col("size_longer") + F.col("longer") * F.col("tokens")).alias("tokens_kept"),

@@ -173,7 +173,7 @@ def test_tokens_equal_those_of_the_published_tokenizer(rows):
 def test_text_probabilities_match_brute_force(docs, rows, empty):
     learn = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
     got = ngram_trie.score_texts(docs.select(F.col("doc_id").alias("id"), "text", learn.alias("train")),
-                                 shard_tokens=9000, block_tokens=5000, sample=20).collect()
+                                 shard_tokens=9000, block_tokens=5000).collect()
     assert len(got) == docs.count()
     texts = {r[0]: [*(r[1] or "").encode().lower().split(), b"\n"] for r in rows}
     one, two = Counter(), Counter()
