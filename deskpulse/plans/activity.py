@@ -13,7 +13,6 @@ from deskpulse.functions.columns import (
     within_cutoff)
 from deskpulse.operators import tickets as ops
 from deskpulse.operators.business_time import all_days, classify_days, observed_calendar
-from deskpulse.operators.waiver import rank_within_groups
 from deskpulse.settings import STANDARD_SETTINGS, Settings
 from deskpulse.sources.tables import load_tables
 
@@ -142,22 +141,13 @@ def ticket_state_from_history(spark: SparkSession, path: str, s: Settings = Std)
 
 
 def status_intervals(t) -> DataFrame:
-    """Each status change as a validity interval, numbered per ticket.
-
-    Numbering uses the range-partitioned rank, and each interval's end is
-    found by an equi-join on (ticket, seq + 1), so a ticket with a very long
-    change log is never sorted inside one task.
-    """
-    c = _changes(t, "STATUSID").select(
-        "workorderid", "historyid", F.col("current_value").alias("status"),
-        F.col("operationtime").alias("valid_from_ms"))
-    order = [F.col("valid_from_ms").asc(), F.col("historyid").asc(), F.col("status").asc_nulls_first()]
-    ranked = rank_within_groups(c, ["workorderid"], order, out="seq")
-    nxt = ranked.select("workorderid", (F.col("seq") - 1).alias("seq"),
-                        F.col("valid_from_ms").alias("valid_to_ms"))
-    out = ranked.join(nxt, ["workorderid", "seq"], "left")
-    return out.select("workorderid", F.col("seq").cast("int"), "historyid", "status", "valid_from_ms",
-                      "valid_to_ms", F.col("valid_to_ms").isNull().alias("is_current"))
+    """Each status change as a validity interval, numbered per ticket (within one operation, null comes first)."""
+    c = _changes(t, "STATUSID")
+    order = Window.partitionBy("workorderid").orderBy("operationtime", "historyid", F.asc_nulls_first("current_value"))
+    out = c.select("workorderid", F.row_number().over(order).alias("seq"), "historyid",
+                   F.col("current_value").alias("status"), F.col("operationtime").alias("valid_from_ms"),
+                   F.lead("operationtime").over(order).alias("valid_to_ms"))
+    return out.withColumn("is_current", F.col("valid_to_ms").isNull())
 
 
 def top_requesters(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
@@ -268,18 +258,12 @@ FINISHED_STATUSES = ("3", "4")
 
 def reopened_tickets(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Tickets moved from a finished status (resolved or closed) back to an
-    unfinished one in the change log: how often, when last, and the current
-    owner.  Consecutive status changes are paired by the equi-join of the
-    status history on (ticket, seq + 1), so no ticket's log is sorted in one
-    task."""
+    unfinished one in the change log: how often, when last, and the current owner."""
     t = load_tables(spark, path)
-    iv = status_intervals(t).select("workorderid", "seq", "status", "valid_from_ms")
-    nxt = iv.select("workorderid", (F.col("seq") - 1).alias("seq"), F.col("status").alias("next_status"),
-                    F.col("valid_from_ms").alias("next_ms"))
-    pairs = iv.join(nxt, ["workorderid", "seq"])
-    finished = F.col("status").isin(*FINISHED_STATUSES)
-    back = F.col("next_status").isNotNull() & ~F.col("next_status").isin(*FINISHED_STATUSES)
-    reopen = pairs.where(finished & back)
-    g = reopen.groupBy("workorderid").agg(F.count("*").alias("reopens"), F.max("next_ms").alias("last_reopen_ms"))
+    following = F.lead("status").over(Window.partitionBy("workorderid").orderBy("seq"))
+    # A status without a successor, or with a null one, is not reopened.
+    reopen = status_intervals(t).withColumn("next_status", following).where(
+        F.col("status").isin(*FINISHED_STATUSES) & ~F.col("next_status").isin(*FINISHED_STATUSES))
+    g = reopen.groupBy("workorderid").agg(F.count("*").alias("reopens"), F.max("valid_to_ms").alias("last_reopen_ms"))
     return g.join(t.states.select("workorderid", "ownerid"), "workorderid", "left").select(
         "workorderid", "reopens", "last_reopen_ms", "ownerid")

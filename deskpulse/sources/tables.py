@@ -63,6 +63,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+def read_response_targets(spark: SparkSession, path: str) -> DataFrame:
+    """Working seconds allowed until the first response, for each priority; null: no target."""
+    return spark.read.schema("priorityid long, responseseconds long").parquet(f"{path.rstrip('/')}/sladefinition.parquet")
+
+
 @dataclass(frozen=True)
 class Tables:
     """The helpdesk tables as lazy DataFrames.

@@ -10,7 +10,7 @@ import duckdb
 
 HELPDESK = ("workorder", "workorderstates", "workorder_queue", "workorder_fields",
             "workorderhistory", "workorderhistorydiff", "taskdetails", "sduser",
-            "categorydefinition", "holidaydefinition")
+            "categorydefinition", "holidaydefinition", "sladefinition")
 
 
 def duck(path: str, sql: str) -> tuple[list[str], list[tuple]]:
