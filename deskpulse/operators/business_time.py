@@ -14,9 +14,8 @@ No calendar day in range means no result; E < S on one date is negative.
 with C(t) = (working seconds of calendar days before date(t))
             + (clamp(t) - open) if date(t) is a calendar day,
 the sum equals C(E) - C(S).  C is read from a dense day index (one row per
-date between the calendar's first and last day), which is broadcast: its
-size is the number of days the data covers, checked before broadcasting,
-not the number of tickets.  Spans are never shuffled for this step.
+date between the calendar's first and last day), a small stored table that
+Spark broadcasts by the size of its files, so spans are not shuffled for this step.
 """
 
 from __future__ import annotations
@@ -28,12 +27,9 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import (
     day_of_seconds, day_start_seconds, epoch_day, utc_date)
-from deskpulse.session import materialize
+from deskpulse.session import stored
 from deskpulse.settings import Settings
 
-# Largest day index kept as a local table and broadcast (about 270 years).
-MAX_BROADCAST_DAYS = 100_000
-
 
 def observed_calendar(workorder: DataFrame) -> DataFrame:
     """Distinct UTC creation dates of all tickets: the days the desk was observed working."""
@@ -81,12 +77,10 @@ class DayIndex:
             "_in", F.lit(True))
         if bounds is not None:
             dense = all_days(spark, bounds[0], bounds[1] + dt.timedelta(days=1))
-            small = (bounds[1] - bounds[0]).days + 2 <= MAX_BROADCAST_DAYS
-            joined = dense.join(F.broadcast(cal) if small else cal, "day", "left")
         else:
             span = cal.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
             dense = span.select(F.explode(F.sequence("lo", F.date_add("hi", 1))).alias("day"))
-            joined = dense.join(cal, "day", "left")
+        joined = dense.join(cal, "day", "left")
         hours = F.coalesce(F.col("work_seconds").cast("long"), F.lit(0).cast("long"))
         flag = F.coalesce(F.col("_in"), F.lit(False))
         # One ordered pass over the days: one row per date the calendar spans.
@@ -99,19 +93,8 @@ class DayIndex:
             F.coalesce(F.sum(hours).over(w), F.lit(0).cast("long")).alias("before"),
             F.coalesce(F.sum(flag.cast("long")).over(w), F.lit(0).cast("long")).alias("days_before"),
         ).withColumn("days_upto", F.col("days_before") + F.col("in_cal").cast("long"))
-        # Every span reads the index at both ends.  Up to MAX_BROADCAST_DAYS
-        # rows it becomes a local table (it is broadcast anyway); the extra row
-        # fetched only detects a larger index, which is then written instead.
-        rows = index.limit(MAX_BROADCAST_DAYS + 1).collect()
-        self.broadcastable = len(rows) <= MAX_BROADCAST_DAYS
-        if self.broadcastable:
-            self.df = spark.createDataFrame(rows, index.schema)
-            days = [r["day"] for r in rows]
-            lo, hi = (min(days), max(days)) if days else (None, None)
-        else:
-            self.df = materialize(index)
-            b = self.df.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-            lo, hi = b["lo"], b["hi"]
+        self.df = stored(index)
+        lo, hi = self.df.agg(F.min("day"), F.max("day")).first()
         if lo is None:
             self.first = self.last = dt.date(1970, 1, 1)
         else:
@@ -130,7 +113,7 @@ class DayIndex:
             F.col("open_abs").alias(f"{prefix}open"), F.col("close_abs").alias(f"{prefix}close"),
             F.col("before").alias(f"{prefix}before"),
             F.col("days_before").alias(f"{prefix}db"), F.col("days_upto").alias(f"{prefix}du"))
-        out = spans.join(F.broadcast(idx) if self.broadcastable else idx, f"{prefix}key", "left")
+        out = spans.join(idx, f"{prefix}key", "left")
         t = F.col(sec_col)
         inside = F.col(f"{prefix}in") & F.col(f"{prefix}exact")
         clamp = F.least(F.greatest(t, F.col(f"{prefix}open")), F.col(f"{prefix}close"))

@@ -15,23 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.columns import quota
-from deskpulse.session import materialize
-
-# Offset tables up to this many rows are broadcast.
-MAX_BROADCAST_OFFSETS = 100_000
+from deskpulse.session import materialize, stored
 
 
 def rank_within_groups(df: DataFrame, group: list[str], order: list[Column], out: str = "rank",
-                       partitions: int | None = None, max_groups: int | None = None) -> DataFrame:
+                       partitions: int | None = None, size: str | None = None) -> DataFrame:
     """Add `out` = 1-based position of each row within `group` by `order`.
 
     `order` must be a total order within a group (end it with a unique key).
     Rows are range-partitioned on (group, order) and numbered inside each
     range; that numbering is written once (`materialize`), so the per-range
     counts and the numbers they offset come from the same stored rows even
-    if a stage is recomputed.  `max_groups`, when the caller can bound the
-    number of groups, lets the offset table (at most ranges + groups rows)
-    be broadcast.
+    if a stage is recomputed.  The offsets (at most ranges + groups rows) are
+    a stored table, too.  `size` names a column for the number of rows in the group.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,19 +38,19 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[Column], out
     renamed = {g: f"_o{i}" for i, g in enumerate(group)}
     counts = local.groupBy("_pid", *group).agg(F.count("*").alias("_n"))
     prior = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_pid").alias("_opid"), *[F.col(g).alias(r) for g, r in renamed.items()],
-                            F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
-    if max_groups is not None and max_groups + n <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
+    offsets = stored(counts.select(F.col("_pid").alias("_opid"), *[F.col(g).alias(r) for g, r in renamed.items()],
+                            F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"),
+                                   F.sum("_n").over(Window.partitionBy(*group)).alias("_size")))
     cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()],
                   F.col("_pid") == F.col("_opid"))
     joined = local.join(offsets, cond)
     return joined.select(*[F.col(c) for c in df.columns],
-                         (F.col("_off") + F.col("_local")).cast("int").alias(out))
+                         (F.col("_off") + F.col("_local")).cast("int").alias(out),
+                         *([F.col("_size").alias(size)] if size else []))
 
 
 def waive_slowest(df: DataFrame, key: str | list[str], value: str, tiebreak: str, pct: int,
-                  out: str = "waived_seconds", max_groups: int | None = None) -> DataFrame:
+                  out: str = "waived_seconds") -> DataFrame:
     """Zero out each group's pct% longest values, keeping them in the count.
 
     Adds rank (1 = longest; ties by lower `tiebreak`), quota (round half to
@@ -62,15 +58,8 @@ def waive_slowest(df: DataFrame, key: str | list[str], value: str, tiebreak: str
     nor a percentile: waived rows still count in the mean's denominator.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-    sizes = sizes.select(*keys, quota("_n", pct).alias("quota"))
-    ranked = rank_within_groups(df, keys, [F.col(value).desc(), F.col(tiebreak).asc()],
-                                max_groups=max_groups)
-    sizes = sizes.select(*[F.col(k).alias(f"_s{i}") for i, k in enumerate(keys)], "quota")
-    if max_groups is not None and max_groups <= MAX_BROADCAST_OFFSETS:
-        sizes = F.broadcast(sizes)
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_s{i}")) for i, k in enumerate(keys)])
-    j = ranked.join(sizes, cond).select(*[F.col(c) for c in ranked.columns], "quota")
+    ranked = rank_within_groups(df, keys, [F.col(value).desc(), F.col(tiebreak).asc()], size="_size")
+    j = ranked.withColumn("quota", quota("_size", pct)).drop("_size")
     waived = F.col("rank") <= F.col("quota")
     return j.withColumn("waived", waived).withColumn(
         out, F.when(waived, F.lit(0).cast("long")).otherwise(F.col(value).cast("long")))

@@ -163,8 +163,9 @@ def top_requesters(spark: SparkSession, path: str, s: Settings = Std) -> DataFra
 
 
 def open_backlog_daily(spark: SparkSession, path: str, s: Settings = Std,
-                       first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
-    """Tickets open at the end of each local day from `first` to `last`.
+                       first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Tickets open at the end of each local day from `first` to `last`; by default
+    the settings' covered dates, or the days on which tickets were opened or resolved.
 
     Each ticket adds +1 on its creation day and -1 on the day it is resolved
     (its creation day if resolved before creation); the backlog is the
@@ -177,6 +178,11 @@ def open_backlog_daily(spark: SparkSession, path: str, s: Settings = Std,
     # A resolution on day d means closed by the end of d: it leaves the count that day.
     events = wo.select(c.alias("day"), F.lit(1).alias("d")).unionByName(
         wo.where(r.isNotNull()).select(r.alias("day"), F.lit(-1).alias("d")))
+    if first is None or last is None:
+        found = s.covered or events.agg(F.min("day"), F.max("day")).first()
+        first, last = first or found[0], last or found[1]
+        if first is None:
+            return spark.createDataFrame([], "day date, open long")
     # Everything before the first reported day is carried in as its opening balance.
     events = events.where(F.col("day") <= F.lit(last)).withColumn("day", F.greatest("day", F.lit(first)))
     deltas = events.groupBy("day").agg(F.sum("d").alias("d"))

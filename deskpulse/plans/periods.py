@@ -24,10 +24,6 @@ from deskpulse.sources.tables import Tables, load_tables
 
 Std = STANDARD_SETTINGS
 
-FIRST_PERIOD = dt.date(2022, 12, 26)
-LAST_PERIOD = dt.date(2024, 12, 26)
-
-
 def period_of(day: Column | str, end_day: int = 25) -> Column:
     """Start of the (end_day+1)-to-end_day period containing `day`."""
     day = col(day)
@@ -59,7 +55,7 @@ def _duration_levels(detail: DataFrame, s: Settings, starts: list[dt.date]) -> D
     every period of both reports.
     """
     d = detail.where(F.col("period_start").isin(*starts))
-    w = with_waiver(d, s, ("report", "period_start", "agent_id"), 2 * len(s.agents) * len(starts))
+    w = with_waiver(d, s, ("report", "period_start", "agent_id"))
 
     def means(keys):
         return w.groupBy(*keys).agg(F.sum("work_seconds").alias("_a"), F.sum("waived_seconds").alias("_b"),
@@ -77,8 +73,7 @@ def _duration_levels(detail: DataFrame, s: Settings, starts: list[dt.date]) -> D
 
 
 def _points_levels(items: DataFrame, s: Settings, starts: list[dt.date]) -> DataFrame:
-    it = items.withColumn("period_start", period_of(local_date("closed_ms", s), s.period_end_day)).where(
-        F.col("period_start").isin(*starts))
+    it = items.where(F.col("period_start").isin(*starts))
 
     def sums(keys):
         return it.groupBy(*keys).agg(F.sum("points").cast("long").alias("first_value"),
@@ -91,14 +86,9 @@ def _points_levels(items: DataFrame, s: Settings, starts: list[dt.date]) -> Data
     return total.unionByName(agents).withColumn("agent_id", F.lit(None).cast("long"))
 
 
-def period_levels(t: Tables, s: Settings, starts: list[dt.date]) -> DataFrame:
-    """Level 0 and 1 rows of the three reports for every period in `starts`.
-
-    Columns: period_start, report, level, agent_id, agent_name, first_value,
-    second_value, request_points (throughput only).
-    """
-    spark = t.workorder.sparkSession
-    idx = observed_day_index(spark, t.workorder, t.holidays, s)
+def measured(t: Tables, s: Settings) -> tuple[DataFrame, DataFrame]:
+    """The tickets of both duration reports with their working time, and all closed work items, each with its period."""
+    idx = observed_day_index(t.workorder.sparkSession, t.workorder, t.holidays, s)
     cols = ["workorderid", "agent_id", "agent_name", "start_second", "end_second", "work_seconds"]
     fr = first_response_detail(t, s, idx, period=False).select(*cols).withColumn(
         "report", F.lit("first_response_report")).withColumn(
@@ -106,9 +96,33 @@ def period_levels(t: Tables, s: Settings, starts: list[dt.date]) -> DataFrame:
     rs = resolution_detail(t, s, idx, period=False).select(*cols).withColumn(
         "report", F.lit("resolution_report")).withColumn(
         "period_start", period_of(day_of_seconds("end_second"), s.period_end_day))
-    ab = _duration_levels(fr.unionByName(rs), s, starts)
-    c = _points_levels(team_work_items(t, s, period=False), s, starts).withColumn(
-        "report", F.lit("throughput_report"))
+    items = team_work_items(t, s, period=False).withColumn(
+        "period_start", period_of(local_date("closed_ms", s), s.period_end_day))
+    return fr.unionByName(rs), items
+
+
+def covered_periods(details: DataFrame, items: DataFrame, s: Settings, first: dt.date | None = None,
+                    last: dt.date | None = None) -> list[dt.date]:
+    """Starts of all periods from `first` to `last`; by default those of the settings' covered dates, or of the data."""
+    if (first is None or last is None) and s.covered:
+        day = lambda d: d.replace(day=s.period_end_day + 1) if d.day > s.period_end_day else (
+            d.replace(day=1) - dt.timedelta(days=1)).replace(day=s.period_end_day + 1)
+        first, last = first or day(s.covered[0]), last or day(s.covered[1])
+    if first is None or last is None:
+        found = details.select("period_start").union(items.select("period_start")).agg(
+            F.min("period_start"), F.max("period_start")).first()
+        first, last = first or found[0], last or found[1]
+    return period_starts(first, last) if first and last else []
+
+
+def period_levels(details: DataFrame, items: DataFrame, s: Settings, starts: list[dt.date]) -> DataFrame:
+    """Level 0 and 1 rows of the three reports for every period in `starts`, from `measured` rows.
+
+    Columns: period_start, report, level, agent_id, agent_name, first_value,
+    second_value, request_points (throughput only).
+    """
+    ab = _duration_levels(details, s, starts)
+    c = _points_levels(items, s, starts).withColumn("report", F.lit("throughput_report"))
     cols = ["period_start", "report", "level", "agent_id", "agent_name", "first_value", "second_value"]
     out = ab.unionByName(c, allowMissingColumns=True)
     return out.select(*[F.col(x) for x in cols], "request_points").withColumn(
@@ -116,14 +130,15 @@ def period_levels(t: Tables, s: Settings, starts: list[dt.date]) -> DataFrame:
 
 
 def agent_period_scorecard(spark: SparkSession, path: str, s: Settings = Std,
-                           first: dt.date = FIRST_PERIOD, last: dt.date = LAST_PERIOD) -> DataFrame:
+                           first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Per period and team agent: response and resolution means and throughput.
 
     Throughput is matched on the agent's display name, so namesakes share it.
     """
     t = load_tables(spark, path)
-    starts = period_starts(first, last)
-    lv = materialize(period_levels(t, s, starts).where(F.col("level") == 1))
+    details, items = measured(t, s)
+    starts = covered_periods(details, items, s, first, last)
+    lv = materialize(period_levels(details, items, s, starts).where(F.col("level") == 1))
     members = t.users.where(F.col("userid").isin(*s.agents)).select(
         F.col("userid").alias("agent_id"), F.concat("lastname", F.lit(" "), "firstname").alias("agent_name"))
     members = F.broadcast(members)
@@ -151,29 +166,46 @@ def agent_period_scorecard(spark: SparkSession, path: str, s: Settings = Std,
 BACKFILL_COLUMNS = ["period_start", "report", "level", "agent_id", "agent_name", "first_value", "second_value"]
 
 
-def backfill_periods(spark: SparkSession, path: str, out: str, s: Settings = Std,
-                     first: dt.date = FIRST_PERIOD, last: dt.date = LAST_PERIOD) -> DataFrame:
+def backfill_periods(spark: SparkSession, path: str, out: str, s: Settings = Std, first: dt.date | None = None,
+                     last: dt.date | None = None, at_once: int = 5) -> DataFrame:
     """Write level 0/1 rows of all reports, one output partition per period.
 
-    Finished periods are recorded in `<out>/_finished`; a rerun computes
-    only the periods not yet recorded and overwrites just their partitions,
-    so a stop at any point loses at most the unrecorded periods' work.
+    Tickets and items are measured once and kept under `<out>/measured`.  Then
+    `at_once` periods at a time are computed, written and recorded in
+    `<out>/_finished`.  A rerun goes on with those not recorded, so a
+    stop loses the work on at most so many periods.
     """
     data, done = f"{out}/rows", f"{out}/_finished"
-    starts = period_starts(first, last)
+    details, items = _measured_once(spark, path, f"{out}/measured", s)
+    starts = covered_periods(details, items, s, first, last)
     finished: set[dt.date] = set()
     if path_exists(spark, done):
         finished = {r["period_start"] for r in spark.read.schema("period_start date").parquet(done).collect()}
     todo = [d for d in starts if d not in finished]
-    if todo:
-        rows = period_levels(load_tables(spark, path), s, todo).select(*BACKFILL_COLUMNS)
+    for at in range(0, len(todo), at_once):
+        some = todo[at:at + at_once]
+        rows = period_levels(details, items, s, some).select(*BACKFILL_COLUMNS)
         rows.repartition("period_start").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("period_start").parquet(data)
-        _periods_df(spark, todo).write.mode("append").parquet(done)
+        _periods_df(spark, some).write.mode("append").parquet(done)
+    if not starts:
+        return period_levels(details, items, s, starts).select(*BACKFILL_COLUMNS)
     res = spark.read.parquet(data).where(F.col("period_start").isin(*starts))
     return res.select(*BACKFILL_COLUMNS)
 
 
+def _measured_once(spark: SparkSession, path: str, out: str, s: Settings) -> tuple[DataFrame, DataFrame]:
+    """`measured` rows, read back from `out`; written there, by period, unless an earlier run has finished that."""
+    tables = measured(load_tables(spark, path), s)
+    names, ready = ("details", "items"), f"{out}/ready"
+    if not path_exists(spark, ready):
+        for name, df in zip(names, tables):
+            df.hint("rebalance", "period_start").write.mode("overwrite").partitionBy("period_start").parquet(f"{out}/{name}")
+        spark.range(1).write.mode("overwrite").parquet(ready)
+    details, items = (spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in zip(names, tables))
+    return details, items
+
+
 def reports_backfill_by_period(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Backfill of agent-level report rows for every period, written under the
     session's shared checkpoint folder and read back."""

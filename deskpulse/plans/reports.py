@@ -59,8 +59,7 @@ def first_response_detail(t: Tables, s: Settings, index: DayIndex, period: bool
     return business_seconds(c, index)
 
 
-def with_waiver(detail: DataFrame, s: Settings, keys: tuple[str, ...] = ("agent_id",),
-                groups: int | None = None) -> DataFrame:
+def with_waiver(detail: DataFrame, s: Settings, keys: tuple[str, ...] = ("agent_id",)) -> DataFrame:
     """Detail with rank, quota, waived and waived_seconds.
 
     The detail is written once before ranking, which samples and shuffles
@@ -71,8 +70,7 @@ def with_waiver(detail: DataFrame, s: Settings, keys: tuple[str, ...] = ("agent_
     detail = materialize(detail.select(
         "workorderid", *[k for k in keys if k != "agent_id"], "agent_id", "agent_name",
         "start_second", "end_second", "work_seconds"))
-    return waive_slowest(detail, list(keys), "work_seconds", "workorderid", s.waiver_pct,
-                         max_groups=groups or len(s.agents))
+    return waive_slowest(detail, list(keys), "work_seconds", "workorderid", s.waiver_pct)
 
 
 def duration_report(detail: DataFrame, s: Settings) -> DataFrame:

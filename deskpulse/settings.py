@@ -15,6 +15,8 @@ class Settings:
     excluded_categories  categories that do not count as requests
     cutoffs              (agent, last counted UTC date) for agents who left
     period_start/_end    reporting period, both ends inclusive, local dates
+    covered              first and last date that outputs over many periods or days
+                         cover; None: all dates in the data
     """
 
     agents: tuple[int, ...]
@@ -34,6 +36,7 @@ class Settings:
     request_prefix: str = "request "
     task_prefix: str = "task "
     period_end_day: int = 25
+    covered: tuple[dt.date, dt.date] | None = None
 
     @property
     def queue_texts(self) -> tuple[str, ...]:
@@ -51,4 +54,5 @@ STANDARD_SETTINGS = Settings(
     queues=(12, 14, 15, 31, 120, 121),
     excluded_categories=(304, 311, 319, 327),
     cutoffs=((4166, dt.date(2024, 3, 31)), (4203, dt.date(2024, 9, 15))),
+    covered=(dt.date(2023, 1, 1), dt.date(2024, 12, 31)),
 )

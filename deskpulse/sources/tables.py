@@ -7,6 +7,7 @@ types drift fails the job instead of silently changing results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,13 +98,23 @@ class Tables:
         return self.raw_diff.select("historyid", "columnname", "current_value").distinct()
 
 
+def tables_from(read: Callable[[str], DataFrame]) -> Tables:
+    """The ten tables, each as `read` returns it for its name."""
+    return Tables(
+        workorder=read("workorder"), states=read("workorderstates"), queue=read("workorder_queue"),
+        fields=read("workorder_fields"), raw_history=read("workorderhistory"),
+        raw_diff=read("workorderhistorydiff"), tasks=read("taskdetails"), users=read("sduser"),
+        categories=read("categorydefinition"), holidays=read("holidaydefinition"))
+
+
 def load_tables(spark: SparkSession, path: str) -> Tables:
     """Lazily read the ten helpdesk tables under `path`."""
-    def r(name: str) -> DataFrame:
-        return read_table(spark, path, name)
+    return tables_from(lambda name: read_table(spark, path, name))
 
-    return Tables(
-        workorder=r("workorder"), states=r("workorderstates"), queue=r("workorder_queue"),
-        fields=r("workorder_fields"), raw_history=r("workorderhistory"),
-        raw_diff=r("workorderhistorydiff"), tasks=r("taskdetails"), users=r("sduser"),
-        categories=r("categorydefinition"), holidays=r("holidaydefinition"))
+
+def check_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Fail if a table's files lack a declared column, which would otherwise read as null."""
+    found = spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet").columns
+    missing = [f.name for f in SCHEMAS[name].fields if f.name.lower() not in {c.lower() for c in found}]
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(missing)}")

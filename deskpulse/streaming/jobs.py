@@ -111,8 +111,9 @@ def start_first_touch(spark: SparkSession, feeds: Feeds, out: str, s: Settings =
     replaces it: the table keeps the minimum of (time, agent) per ticket."""
     t = load_tables(spark, feeds.static)
     members = team_members(t.users, s).select(F.col("agent_id").alias("operationownerid"))
-    ops = _history(spark, feeds).where(F.col("operationownerid").isin(*s.agents) &
-                                       within_cutoff("operationownerid", "operationtime", s))
+    # Redelivered operations do not change a minimum, so none have to be remembered.
+    ops = _stream(spark, feeds, "workorderhistory").where(F.col("operationownerid").isin(*s.agents) &
+                                                          within_cutoff("operationownerid", "operationtime", s))
     ops = ops.join(F.broadcast(members), "operationownerid").join(
         t.workorder.select("workorderid", "createdbyid"), "workorderid").where(
         F.col("operationownerid") != F.col("createdbyid"))
@@ -247,8 +248,8 @@ def start_agent_sessions(spark: SparkSession, feeds: Feeds, out: str, s: Setting
     """Land team agents' operations exactly once; sessions are derived from
     all landed operations on read, so a late operation can join or merge
     sessions."""
-    h = _history(spark, feeds).where(F.col("operationownerid").isin(*s.agents)).select(
-        "historyid", F.col("operationownerid").alias("agent_id"), "operationtime")
+    h = _stream(spark, feeds, "workorderhistory").where(F.col("operationownerid").isin(*s.agents)).select(
+        "historyid", F.col("operationownerid").alias("agent_id"), "operationtime").dropDuplicates(["historyid"])
     return start_stream(h.writeStream.format("parquet").option("path", f"{out}/operations").outputMode("append"),
                         f"{out}/_checkpoint", trigger)
 
@@ -338,7 +339,7 @@ def start_latest_status(spark: SparkSession, feeds: Feeds, out: str,
     """Keep each ticket's latest status change (by time, then historyid); a
     late older change never overrides a newer one because the table keeps
     the maximum per ticket."""
-    h = _history(spark, feeds).select("historyid", "workorderid", "operationtime")
+    h = _stream(spark, feeds, "workorderhistory").select("historyid", "workorderid", "operationtime")
     d = _stream(spark, feeds, "workorderhistorydiff").where(F.col("columnname") == "STATUSID").select(
         "historyid", "current_value").dropDuplicates(["historyid", "current_value"])
     m = F.struct("operationtime", "historyid", F.col("current_value").isNotNull().alias("_nn"), "current_value")
@@ -389,6 +390,7 @@ def start_late_history_rows(spark: SparkSession, feeds: Feeds, out: str, delay_m
     seen, late = _seen_table(out), _late_table(out)
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         prior = seen.partials(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_ms").alias("m")).first()
         wm = None if prior is None or prior["m"] is None else prior["m"] - delay_ms
         rows = batch.where(F.lit(wm is not None) & (F.col("operationtime") < F.lit(wm if wm is not None else 0)))
@@ -396,6 +398,7 @@ def start_late_history_rows(spark: SparkSession, feeds: Feeds, out: str, delay_m
                     .withColumn("arrival_batch", F.lit(int(batch_id)).cast("long")), batch_id)
         seen.upsert(batch.agg(F.max("operationtime").alias("max_ms")).withColumn("_k", F.lit(0).cast("long")),
                     batch_id)
+        batch.unpersist()
 
     return start_stream(h.writeStream.foreachBatch(each), f"{out}/_checkpoint", trigger)
 

@@ -82,31 +82,3 @@ def test_partitioning_does_not_change_results(spark):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         exp.update({r[2]: k + 1 for k, r in enumerate(mine)})
     assert a == exp and b == exp
-
-
-def test_large_index_and_unbounded_groups_paths(spark, monkeypatch):
-    """The distributed fallbacks give the same answers as the broadcast paths."""
-    import deskpulse.operators.business_time as bt
-    import deskpulse.operators.waiver as wv
-    from deskpulse.operators.waiver import rank_within_groups
-    rng = random.Random(5)
-    cal_days = spark.createDataFrame([(FIRST + dt.timedelta(days=d),) for d in range(0, 60, 2)], "day date")
-    hol = spark.createDataFrame([], "holidaydate date, description string")
-    cal = classify_days(cal_days, hol, S)
-    base = (FIRST - dt.date(1970, 1, 1)).days
-    spans = [(i, base * 86400 + rng.randrange(50 * 86400), 0) for i in range(500)]
-    spans = [(i, a, a + rng.randrange(-3600, 9 * 86400)) for i, a, _ in spans]
-    df = spark.createDataFrame(spans, "workorderid long, start_second long, end_second long")
-    small = {r["workorderid"]: r["work_seconds"] for r in business_seconds(df, DayIndex(spark, cal)).collect()}
-    monkeypatch.setattr(bt, "MAX_BROADCAST_DAYS", 5)
-    big_idx = DayIndex(spark, cal)
-    assert not big_idx.broadcastable
-    big = {r["workorderid"]: r["work_seconds"] for r in business_seconds(df, big_idx).collect()}
-    assert big == small
-    monkeypatch.setattr(wv, "MAX_BROADCAST_OFFSETS", 1)
-    rows = [(rng.randrange(3), rng.randrange(20), i) for i in range(300)]
-    g = spark.createDataFrame(rows, "g long, v long, id long")
-    order = [F.col("v").desc(), F.col("id").asc()]
-    a = {r["id"]: r["rank"] for r in rank_within_groups(g, ["g"], order, partitions=4, max_groups=3).collect()}
-    b = {r["id"]: r["rank"] for r in rank_within_groups(g, ["g"], order, partitions=4).collect()}
-    assert a == b and sorted(a.values()) != []
