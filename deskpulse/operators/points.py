@@ -33,6 +33,19 @@ def split_points(states: DataFrame, fields: DataFrame, s: Settings) -> DataFrame
         *[c for c in states.columns if c != "workorderid"])
 
 
+def team_tasks(t: Tables, s: Settings, period: bool = True) -> DataFrame:
+    """Closed tasks owned by team agents, within their cutoffs; see `team_work_items`."""
+    tasks = t.tasks.where(is_closed("actualendtime") & F.col("ownerid").isin(*s.agents))
+    if period:
+        tasks = tasks.where(in_local_period("actualendtime", s))
+    zero = F.lit(0).cast("long")
+    return tasks.join(F.broadcast(team_members(t.users, s)), F.col("ownerid") == F.col("agent_id")).where(
+        within_cutoff("agent_id", "actualendtime", s)).select(
+        item_label(s.task_prefix, "taskid").alias("item_label"), "agent_id", "agent_name",
+        F.col("actualendtime").alias("closed_ms"), task_points("addtional_cost").alias("points"),
+        zero.alias("request_points"), zero.alias("linked_points"), zero.alias("escalated_points"))
+
+
 def team_work_items(t: Tables, s: Settings, period: bool = True) -> DataFrame:
     """Closed tickets and tasks owned by team agents, within their cutoffs.
 
@@ -42,29 +55,18 @@ def team_work_items(t: Tables, s: Settings, period: bool = True) -> DataFrame:
     in the reporting period (filtered on the raw column, so it reaches the
     scan).
     """
-    members = F.broadcast(team_members(t.users, s))
     wo = t.workorder.where(is_closed("resolvedtime"))
-    tasks = t.tasks.where(is_closed("actualendtime"))
     if period:
         wo = wo.where(in_local_period("resolvedtime", s))
-        tasks = tasks.where(in_local_period("actualendtime", s))
     states = t.states.where(F.col("ownerid").isin(*s.agents))
     tk = wo.select("workorderid", "resolvedtime").join(
         split_points(states, t.fields, s).select(
             "workorderid", F.col("ownerid").alias("agent_id"), "points", "request_points",
             "linked_points", "escalated_points"), "workorderid")
-    tk = tk.join(members, "agent_id").where(within_cutoff("agent_id", "resolvedtime", s))
+    tk = tk.join(F.broadcast(team_members(t.users, s)), "agent_id").where(within_cutoff("agent_id", "resolvedtime", s))
     tickets = tk.select(
         item_label(s.request_prefix, "workorderid").alias("item_label"), "agent_id", "agent_name",
         F.col("resolvedtime").alias("closed_ms"), "points", "request_points", "linked_points",
         "escalated_points")
-    zero = F.lit(0).cast("long")
-    ts = tasks.where(F.col("ownerid").isin(*s.agents)).join(
-        members, F.col("ownerid") == F.col("agent_id")).where(
-        within_cutoff("agent_id", "actualendtime", s))
-    task_rows = ts.select(
-        item_label(s.task_prefix, "taskid").alias("item_label"), "agent_id", "agent_name",
-        F.col("actualendtime").alias("closed_ms"), task_points("addtional_cost").alias("points"),
-        zero.alias("request_points"), zero.alias("linked_points"), zero.alias("escalated_points"))
-    items = tickets.unionByName(task_rows)
+    items = tickets.unionByName(team_tasks(t, s, period))
     return items.withColumn("done_date", date_label(local_date("closed_ms", s)))

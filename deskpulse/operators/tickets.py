@@ -119,6 +119,14 @@ def resolution_spans(t: Tables, s: Settings, tickets: DataFrame | None = None) -
             .withColumn("end_second", local_seconds("resolvedtime", s))
 
 
+def first_response_tickets(t: Tables, s: Settings) -> DataFrame:
+    """Customer tickets with a queue and an allowed category: workorderid, createdbyid, createdtime, resolvedtime."""
+    states = allowed_category_states(t.states, t.categories, s).select("workorderid")
+    tickets = customer_opened(t.workorder, s).select("workorderid", "createdbyid", "createdtime", "resolvedtime")
+    return tickets.join(states, "workorderid", "left_semi").join(
+        t.queue.select("workorderid"), "workorderid", "left_semi")
+
+
 def first_response_candidates(t: Tables, s: Settings) -> DataFrame:
     """Customer tickets eligible for the first-response measure, with their
     first team touch and clock start.
@@ -126,10 +134,7 @@ def first_response_candidates(t: Tables, s: Settings) -> DataFrame:
     Columns: workorderid, agent_id, agent_name, createdtime, touch_ms,
     first_entry_ms, start_second, end_second.
     """
-    states = allowed_category_states(t.states, t.categories, s).select("workorderid")
-    tickets = customer_opened(t.workorder, s).select("workorderid", "createdbyid", "createdtime")
-    tickets = tickets.join(states, "workorderid", "left_semi").join(
-        t.queue.select("workorderid"), "workorderid", "left_semi")
+    tickets = first_response_tickets(t, s)
     members = team_members(t.users, s)
     touches = first_touches(tickets, agent_touch_minima(t.raw_history, members, s))
     entries = first_queue_entries(t.raw_history, t.raw_diff, s).select("workorderid", "first_entry_ms")

@@ -4,6 +4,7 @@ ticket states, requester volumes, backlog and data-quality counts."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,21 +55,16 @@ def ticket_activity_summary(spark: SparkSession, path: str, s: Settings = Std) -
     """Per ticket: operations, distinct actors, team actors, first/last time and
     operations dated before its creation."""
     t = load_tables(spark, path)
-    h = t.history.select("workorderid", "operationownerid", "operationtime")
-    # Pre-aggregate per (ticket, actor) so a busy ticket collapses map-side.
-    per_actor = h.groupBy("workorderid", "operationownerid").agg(
-        F.count("*").alias("_n"), F.min("operationtime").alias("_a"), F.max("operationtime").alias("_b"))
-    g = per_actor.groupBy("workorderid").agg(
-        F.sum("_n").alias("operations"), F.count("*").alias("actors"),
-        F.count(F.when(F.col("operationownerid").isin(*s.agents), 1)).alias("team_actors"),
-        F.min("_a").alias("first_ms"), F.max("_b").alias("last_ms"))
-    early = h.join(t.workorder.select("workorderid", "createdtime"), "workorderid").where(
-        F.col("operationtime") < F.col("createdtime")).groupBy("workorderid").agg(F.count("*").alias("early"))
-    j = t.workorder.select("workorderid").join(g, "workorderid", "left").join(early, "workorderid", "left")
-    zero = F.lit(0).cast("long")
-    return j.select("workorderid", F.coalesce("operations", zero).cast("long").alias("operations"),
-                    F.coalesce("actors", zero).alias("actors"), F.coalesce("team_actors", zero).alias("team_actors"),
-                    "first_ms", "last_ms", F.coalesce("early", zero).alias("early"))
+    h = t.history.select("workorderid", "operationownerid", "operationtime", F.lit(1).alias("found"))
+    # Tickets without history keep one row, whose columns from it are all null.
+    j = t.workorder.select("workorderid", "createdtime").join(h, "workorderid", "left")
+    per_actor = j.groupBy("workorderid", "operationownerid").agg(
+        F.count("found").alias("n"), F.min("operationtime").alias("a"), F.max("operationtime").alias("b"),
+        F.count_if(F.col("operationtime") < F.col("createdtime")).alias("early"))
+    return per_actor.groupBy("workorderid").agg(
+        F.sum("n").alias("operations"), F.count("operationownerid").alias("actors"),
+        F.count_if(F.col("operationownerid").isin(*s.agents)).alias("team_actors"),
+        F.min("a").alias("first_ms"), F.max("b").alias("last_ms"), F.sum("early").alias("early"))
 
 
 def _changes(t, column: str) -> DataFrame:
@@ -110,23 +106,16 @@ def ticket_reassignments(spark: SparkSession, path: str, s: Settings = Std) -> D
                     F.col("_last._v").alias("last_owner"))
 
 
-def _latest(t, column: str, name: str) -> DataFrame:
-    c = _changes(t, column)
-    return c.groupBy("workorderid").agg(
-        F.max(F.struct("operationtime", "historyid", F.col("current_value").isNotNull().alias("_nn"),
-                       "current_value")).alias("_m")).select(
-        "workorderid", F.col("_m.current_value").alias(name))
-
-
 def ticket_state_from_history(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Latest status, owner and queue from the change log next to the current
     state tables, and whether they agree."""
     t = load_tables(spark, path)
-    st, ow, qu = _latest(t, "STATUSID", "log_status"), _latest(t, "OWNERID", "log_owner"), \
-        _latest(t, "QUEUEID", "log_queue")
-    keys = st.select("workorderid").unionByName(ow.select("workorderid")).unionByName(
-        qu.select("workorderid")).distinct()
-    j = keys.join(st, "workorderid", "left").join(ow, "workorderid", "left").join(qu, "workorderid", "left")
+    names = {"STATUSID": "log_status", "OWNERID": "log_owner", "QUEUEID": "log_queue"}
+    changes = t.diff.where(F.col("columnname").isin(*names)).join(
+        t.history.select("historyid", "workorderid", "operationtime"), "historyid")
+    change = F.struct("operationtime", "historyid", F.col("current_value").isNotNull(), "current_value")
+    j = changes.groupBy("workorderid").agg(
+        *[F.max(F.when(F.col("columnname") == c, change))["current_value"].alias(name) for c, name in names.items()])
     j = j.join(t.states.select("workorderid", F.col("statusid").cast("string").alias("state_status"),
                                F.col("ownerid").cast("string").alias("state_owner")), "workorderid", "left")
     j = j.join(t.queue.select("workorderid", F.col("queueid").cast("string").alias("state_queue")),
@@ -206,38 +195,28 @@ def weekly_ticket_intake(spark: SparkSession, path: str, s: Settings = Std) -> D
 def history_quality_check(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Counts of each known defect of the raw tables, always all nine rules."""
     t = load_tables(spark, path)
-    raw = t.raw_history
-    distinct_rows = raw.distinct()
-    repeated = raw.groupBy().count().select(F.lit("repeated_history").alias("rule"), F.col("count").alias("n"))
-    repeated = repeated.join(distinct_rows.groupBy().count().withColumnRenamed("count", "d")
-                             .withColumn("rule", F.lit("repeated_history")), "rule").select(
-        "rule", (F.col("n") - F.col("d")).alias("offending_rows"))
-    wo_ids = t.workorder.select("workorderid")
-    unknown = raw.join(wo_ids, "workorderid", "left_anti").groupBy().count().select(
-        F.lit("history_unknown_ticket").alias("rule"), F.col("count").alias("offending_rows"))
-    diff_unknown = t.raw_diff.join(raw.select("historyid").distinct(), "historyid", "left_anti").groupBy().count() \
-        .select(F.lit("diff_unknown_history").alias("rule"), F.col("count").alias("offending_rows"))
-    before = t.history.join(t.workorder.select("workorderid", "createdtime"), "workorderid").where(
-        F.col("operationtime") < F.col("createdtime")).groupBy().count().select(
-        F.lit("operation_before_creation").alias("rule"), F.col("count").alias("offending_rows"))
-    reversed_ = t.workorder.where(is_closed("resolvedtime") & (F.col("resolvedtime") < F.col("createdtime"))) \
-        .groupBy().count().select(F.lit("reversed_resolution").alias("rule"), F.col("count").alias("offending_rows"))
-    no_state = t.workorder.join(t.states.select("workorderid"), "workorderid", "left_anti").groupBy().count() \
-        .select(F.lit("ticket_without_state").alias("rule"), F.col("count").alias("offending_rows"))
-    undefined = t.states.where(F.col("categoryid").isNotNull()).join(
-        t.categories.select("categoryid"), "categoryid", "left_anti").groupBy().count().select(
-        F.lit("undefined_category").alias("rule"), F.col("count").alias("offending_rows"))
-    dangling = t.states.where(F.col("linkedworkorderid").isNotNull()).join(
-        wo_ids.withColumnRenamed("workorderid", "linkedworkorderid"), "linkedworkorderid", "left_anti") \
-        .groupBy().count().select(F.lit("dangling_link").alias("rule"), F.col("count").alias("offending_rows"))
-    hol = t.holidays.groupBy().agg(F.count("*").alias("n"), F.countDistinct("holidaydate").alias("d")).select(
-        F.lit("repeated_holiday").alias("rule"), (F.col("n") - F.col("d")).alias("offending_rows"))
-    parts = [repeated, unknown, diff_unknown, before, reversed_, no_state, undefined, dangling, hol]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("rule", F.col("offending_rows").cast("long"))
-
+    known = F.lit(True)
+    # Copies of a row collapse before anything else is looked up; a long text is compared by its hash.
+    row = ["historyid", "workorderid", "operation", "operationownerid", "operationtime"]
+    history = t.raw_history.groupBy(*row, F.sha2("description", 256)).agg(F.count("*").alias("copies")).join(
+        t.workorder.select("workorderid", "createdtime", known.alias("ticket")), "workorderid", "left").agg(
+        F.sum(F.col("copies") - 1).alias("repeated_history"),
+        F.sum(F.when(F.col("ticket").isNull(), F.col("copies"))).alias("history_unknown_ticket"),
+        F.count_if(F.col("operationtime") < F.col("createdtime")).alias("operation_before_creation"))
+    changes = t.raw_diff.join(t.raw_history.select("historyid"), "historyid", "left_anti").agg(
+        F.count("*").alias("diff_unknown_history"))
+    tickets = t.workorder.join(t.states.select("workorderid", known.alias("state")), "workorderid", "left").agg(
+        F.count_if(is_closed("resolvedtime") & (F.col("resolvedtime") < F.col("createdtime"))).alias("reversed_resolution"),
+        F.count_if(F.col("state").isNull()).alias("ticket_without_state"))
+    states = t.states.join(t.categories.select("categoryid", known.alias("category")), "categoryid", "left").join(
+        t.workorder.select(F.col("workorderid").alias("linkedworkorderid"), known.alias("linked")),
+        "linkedworkorderid", "left").agg(
+        F.count_if(F.col("categoryid").isNotNull() & F.col("category").isNull()).alias("undefined_category"),
+        F.count_if(F.col("linkedworkorderid").isNotNull() & F.col("linked").isNull()).alias("dangling_link"))
+    holidays = t.holidays.agg((F.count("*") - F.countDistinct("holidaydate")).alias("repeated_holiday"))
+    counts = [df.unpivot([], df.columns, "rule", "offending_rows") for df in (history, changes, tickets, states, holidays)]
+    return reduce(DataFrame.unionByName, counts).select(
+        "rule", F.coalesce("offending_rows", F.lit(0)).cast("long").alias("offending_rows"))
 
 
 def agent_open_backlog(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:

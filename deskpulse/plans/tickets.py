@@ -11,7 +11,8 @@ from deskpulse.functions.columns import (
     local_seconds, month_label, second_of_day, share_pct, task_points as task_points_col,
     wall_clock)
 from deskpulse.operators import tickets as ops
-from deskpulse.operators.points import split_points, team_work_items
+from deskpulse.operators.points import split_points, team_tasks, team_work_items
+from deskpulse.session import stored
 from deskpulse.settings import STANDARD_SETTINGS, Settings
 from deskpulse.sources.tables import load_tables
 
@@ -76,7 +77,10 @@ def resolution_spans(spark: SparkSession, path: str, s: Settings = Std) -> DataF
 def enriched_tickets(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Tickets with a state row, joined to queue, points field and owner name."""
     t = load_tables(spark, path)
-    owners = t.users.select(F.col("userid").alias("ownerid"), display_name().alias("owner_name"))
+    # People who own tickets are few beside those who open them: a small table, which keeps
+    # the tickets of a busy owner from meeting in one task.
+    owners = stored(t.users.select(F.col("userid").alias("ownerid"), display_name().alias("owner_name")).join(
+        t.states.select("ownerid").distinct(), "ownerid", "left_semi"))
     j = t.workorder.join(t.states, "workorderid").join(
         t.queue.select("workorderid", "queueid"), "workorderid", "left").join(
         t.fields.select("workorderid", "udf_double3"), "workorderid", "left").join(
@@ -168,7 +172,6 @@ def escalation_share_monthly(spark: SparkSession, path: str, s: Settings = Std)
 
 def agent_monthly_tasks(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Closed tasks and their points per team agent and local closing month."""
-    items = team_work_items(load_tables(spark, path), s, period=False)
-    tasks = items.where(F.col("item_label").startswith(s.task_prefix))
+    tasks = team_tasks(load_tables(spark, path), s, period=False)
     return tasks.groupBy("agent_id", month_label(local_date("closed_ms", s)).alias("month")).agg(
         F.count("*").alias("tasks"), F.sum("points").cast("long").alias("points"))

@@ -31,18 +31,19 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse.functions.columns import (
     date_label, floor_div, is_closed, item_label, local_date, local_seconds, task_points, wall_clock,
     within_cutoff)
+from deskpulse.operators.business_time import business_seconds, observed_day_index
 from deskpulse.operators.points import split_points
-from deskpulse.operators.tickets import team_members
-from deskpulse.session import job_key, output_root, path_exists
+from deskpulse.operators.tickets import clock_start, first_response_tickets, team_members
+from deskpulse.session import job_key, output_root, path_exists, stored
 from deskpulse.settings import STANDARD_SETTINGS, Settings
-from deskpulse.sources.tables import SCHEMAS, load_tables
+from deskpulse.sources.tables import SCHEMAS, load_tables, read_response_targets
 from deskpulse.streaming.sessions import sessionize
 from deskpulse.streaming.tables import KeyedTable, start_stream, table_stream
 
 Std = STANDARD_SETTINGS
 L, S = T.LongType(), T.StringType()
 # Bumped when a job's state layout changes, so old checkpoints are not resumed.
-OUTPUT_VERSION = 3
+OUTPUT_VERSION = 4
 Trigger = dict | None
 
 
@@ -362,13 +363,93 @@ def stream_latest_status(spark: SparkSession, path: str, s: Settings = Std) -> D
     return run_latest_status(spark, Feeds.from_folder(path), _out(spark, "latest-status", path, s))
 
 
-# ------------------------------------------------------------ late rows
+# ------------------------------------------------------------ overdue responses
 
-LATE_DELAY_MS = 60 * 60 * 1000
+_OVERDUE = _schema(("batch", L), ("priorityid", L), ("agent_id", L), ("start_second", L), ("overdue_seconds", L))
+
+
+def _ticket_facts_table(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/facts", _schema(("workorderid", L), ("touch", _TOUCH), ("first_entry_ms", L),
+                                              ("latest_ms", L), ("batch", L)), ["workorderid"],
+                      [F.min("touch").alias("touch"), F.min("first_entry_ms").alias("first_entry_ms"),
+                       F.max("latest_ms").alias("latest_ms"), F.max("batch").alias("batch")])
+
+
+def _overdue_table(out: str) -> KeyedTable:
+    return KeyedTable(f"{out}/table", _schema(("workorderid", L), ("_m", _OVERDUE)), ["workorderid"],
+                      [F.max("_m").alias("_m")])
 
 
-def _seen_table(out: str) -> KeyedTable:
-    return KeyedTable(f"{out}/seen", _schema(("_k", L), ("max_ms", L)), ["_k"], [F.max("max_ms").alias("max_ms")])
+def start_overdue_responses(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std,
+                            trigger: Trigger = None) -> StreamingQuery:
+    """Keep a list of customer tickets answered later than their priority's
+    target, or still waiting beyond it at the latest operation seen.
+
+    Each micro-batch first adds what it tells about tickets (first touch,
+    first queue entry, latest time), then measures again the tickets it
+    touched and those that wait, and upserts their rows.  A ticket that turns out to be in
+    time gets a row without overdue seconds, which withdraws the earlier one.
+    """
+    t = load_tables(spark, feeds.static)
+    targets = read_response_targets(spark, feeds.static).where(F.col("responseseconds").isNotNull())
+    measured = stored(first_response_tickets(t, s).join(t.states.select("workorderid", "priorityid"), "workorderid").join(
+        targets, "priorityid").drop("createdbyid"))
+    index = observed_day_index(spark, t.workorder, t.holidays, s)
+    # At most as many as the settings name.  They open none of the measured tickets.
+    team = [r["agent_id"] for r in team_members(t.users, s).collect()]
+
+    h = _stream(spark, feeds, "workorderhistory").select("historyid", "workorderid", "operationownerid", "operationtime")
+    d = _stream(spark, feeds, "workorderhistorydiff").where(
+        (F.col("columnname") == "QUEUEID") & F.col("current_value").isin(*s.queue_texts)).select(
+        "historyid").dropDuplicates(["historyid"])
+    counts = F.col("operationownerid").isin(*team) & within_cutoff("operationownerid", "operationtime", s)
+    touches = h.select("workorderid", F.when(counts, F.struct("operationtime", "operationownerid")).alias("touch"),
+                       F.lit(None).cast("long").alias("first_entry_ms"), F.col("operationtime").alias("latest_ms"))
+    entries = h.join(d, "historyid").select(
+        "workorderid", F.lit(None).cast(_TOUCH).alias("touch"), F.col("operationtime").alias("first_entry_ms"),
+        F.col("operationtime").alias("latest_ms"))
+    facts, table = _ticket_facts_table(out), _overdue_table(out)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        facts.upsert(batch.groupBy("workorderid").agg(*facts.merge[:3]).withColumn(
+            "batch", F.lit(batch_id).cast("long")), batch_id)
+        known = facts.read(spark).persist()
+        latest = F.lit(known.agg(F.max("latest_ms")).first()[0]).cast("long")
+        end = F.coalesce("touch.operationtime", F.when(~is_closed("resolvedtime"), latest))
+        changed = measured.join(known.drop("latest_ms"), "workorderid", "left").where(
+            (F.col("batch") == batch_id) | F.col("touch").isNull()).withColumn("end_ms", end)
+        spans = changed.select(
+            "workorderid", "priorityid", "responseseconds", F.col("touch.operationownerid").alias("agent_id"),
+            clock_start("createdtime", "first_entry_ms", "end_ms", s).alias("start_second"),
+            local_seconds("end_ms", s).alias("end_second"))
+        late = business_seconds(spans, index).withColumn(
+            "overdue_seconds", F.col("work_seconds") - F.col("responseseconds")).where("overdue_seconds > 0")
+        row = F.struct(F.lit(batch_id).cast("long").alias("batch"), *_OVERDUE.fieldNames()[1:])
+        table.upsert(changed.select("workorderid").join(late, "workorderid", "left").select(
+            "workorderid", row.alias("_m")), batch_id)
+        known.unpersist()
+
+    return start_stream(touches.unionByName(entries).writeStream.foreachBatch(each), f"{out}/_checkpoint", trigger)
+
+
+def read_overdue_responses(spark: SparkSession, out: str) -> DataFrame:
+    return _overdue_table(out).read(spark).where(F.col("_m.overdue_seconds").isNotNull()).select(
+        "workorderid", *[F.col(f"_m.{c}").alias(c) for c in _OVERDUE.fieldNames()[1:]])
+
+
+def run_overdue_responses(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std) -> DataFrame:
+    start_overdue_responses(spark, feeds, out, s)
+    return read_overdue_responses(spark, out)
+
+
+def stream_overdue_responses(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """Customer tickets whose first response is later than their priority's target, those still waiting included."""
+    return run_overdue_responses(spark, Feeds.from_folder(path), _out(spark, "overdue", path, s), s)
+
+
+# ------------------------------------------------------------ late rows
+
+LATE_DELAY_MS = 60 * 60 * 1000
 
 
 def _late_table(out: str) -> KeyedTable:
@@ -387,17 +468,19 @@ def start_late_history_rows(spark: SparkSession, feeds: Feeds, out: str, delay_m
     watermark it missed; nothing is dropped.
     """
     h = _history(spark, feeds).select("historyid", "workorderid", "operationownerid", "operationtime")
-    seen, late = _seen_table(out), _late_table(out)
+    late = _late_table(out)
+    # Each batch stores the latest time up to and including itself, so the next one reads a single row.
+    latest = lambda batch_id: f"{out}/latest/{batch_id}"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prior = seen.partials(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_ms").alias("m")).first()
-        wm = None if prior is None or prior["m"] is None else prior["m"] - delay_ms
-        rows = batch.where(F.lit(wm is not None) & (F.col("operationtime") < F.lit(wm if wm is not None else 0)))
-        late.upsert(rows.withColumn("watermark_ms", F.lit(wm).cast("long"))
+        before = latest(batch_id - 1)
+        seen = spark.read.parquet(before).first()["max_ms"] if path_exists(spark, before) else None
+        watermark = F.lit(None if seen is None else seen - delay_ms).cast("long")
+        late.upsert(batch.where(F.col("operationtime") < watermark).withColumn("watermark_ms", watermark)
                     .withColumn("arrival_batch", F.lit(int(batch_id)).cast("long")), batch_id)
-        seen.upsert(batch.agg(F.max("operationtime").alias("max_ms")).withColumn("_k", F.lit(0).cast("long")),
-                    batch_id)
+        batch.agg(F.greatest(F.max("operationtime"), F.lit(seen).cast("long")).alias("max_ms")).write.mode(
+            "overwrite").parquet(latest(batch_id))
         batch.unpersist()
 
     return start_stream(h.writeStream.foreachBatch(each), f"{out}/_checkpoint", trigger)

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows
 from deskpulse.plans import tickets
+from deskpulse.plans.sqltext import render_sql
+from deskpulse.settings import STANDARD_SETTINGS
 from deskpulse.sources.tables import load_tables, read_table
 from deskpulse.streaming import jobs as J
 from deskpulse.streaming.sessions import sessionize
@@ -137,10 +140,34 @@ def test_sessionize_gap_edges(spark):
     assert got == [(1, 0, g, 2), (1, 2 * g + 1, 2 * g + 1, 2), (1, 86_400_000 - 10, 86_400_000 + 10, 2), (2, 5, 5, 1)]
 
 
-def test_late_rows_are_behind_watermark(spark, sf0001, feeds):
-    got = J.run_late_history_rows(spark, feeds, out(), delay_ms=0).collect()
-    assert all(r["operationtime"] < r["watermark_ms"] for r in got)
-    assert len(got) > 0
+def test_late_rows_are_those_behind_the_watermark(spark, sf0001, feeds):
+    delay = 3_600_000
+    got = J.run_late_history_rows(spark, feeds, out(), delay)
+    seen, latest, expected = set(), None, []
+    for batch in range(5):
+        rows_ = spark.read.parquet(feeds.history.replace("/*/*", f"/{batch:03d}/*")).collect()
+        new = {r["historyid"]: r for r in rows_ if r["historyid"] not in seen}
+        expected += [(i, r["workorderid"], r["operationownerid"], r["operationtime"], latest - delay, batch)
+                     for i, r in new.items() if latest is not None and r["operationtime"] < latest - delay]
+        seen |= set(new)
+        latest = max([r["operationtime"] for r in new.values()] + [latest or 0])
+    assert expected and sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("run", [J.run_first_touch, J.run_first_queue_entry, J.run_hourly_operations,
+                                 J.run_agent_sessions, J.run_latest_status, J.run_daily_points, J.run_overdue_responses])
+def test_a_restart_neither_loses_nor_repeats(spark, feeds, run):
+    o = out()
+    early = [f.replace("/*/*.parquet", "/000/*.parquet") for f in (feeds.history, feeds.diff, feeds.workorder, feeds.tasks)]
+    first = run(spark, J.Feeds(feeds.static, *early, 1), o).collect()
+    whole = J.Feeds(feeds.static, feeds.history, feeds.diff, feeds.workorder, feeds.tasks)
+    resumed = run(spark, whole, o).collect()
+    assert first != resumed and sorted(map(str, resumed)) == sorted(map(str, run(spark, whole, out()).collect()))
+
+
+def test_overdue_responses_in_any_order(spark, sf0001, feeds):
+    assert_same_rows(J.run_overdue_responses(spark, feeds, out()), sf0001,
+                     render_sql("stream_overdue_responses", STANDARD_SETTINGS))
 
 
 def test_continuous_trigger_then_read(spark, sf0001, feeds):
