@@ -1,9 +1,10 @@
 """Toxic documents, and where they are toxic, learnt from labels of whole documents.
 
-A document is toxic if one of its sentences is.  So each sentence gets a
-probability, a logistic function of its words, and the document's is their
-noisy-or: one minus the chance that no sentence is toxic.  Training on document labels
-then shows which sentences made the difference.
+A document is toxic if one of its sentences is.  So each sentence with a telling
+word gets a probability, a logistic function of its words, and the document's is the
+noisy-or of them and of one base probability: one minus the chance that none is toxic.
+Other sentences add nothing, so a text does not become toxic by its length.  Training on
+document labels then shows which sentences made the difference.
 """
 
 from __future__ import annotations
@@ -46,22 +47,28 @@ class WordWeights(dict):
 
 @dataclass(frozen=True)
 class Model:
+    """Feature weights, the bias of a sentence that has one of them, and the bias of every document."""
+
     weights: dict[str, float]
     bias: float
+    base: float
 
     def scorer(self) -> Callable[[str | None], tuple[float, list[tuple[int, int, float]]]]:
         """A function from a text to its score and its sentences that are toxic by themselves: start, end, score."""
         of_word, bias = WordWeights(self.weights), self.bias
-        plain = float(np.logaddexp(0, bias))
+        wordless, plain = (float(np.logaddexp(0, b)) for b in (bias, self.base))
 
         def score(text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-            lowered = (text or "").lower()
-            total, found = 0.0, []
-            if not any(map(of_word.__getitem__, set(WORDS(lowered)))):
-                return float(-np.expm1(-plain * sum(1 for _ in SENTENCE.finditer(lowered)))), found
-            for sentence in SENTENCE.finditer(text or ""):
-                z = bias + sum(map(of_word.__getitem__, WORDS(sentence[0].lower())))
-                total += float(np.logaddexp(0, z))
+            text = text or ""
+            total, found = plain if SENTENCE.search(text) else 0.0, []
+            if not any(map(of_word.__getitem__, set(WORDS(text.lower())))):
+                return float(-np.expm1(-total)), found
+            for sentence in SENTENCE.finditer(text):
+                weight = sum(map(of_word.__getitem__, WORDS(sentence[0].lower())))
+                if not weight:
+                    continue
+                z = bias + weight
+                total += float(np.logaddexp(0, z)) - wordless
                 if z >= 0:
                     found.append((sentence.start(), sentence.end(), float(1 / (1 + np.exp(-z)))))
             return float(-np.expm1(-total)), found
@@ -77,7 +84,7 @@ def fit(texts: list[str], toxic: np.ndarray, importance: np.ndarray, kept: int =
     """
     toxic = np.asarray(toxic, dtype=bool)
     if not toxic.any():
-        return Model({}, -20.0)
+        return Model({}, -20.0, -20.0)
     seen = {True: Counter(), False: Counter()}
     for text, label, times in zip(texts, toxic, importance):
         for f in {f for word in set(WORDS(text.lower())) for f in features(word)}:
@@ -97,8 +104,8 @@ def fit(texts: list[str], toxic: np.ndarray, importance: np.ndarray, kept: int =
     telling = sorted(telling, key=lambda f: (-gain(f), f))[:kept]
     index = {f: k for k, f in enumerate(telling)}
 
-    # The sentences that have a weighted feature; of the others, only the number matters.
-    at_sentence, at_feature, of_document, others = [], [], [], np.zeros(len(texts))
+    # Only the sentences that have a weighted feature matter, by what it adds to one without.
+    at_sentence, at_feature, of_document = [], [], []
     for d, text in enumerate(texts):
         for sentence in SENTENCE.finditer(text.lower()):
             hits = [index[f] for word in WORDS(sentence[0]) for f in features(word) if f in index]
@@ -106,23 +113,22 @@ def fit(texts: list[str], toxic: np.ndarray, importance: np.ndarray, kept: int =
                 at_sentence += [len(of_document)] * len(hits)
                 at_feature += hits
                 of_document.append(d)
-            else:
-                others[d] += 1
     at_sentence, at_feature, of_document = (np.array(x, dtype=np.int64) for x in (at_sentence, at_feature, of_document))
-    weights, bias, n = np.full(len(telling), 1.0), -6.0, len(of_document)
-    moment, scale = np.zeros(len(telling) + 1), np.zeros(len(telling) + 1)
+    weights, bias, base, n = np.full(len(telling), 1.0), -6.0, -6.0, len(of_document)
+    moment, scale = np.zeros(len(telling) + 2), np.zeros(len(telling) + 2)
     for step in range(1, steps + 1):
         z = bias + np.bincount(at_sentence, weights[at_feature], n)
-        harmless = np.bincount(of_document, np.logaddexp(0, z), len(texts)) + others * np.logaddexp(0, bias)
-        # The slope of the loss by a document's sum of log(1 - p) over its sentences.
+        harmless = np.bincount(of_document, np.logaddexp(0, z) - np.logaddexp(0, bias), len(texts)) + np.logaddexp(0, base)
+        # The slope of the loss by a document's sum of -log(1 - p) over its sentences and the base.
         slope = np.where(toxic, -1 / np.expm1(np.clip(harmless, 1e-12, 700)), 1.0) * importance / importance.sum()
         by_sentence = slope[of_document] / (1 + np.exp(-z))
         slopes = np.r_[np.bincount(at_feature, by_sentence[at_sentence], len(telling)) + 1e-6 * weights,
-                       by_sentence.sum() + (slope * others).sum() / (1 + np.exp(-bias))]
+                       (by_sentence - slope[of_document] / (1 + np.exp(-bias))).sum(), slope.sum() / (1 + np.exp(-base))]
         moment, scale = 0.9 * moment + 0.1 * slopes, 0.99 * scale + 0.01 * slopes ** 2
         move = 0.1 * (moment / (1 - 0.9 ** step)) / (np.sqrt(scale / (1 - 0.99 ** step)) + 1e-9)
-        weights, bias = np.maximum(weights - move[:-1], 0), float(min(bias - move[-1], -3.0))
-    return Model({f: float(w) for f, w in zip(telling, weights) if w > 0}, bias)
+        weights = np.maximum(weights - move[:-2], 0)
+        bias, base = (float(min(b - m, -3.0)) for b, m in zip((bias, base), move[-2:]))
+    return Model({f: float(w) for f, w in zip(telling, weights) if w > 0}, bias, base)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 2000, text: str = "text", id_: str = "doc_id",

@@ -121,6 +121,8 @@ def test_toxicity_generalises_and_points_at_the_sentence():
     assert [sample[a:b].strip() for a, b, _ in score(sample)[1]] == ["You grobian99 there!"]
     assert score(None)[0] == score("")[0] == 0
     assert toxicity.fit(["a"], np.array([0]), np.ones(1)).scorer()("a")[0] < 0.01
+    long = "Word1 word2 word3. " * 50_000
+    assert score(long)[0] == score("Word1.")[0] < 0.1 and score(long + sample)[0] >= 0.5
 
 
 def test_order_minhash_sees_order_and_edits(spark, docs, empty):
