@@ -1,9 +1,9 @@
-"""Removing lines that many sites share.
+"""Removing lines that many sites share, and long passages that occur in several documents.
 
 How far a line spreads is the number of distinct sites that have it.  A
 HyperLogLog sketch of sites for each line merges across tasks, however often the
 line occurs.  Only lines whose estimate is near the threshold are counted
-exactly.
+exactly.  A long passage does not recur by chance, so two documents that have it are enough, whatever their sites.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from deskpulse.llm.common import materialize, packed, stored, unpacked
 
 # Lines of fewer words than this are too likely to recur by chance to be called copied.
 MIN_WORDS = 3
+# Lines of more words than this are passages: if they recur, they are copied.
+PASSAGE_WORDS = 50
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, log_registers: int = 12, margin: float = 0.1) -> DataFrame:
@@ -32,12 +34,20 @@ def widespread_lines(lines: DataFrame, min_sites: int, log_registers: int = 12,
     return spread.where(F.col("sites") > min_sites * (1 + margin)).select("line").union(exact.select("line"))
 
 
+def copied_passages(lines: DataFrame) -> DataFrame:
+    """The hashes of the lines that more than one document has, from a table of line, id, key."""
+    document = F.xxhash64("id", "key")
+    return lines.groupBy("line").agg(F.min(document).alias("least"), F.max(document).alias("most")).where(
+        "least != most").select("line")
+
+
 def drop_boilerplate(docs: DataFrame, min_sites: int = 3, text: str = "text", site: str = "source",
                      id_: str = "doc_id") -> DataFrame:
-    """All rows of `docs`, with widespread lines left only where they occur first.
+    """All rows of `docs`, with widespread lines and copied passages left only where they occur first.
 
     The first place is the smallest id (null first), and there the first line,
-    so nothing is lost even if whole documents are copied across sites.  Lines
+    so nothing is lost even if whole documents are copied.  Lines of over 50 words
+    are passages, and copied if two documents have them, also within one site.  Shorter lines
     repeated within fewer than `min_sites` sites stay, and so do lines of under
     three words.  Adds `lines_dropped`; a document may end up empty.  Null texts
     stay null; rows that repeat id and text are treated alike, all as the first place if one
@@ -46,10 +56,11 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 3, text: str = "text", si
     key = F.xxhash64(F.col(text))
     lines = docs.select(F.col(id_).alias("id"), key.alias("key"), F.col(site).alias("site"),
                         F.posexplode(F.split(F.col(text), "\n", -1)).alias("at", "content"))
-    enough = "\\S" + "\\s+\\S+" * (MIN_WORDS - 1)
-    lines = materialize(lines.where(F.col("content").rlike(enough)).select(
-        "id", "key", "site", "at", F.xxhash64(F.trim("content")).alias("line")))
-    shared = stored(widespread_lines(lines.select("line", "site"), min_sites))
+    words = F.regexp_count("content", F.lit("\\S+"))
+    lines = materialize(lines.where(words >= MIN_WORDS).select(
+        "id", "key", "site", "at", F.xxhash64(F.trim("content")).alias("line"), (words > PASSAGE_WORDS).alias("passage")))
+    shared = stored(widespread_lines(lines.where("not passage").select("line", "site"), min_sites).union(
+        copied_passages(lines.where("passage"))))
     copies = lines.join(shared, "line")
     first = copies.groupBy("line").agg(F.min(F.struct("id", "key", "at")).alias("first"))
     first = stored(first.select(F.col("line").alias("of"), "first"))

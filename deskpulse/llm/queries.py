@@ -54,7 +54,7 @@ def order_fingerprints(spark: SparkSession, path: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every document's text without the lines that three or more sources share: doc_id, text, lines_dropped."""
+    """Every document's text without shared lines and copied passages: doc_id, text, lines_dropped."""
     docs = _table(spark, path, "documents").select("doc_id", "text", "source")
     return boilerplate.drop_boilerplate(docs).select("doc_id", "text", "lines_dropped")
 

@@ -215,6 +215,12 @@ def test_shared_lines_stay_where_they_occur_first(spark, docs, empty):
     assert got[0].text == rows[0][1] and got[10].text is None and got[11].text == ""
     assert all(got[i].text == rows[i][1].replace(shared + "\n", "") and got[i].lines_dropped == 1 for i in range(1, 10))
     assert boilerplate.drop_boilerplate(df, 8).where("lines_dropped > 0").count() == 0
+    passage = " ".join(f"p{i}" for i in range(60))
+    for sites in (["s1", "s2"], ["s1", "s1"]):
+        copied = spark.createDataFrame([(i, f"{passage}\nown {i}", s) for i, s in enumerate(sites)],
+                                       "doc_id long, text string, source string")
+        assert {r.doc_id: r.text for r in boilerplate.drop_boilerplate(copied).collect()} == {
+            0: f"{passage}\nown 0", 1: "own 1"}
     assert boilerplate.drop_boilerplate(docs).count() == docs.count()
     assert boilerplate.drop_boilerplate(empty).count() == 0
 
