@@ -129,18 +129,57 @@ def count_words(batches: Iterator[pd.DataFrame], most: int = 500_000) -> Iterato
     yield rows()
 
 
+def count_pairs(frequent: list[int], most: int = 4_000_000):
+    """For mapInPandas over train, text: word, previous, uses and training uses of the pairs of two `frequent` words.
+
+    A pair may come in several rows; counts are handed on after `most` tokens.
+    """
+    place = {w & (1 << 64) - 1: k for k, w in enumerate(frequent)}
+    hashes = np.array(frequent, dtype=np.int64)
+
+    def rows(codes: list[np.ndarray]) -> pd.DataFrame:
+        pairs, uses = np.unique(np.concatenate([*codes, np.empty(0, np.int64)]), return_counts=True)
+        pairs, trained = pairs >> 1, uses * (pairs & 1)
+        return pd.DataFrame({"word": hashes[pairs // len(hashes)], "previous": hashes[pairs % len(hashes)],
+                             "uses": uses, "trained": trained})
+
+    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number: dict[bytes, int] = {}
+        codes, size = [], 0
+        for batch in batches:
+            for learn, text in zip(batch["train"], batch["text"]):
+                words = words_of(text)
+                for w in words:
+                    if w not in number:
+                        number[w] = place.get(xxhash.xxh64_intdigest(w), -1)
+                word = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+                before = np.roll(word, 1)  # the closing token stands before the first word
+                both = (word >= 0) & (before >= 0)
+                codes.append((word[both] * len(hashes) + before[both]) * 2 + bool(learn))
+                size += len(words)
+                if size > most:
+                    yield rows(codes)
+                    codes, size, number = [], 0, {}
+        yield rows(codes)
+
+    return of
+
+
 BLOCK_SCHEMA = """shard int, block string, ids array<long>, train array<boolean>, tokens array<int>,
-                  words array<long>, uses array<int>, pairs array<int>, previous array<int>, at array<int>"""
+                  words array<long>, uses array<int>, pairs array<int>, previous array<int>, at array<int>,
+                  times array<int>"""
 
 
-def deal_words(shards: int, frequent: list[int], block_tokens: int):
+def deal_words(shards: int, frequent: list[int], frequent_pairs: list[tuple[int, int]], block_tokens: int):
     """For mapInPandas over id, train, text: rows with a shard's share of a block of texts.
 
-    For every word: its uses in the block's training texts, and for each time it
-    occurs in any text, what precedes it and which text it is.  Occurrences of `frequent` words are dealt
+    For every word: its uses in the block's training texts, and for each text and each
+    word that precedes it there, which they are and how many times.  Pairs of `frequent` words are dealt
     by word and what precedes it, so that no shard has them all; each shard then gets those words' uses.
+    The `frequent_pairs` (word, previous) among them are dealt by text as well.
     """
     frequent_words = np.array(frequent, dtype=np.int64)
+    often_word, often_before = np.array(frequent_pairs, dtype=np.int64).reshape(-1, 2).T
 
     def shares(texts: list[np.ndarray], ids: list, train: list[bool], hashes: np.ndarray, block: str) -> pd.DataFrame:
         lengths = np.array([len(t) for t in texts])
@@ -155,12 +194,25 @@ def deal_words(shards: int, frequent: list[int], block_tokens: int):
         number[order] = np.arange(len(order))
         hashes, uses = hashes[order], uses[order]
         word, before = number[word], number[before]
+        # Each pair once for each text; texts rise within a pair, as the order is stable.
+        pair = word * len(hashes) + before
+        sorted_ = np.argsort(pair, kind="stable")
+        pair, at = pair[sorted_], at[sorted_]
+        starts = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (at[1:] != at[:-1])])
+        times = np.diff(np.r_[starts, len(pair)]).astype(np.int32)
+        pair, at = pair[starts], at[starts]
+        word, before = pair // len(hashes), pair % len(hashes)
         often = np.isin(hashes, frequent_words)
         own = (hashes.view(np.uint64) % np.uint64(shards)).astype(np.int64)
         mixed = (hashes.view(np.uint64)[word] + np.uint64(MIX) * hashes.view(np.uint64)[before]) % np.uint64(shards)
         shard = np.where(often[word], mixed.astype(np.int64), own[word])
-        sorted_ = np.argsort(shard * len(hashes) + word, kind="stable")
-        word, before, at, shard = word[sorted_], before[sorted_], at[sorted_], shard[sorted_]
+        if len(often_word):
+            found = np.isin(often_word, hashes) & np.isin(often_before, hashes)
+            everywhere = np.isin(pair, np.searchsorted(hashes, often_word[found]) * len(hashes) +
+                                 np.searchsorted(hashes, often_before[found]))
+            shard[everywhere] = (shard[everywhere] + at[everywhere] + xxhash.xxh32_intdigest(block)) % shards
+        sorted_ = np.argsort(shard, kind="stable")
+        word, before, at, times, shard = (a[sorted_] for a in (word, before, at, times, shard))
         previous = (hashes >> 32).astype(np.int32)[before]
         ends = np.searchsorted(shard, np.arange(shards + 1))
         rows = []
@@ -172,7 +224,8 @@ def deal_words(shards: int, frequent: list[int], block_tokens: int):
             absent = np.setdiff1d(np.flatnonzero(often), present)
             rows.append((s, block, ids if s == 0 else None, train, lengths.astype(np.int32) if s == 0 else None,
                          hashes[np.r_[present, absent]], uses[np.r_[present, absent]].astype(np.int32),
-                         np.r_[pairs, np.zeros(len(absent), np.int64)].astype(np.int32), previous[part], at[part]))
+                         np.r_[pairs, np.zeros(len(absent), np.int64)].astype(np.int32), previous[part], at[part],
+                         times[part]))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in BLOCK_SCHEMA.split(",")])
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,8 +261,12 @@ SUMS_SCHEMA = """block string, ids array<long>, train array<boolean>, tokens arr
                  base array<double>, score array<double>, known array<int>, distinct long"""
 
 
-def score_shard(trained: int, shards: int):
-    """For applyInPandas over the rows of one shard: its part of each text's sums, in the blocks' order."""
+def score_shard(trained: int, shards: int, frequent_pairs: list[tuple[int, int, int]]):
+    """For applyInPandas over the rows of one shard: its part of each text's sums, in the blocks' order.
+
+    Of the `frequent_pairs` (word, previous, training uses), a shard sees a part only, so their uses are given.
+    """
+    often_word, often_before, often_uses = np.array(frequent_pairs, dtype=np.int64).reshape(-1, 3).T
 
     def of(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block")
@@ -220,10 +277,19 @@ def score_shard(trained: int, shards: int):
         previous = join("previous", np.int32).view(np.uint32)
         texts = np.array([len(t) for t in rows["train"]])
         occurrences = np.array([len(a) for a in rows["at"]])
-        at = join("at", np.int64) + np.repeat(np.cumsum(texts) - texts, occurrences)
+        at, times = join("at", np.int64) + np.repeat(np.cumsum(texts) - texts, occurrences), join("times", np.int64)
         pair = (word.astype(np.uint64) << np.uint64(PREVIOUS_BITS)) | previous
-        pairs, counts = np.unique(pair[join("train", bool)[at]], return_counts=True)
-        del pair
+        learn = join("train", bool)[at]
+        pairs, place = np.unique(pair[learn], return_inverse=True)
+        counts = np.bincount(place, times[learn], len(pairs))
+        del pair, place, learn
+        here = np.isin(often_word, words) & (often_uses > 0)
+        given, first = np.unique((np.searchsorted(words, often_word[here]).astype(np.uint64) << np.uint64(PREVIOUS_BITS)) |
+                                 (often_before[here].view(np.uint64) >> np.uint64(32)), return_index=True)
+        others = ~np.isin(pairs, given)
+        pairs, counts = np.r_[pairs[others], given], np.r_[counts[others], often_uses[here][first]]
+        order = np.argsort(pairs, kind="stable")
+        pairs, counts = pairs[order], counts[order]
         alone = np.log10(PRIOR * np.where(uses > 0, uses - DISCOUNT, 1) / max(trained, 1))
         alone[uses == 0] = 0  # added for all unknown words at once, when the number of distinct ones is known
         smoothed = np.log10(counts + 10 ** alone[(pairs >> np.uint64(PREVIOUS_BITS)).astype(np.int64)])
@@ -234,7 +300,7 @@ def score_shard(trained: int, shards: int):
             part = slice(start, start + (1 << 20))
             score[part] = trie.look_up(word[part], previous[part], alone[word[part]])
         score -= np.log10(uses + PRIOR)[word]
-        total = lambda values: np.split(np.bincount(at, values, texts.sum()), np.cumsum(texts)[:-1])
+        total = lambda values: np.split(np.bincount(at, values * times, texts.sum()), np.cumsum(texts)[:-1])
         own = (words.view(np.uint64) % np.uint64(shards)).astype(np.int64) == key[0]
         out = rows[["block", "ids", "train", "tokens"]].copy()
         out["base"], out["score"] = total(np.log10(uses + 0.1)[word]), total(score)
@@ -272,7 +338,8 @@ def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: in
     and an empty table gives no rows.
 
     Each shard gets about `shard_tokens` words, whatever the size of `docs`.
-    Words with more uses than an eighth of that are spread over the shards.
+    Words with more uses than an eighth of that are spread over the shards by what precedes them, and
+    word pairs with more uses by text as well.
     """
     docs = docs.select("id", F.coalesce("train", F.lit(False)).alias("train"), F.col("text").cast("binary").alias("text"))
     counts = docs.select("train", "text").mapInPandas(count_words, "word long, uses long, trained long")
@@ -284,9 +351,15 @@ def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: in
     total, trained = (sum(r[c] for r in found) for c in ("uses", "trained"))
     shards = max(1, round(total / shard_tokens))
     frequent = [r["word"] for r in found if r["word"] is not None] if shards > 1 else []
-    dealt = docs.mapInPandas(deal_words(shards, frequent, block_tokens), BLOCK_SCHEMA)
+    # A pair is frequent only if both its words are.
+    pairs = docs.select("train", "text").mapInPandas(
+        count_pairs(frequent), "word long, previous long, uses long, trained long").groupBy("word", "previous").agg(
+        F.sum("uses").alias("uses"), F.sum("trained").alias("trained")).where(
+        F.col("uses") > shard_tokens / 8).collect() if frequent else []
+    pairs = [(r["word"], r["previous"], r["trained"]) for r in pairs]
+    dealt = docs.mapInPandas(deal_words(shards, frequent, [p[:2] for p in pairs], block_tokens), BLOCK_SCHEMA)
     sums = materialize(dealt.repartition(shards, "shard").groupBy("shard").applyInPandas(
-        lambda key, rows: score_shard(trained, shards)(key, rows), SUMS_SCHEMA))
+        lambda key, rows: score_shard(trained, shards, pairs)(key, rows), SUMS_SCHEMA))
     distinct = sums.agg(F.sum("distinct")).first()[0] or 0
     return sums.groupBy("block").applyInPandas(
         lambda rows: add_up(trained, distinct)(rows),

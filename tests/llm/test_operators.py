@@ -196,6 +196,26 @@ def test_text_probabilities_match_brute_force(docs, rows, empty):
     assert ngram_trie.score_texts(none).count() == 0
 
 
+def test_a_common_word_pair_is_spread_over_shards(spark, monkeypatch):
+    # One pair makes up most of all tokens: repeated within a text, and once in each of many texts.
+    texts = ["to be " * 3000] + ["to be"] * 4000 + [f"w{i} to w{i + 1} be" for i in range(500)]
+    df = spark.createDataFrame([(i, t, i % 4 > 0) for i, t in enumerate(texts)], "id long, text string, train boolean")
+    score_shard = ngram_trie.score_shard
+
+    def watched(*args):
+        def of(key, rows):
+            assert sum(map(len, rows["at"])) < 4000
+            return score_shard(*args)(key, rows)
+        return of
+
+    monkeypatch.setattr(ngram_trie, "score_shard", watched)
+    got = {r.id: r.score for r in ngram_trie.score_texts(df, shard_tokens=2500, block_tokens=3000).collect()}
+    monkeypatch.undo()
+    whole = {r.id: r.score for r in ngram_trie.score_texts(df, shard_tokens=10**6).collect()}
+    assert len(got) == len(texts)
+    assert all(got[i] == pytest.approx(whole[i], abs=0.02 * (len(t.split()) + 1)) for i, t in enumerate(texts))
+
+
 def test_context_limits_match_sums(spark, empty):
     lengths = [0, 0, 3, 5, 5, 1023, 1024, 5000, 5000, 70_000]
     df = spark.createDataFrame([(n,) for n in lengths], "n long")
