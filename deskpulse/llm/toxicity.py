@@ -144,9 +144,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 2000, text: str = "t
     order = F.xxhash64("id")
     chosen = known.where("toxic = 1").orderBy(order, "id").limit(sample).union(
         known.where("toxic = 0").orderBy(order, "id").limit(2 * sample))
-    # At most three times `sample` rows.
+    # At most three times `sample` rows: of rows that repeat an id, the one whose text has the smallest hash.
     rows = docs.select(F.col(id_).alias("of"), F.coalesce(text, F.lit("")).alias("text")).join(
-        F.broadcast(chosen), F.col("of") == F.col("id")).select("text", "toxic").toPandas()
+        F.broadcast(chosen), F.col("of") == F.col("id")).groupBy("id", "toxic").agg(
+        F.min_by("text", F.xxhash64("text")).alias("text")).toPandas()
     toxic = rows["toxic"].to_numpy() == 1
     share = np.where(toxic, totals.get(1, 0) / max(toxic.sum(), 1), totals.get(0, 0) / max((~toxic).sum(), 1))
     return fit(list(rows["text"]), toxic, np.maximum(share, 1.0))

@@ -125,6 +125,13 @@ def test_toxicity_generalises_and_points_at_the_sentence():
     assert score(long)[0] == score("Word1.")[0] < 0.1 and score(long + sample)[0] >= 0.5
 
 
+def test_toxicity_learns_from_one_row_of_each_id(spark, monkeypatch):
+    docs = spark.range(300).selectExpr("id % 3 as doc_id", "concat('text ', id) as text")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, importance: (len(texts), sum(toxic)))
+    assert toxicity.train(docs, labels) == (3, 1)
+
+
 def test_order_minhash_sees_order_and_edits(spark, docs, empty):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words), " ".join(words), " ".join(words[200:] + words[:200]), " ".join(words[:300] + ["q"] * 100),
