@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import (boilerplate, mixing, ngram_trie, order_minhash, packing, sharding, simhash, token_counts,
-                           tokens, topk, toxicity)
+from deskpulse.llm import (boilerplate, divergence, lexical, mixing, ngram_trie, order_minhash, packing, quality, sharding,
+                           simhash, token_counts, tokens, topk, toxicity)
 from deskpulse.llm.common import materialize, word_count
 
 
@@ -129,3 +129,26 @@ def text_probabilities(spark: SparkSession, path: str) -> DataFrame:
     return ngram_trie.score_texts(docs).select(
         F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    """The k documents most like each benchmark item, by the terms they share: item_id, rank, doc_id, score."""
+    docs = _table(spark, path, "documents").select(F.col("doc_id").alias("id"), "text")
+    items = _table(spark, path, "benchmark").select(F.col("item_id").cast("long").alias("id"), "text")
+    return lexical.search(docs, items, k).select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def source_divergence(spark: SparkSession, path: str) -> DataFrame:
+    """How the sources of each language differ in their words, and by which: lang, source, part, item, value, rank."""
+    return divergence.audit(_table(spark, path, "documents").select("lang", "source", "text"))
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's probability to be of good quality: doc_id, held_out, score, predicted."""
+    docs = _table(spark, path, "documents")
+    length = {"length": F.floor(F.log2(F.col("n_chars") + 1))}
+    labels = _table(spark, path, "labels").select("doc_id", "quality")
+    model = quality.train(docs, labels.where(~held_out(5)), "quality", length)
+    score = quality.scores(model)(F.col("text").cast("binary"), *[c.cast("string") for c in length.values()])
+    return docs.select("doc_id", held_out(5).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
