@@ -8,15 +8,21 @@ exactly.  A long passage does not recur by chance, so two documents that have it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.common import materialize, packed, stored, unpacked
 
-# Lines of fewer words than this are too likely to recur by chance to be called copied.
-MIN_WORDS = 3
-# Lines of more words than this are passages: if they recur, they are copied.
-PASSAGE_WORDS = 50
+# Characters without white space for which a line counts as a word, if it has longer runs than words have: some scripts
+# are written without spaces.
+RUN, CHARACTERS_PER_WORD = 20, 2
+
+
+def line_words(line: Column) -> Column:
+    """The number of words in a line; one written without spaces has a word for every two characters."""
+    words = F.regexp_count(line, F.lit("\\S+"))
+    return F.when(F.length(line) > RUN * F.greatest(words, F.lit(1)),
+                  F.floor(F.length(F.trim(line)) / CHARACTERS_PER_WORD)).otherwise(words)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, log_registers: int = 12, margin: float = 0.1) -> DataFrame:
@@ -42,23 +48,25 @@ def copied_passages(lines: DataFrame) -> DataFrame:
 
 
 def drop_boilerplate(docs: DataFrame, min_sites: int = 3, text: str = "text", site: str = "source",
-                     id_: str = "doc_id") -> DataFrame:
+                     id_: str = "doc_id", min_words: int = 3, passage_words: int = 50) -> DataFrame:
     """All rows of `docs`, with widespread lines and copied passages left only where they occur first.
 
     The first place is the smallest id (null first), and there the first line,
-    so nothing is lost even if whole documents are copied.  Lines of over 50 words
-    are passages, and copied if two documents have them, also within one site.  Shorter lines
-    repeated within fewer than `min_sites` sites stay, and so do lines of under
-    three words.  Adds `lines_dropped`; a document may end up empty.  Null texts
+    so nothing is lost even if whole documents are copied.  Lines of over `passage_words` words
+    are passages, which do not recur by chance: they are copied if two documents have them, also within one site.  Shorter
+    lines repeated within fewer than `min_sites` sites stay, and so do lines of under `min_words`
+    words, which recur by chance.  Lines without spaces have a word for every two characters.
+
+    Adds `lines_dropped`; a document may end up empty.  Null texts
     stay null; rows that repeat id and text are treated alike, all as the first place if one
     is.  An empty table gives no rows.  An input column named lines_dropped is replaced.
     """
     key = F.xxhash64(F.col(text))
     lines = docs.select(F.col(id_).alias("id"), key.alias("key"), F.col(site).alias("site"),
                         F.posexplode(F.split(F.col(text), "\n", -1)).alias("at", "content"))
-    words = F.regexp_count("content", F.lit("\\S+"))
-    lines = materialize(lines.where(words >= MIN_WORDS).select(
-        "id", "key", "site", "at", F.xxhash64(F.trim("content")).alias("line"), (words > PASSAGE_WORDS).alias("passage")))
+    words = line_words(F.col("content"))
+    lines = materialize(lines.where(words >= min_words).select(
+        "id", "key", "site", "at", F.xxhash64(F.trim("content")).alias("line"), (words > passage_words).alias("passage")))
     shared = stored(widespread_lines(lines.where("not passage").select("line", "site"), min_sites).union(
         copied_passages(lines.where("passage"))))
     copies = lines.join(shared, "line")

@@ -81,12 +81,14 @@ class Model:
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, factors: int = 4, steps: int = 1500,
         batch: int = 64, rate: float = 0.2, decay: float = 1e-5) -> Model:
     """Learn from documents' (inputs, values) and labels 0 and 1, in `steps` small batches.  The same rows give the same model."""
+    if not rows:
+        return Model(0.0, np.zeros((1 + factors, WORDS + OTHERS)))
     labels = np.asarray(labels, dtype=float)
     rng = np.random.default_rng(0)
-    mean = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
+    mean = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     weights = np.vstack([np.zeros(WORDS + OTHERS), rng.normal(0, 0.1, (factors, WORDS + OTHERS))])
     bias, seen, seen_bias = float(np.log(mean / (1 - mean))), np.full_like(weights, 1e-2), 1e-2
-    for _ in range(-(-steps // -(-len(rows) // batch)) if rows else 0):
+    for _ in range(-(-steps // -(-len(rows) // batch))):
         order = rng.permutation(len(rows))
         for start in range(0, len(order), batch):
             chosen = order[start:start + batch]

@@ -65,10 +65,13 @@ def fingerprints(words: int):
 
 
 def near(differences: np.ndarray, max_bits: int) -> np.ndarray:
-    """Which XORed pairs are linked: count the shared bytes, then the differing bits of pairs with enough of them."""
+    """Which XORed pairs are linked: count the shared bytes, then the differing bits of pairs with enough of them.
+
+    Bits are counted unsigned: of a negative number, numpy would count those of its absolute value.
+    """
     shared = (np.ascontiguousarray(differences).view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
     kept = shared >= BYTES - max_bits
-    kept[kept] = np.bitwise_count(differences[kept]) <= max_bits
+    kept[kept] = np.bitwise_count(differences[kept].view(np.uint64)) <= max_bits
     return kept
 
 

@@ -37,14 +37,14 @@ def postings(vectors: list[np.ndarray]) -> list[tuple[np.ndarray | slice, np.nda
 
 
 def best_of_block(k: int):
-    """For a cogroup of queries and candidates: up to k rows query_id, vec_id, score for each query."""
+    """For a cogroup of queries and candidates: up to k rows query, query_id, vec_id, score for each query."""
 
     def of(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         candidates = candidates.sort_values("id", kind="stable")
         ids = candidates["id"].to_numpy()
         terms = postings(list(candidates["weights"]))
         found = []
-        for query, weights in zip(queries["id"], queries["weights"]):
+        for number, query, weights in zip(queries["query"], queries["id"], queries["weights"]):
             scores = np.zeros(len(ids), np.int64)
             for t in np.flatnonzero(weights[:len(terms)]):
                 rows, values = terms[t]
@@ -57,20 +57,21 @@ def best_of_block(k: int):
                 # Ids rise, so the first of those with the last place's score have the smallest.
                 chosen = np.r_[above, np.flatnonzero(scores == least)[:k - len(above)]]
                 left, scores = left[chosen], scores[chosen]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": left, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            found.append(pd.DataFrame({"query": number, "query_id": query, "vec_id": left, "score": scores}))
+        return pd.concat(found) if found else pd.DataFrame(
+            {"query": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     return of
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_rows: int = 1024,
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_rows: int = 16_384,
           candidate_rows: int = 8192) -> DataFrame:
     """For each query its k candidates with the highest inner products: query_id, rank, vec_id, score.
 
     Both tables have id long and weights array<long>; missing components count
     0.  A candidate with the query's own id is left out, and equal scores go to
-    the smaller id.  Rows with a null id or null weights take no part; a
-    repeated id is searched for, and found, as often as it occurs.  Every query
+    the smaller id.  Rows with a null id or null weights take no part.  Queries that repeat an
+    id are searched for each, but once if their weights are equal, too; candidates are found as often as they occur.  Every query
     meets every candidate, in blocks of the given numbers of rows, so memory does not depend on the tables' sizes.
     """
     queries, candidates = (df.select("id", "weights").where("id is not null and weights is not null")
@@ -78,9 +79,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_rows: int = 1
     blocks = [max(1, -(-df.count() // rows)) for df, rows in ((queries, query_rows), (candidates, candidate_rows))]
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    queries = queries.distinct().select(F.xxhash64("id", "weights").alias("query"), "id", "weights")
     asked = queries.select("*", block(blocks[0]).alias("q"), every(blocks[1]).alias("c"))
     searched = candidates.select("*", block(blocks[1]).alias("c"), every(blocks[0]).alias("q"))
     best = asked.groupBy("q", "c").cogroup(searched.groupBy("q", "c")).applyInPandas(
-        lambda a, b: best_of_block(k)(a, b), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        lambda a, b: best_of_block(k)(a, b), "query long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

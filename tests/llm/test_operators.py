@@ -89,6 +89,14 @@ def test_fingerprints_and_components_match_brute_force(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_links_count_bits_unsigned(spark):
+    top = 1 << 63
+    prints = [0, top | 3, top | 0xFF00, top | 0xFFFF0000FFFF0000, top | 0xFF01, 0x7FFFFFFFFFFFFFFF, 0x7FFFFFFFFFFFFFF8]
+    df = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "fingerprint long")
+    found = {frozenset((r.a % (1 << 64), r.b % (1 << 64))) for r in simhash.linked(df, 4).collect()}
+    assert found == {frozenset((0, top | 3)), frozenset((top | 0xFF00, top | 0xFF01)), frozenset(prints[5:])}
+
+
 def test_any_four_bytes_hold_an_indexed_triple_and_dense_lists_stay_connected():
     from itertools import combinations
     triples = simhash.posting_positions()
@@ -248,6 +256,13 @@ def test_shared_lines_stay_where_they_occur_first(spark, docs, empty):
                                        "doc_id long, text string, source string")
         assert {r.doc_id: r.text for r in boilerplate.drop_boilerplate(copied).collect()} == {
             0: f"{passage}\nown 0", 1: "own 1"}
+    # Chinese is written without spaces; this sentence is made up for the test.
+    chinese = "这是一个没有空格的长句子而且它在几份文件里都出现过" * 8
+    copied = spark.createDataFrame([(i, f"{chinese}\n尾{i}", "s") for i in range(3)],
+                                   "doc_id long, text string, source string")
+    assert [r.text for r in boilerplate.drop_boilerplate(copied).orderBy("doc_id").collect()] == [
+        f"{chinese}\n尾0", "尾1", "尾2"]
+    assert boilerplate.drop_boilerplate(copied, passage_words=500).where("lines_dropped > 0").count() == 0
     assert boilerplate.drop_boilerplate(docs).count() == docs.count()
     assert boilerplate.drop_boilerplate(empty).count() == 0
 
@@ -289,6 +304,11 @@ def test_top_k_matches_brute_force(spark):
         scored = [(i, sum(a * b for a, b in zip(whole[q], w))) for i, w in whole.items() if w is not None and i != q]
         assert got[q] == sorted(scored, key=lambda x: (-x[1], x[0]))[:5]
     assert topk.top_k(df.limit(0), df, 5).count() == 0
+    # Two queries with one id are ranked each; an exact repeat is one query.
+    twice = spark.createDataFrame([(0, [1, 0]), (0, [0, 1]), (0, [0, 1]), (1, [5, 1]), (2, [1, 5]), (3, [2, 2])],
+                                  "id long, weights array<long>")
+    found = topk.top_k(twice.where("id = 0"), twice, 2).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, 5), (1, 2, 5), (2, 3, 2), (2, 3, 2)]
 
 
 def test_pipeline_stages_keep_columns(spark, sf0001):
