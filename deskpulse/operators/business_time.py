@@ -145,6 +145,23 @@ def business_seconds(spans: DataFrame, index: DayIndex, start_col: str = "start_
         "_s_c", "_s_days_before", "_s_days_upto", "_e_c", "_e_days_before", "_e_days_upto")
 
 
+def second_after(spans: DataFrame, index: DayIndex, start_col: str, seconds_col: str, out: str) -> DataFrame:
+    """`spans` with the first local second by which more than `seconds_col` working seconds have passed since `start_col`.
+
+    The inverse of `business_seconds`: the running total that must be reached lies within one
+    calendar day.  Days and totals meet in steps as long as the shortest day.  Spans whose moment lies
+    beyond the calendar drop.
+    """
+    days = index.df.where("in_cal").select("before", "open_abs", (F.col("close_abs") - F.col("open_abs")).alias("hours"))
+    shortest = days.agg(F.min("hours")).first()[0] or 1
+    step = lambda total: F.floor(total / shortest)
+    days = days.withColumn("_step", F.explode(F.sequence(step(F.col("before") + 1), step(F.col("before") + F.col("hours")))))
+    wanted = index.lookup(spans, start_col, "_s_").withColumn("_total", F.col("_s_c") + F.col(seconds_col) + 1)
+    met = wanted.withColumn("_step", step(F.col("_total"))).join(days, "_step").where(
+        (F.col("_total") > F.col("before")) & (F.col("_total") <= F.col("before") + F.col("hours")))
+    return met.select(*spans.columns, (F.col("open_abs") + F.col("_total") - F.col("before")).alias(out))
+
+
 def daily_work_slices(spans: DataFrame, calendar: DataFrame, start_col: str = "start_second",
                       end_col: str = "end_second", keys: tuple[str, ...] = ("workorderid",)) -> DataFrame:
     """One row per span and calendar day it covers, with that day's working seconds.
@@ -181,4 +198,4 @@ def full_day_index(spark: SparkSession, first: dt.date, last: dt.date, holidays:
 
 
 __all__ = ["DayIndex", "all_days", "business_seconds", "classify_days", "daily_work_slices",
-           "full_day_index", "observed_calendar", "observed_day_index"]
+           "full_day_index", "observed_calendar", "observed_day_index", "second_after"]

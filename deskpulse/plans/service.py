@@ -61,7 +61,8 @@ def repeat_requests(spark: SparkSession, path: str, s: Settings = Std, within_ms
     resolution, so a person with very many tickets is neither sorted in one task nor paired with itself.
     """
     t = load_tables(spark, path)
-    known = t.workorder.select("workorderid", "requesterid", "createdtime", "resolvedtime").join(
+    known = t.workorder.where(F.col("requesterid").isNotNull()).select(
+        "workorderid", "requesterid", "createdtime", "resolvedtime").join(
         t.states.where(F.col("categoryid").isNotNull()).select("workorderid", "categoryid", "ownerid"), "workorderid")
     slice_of = lambda ms: F.floor(F.col(ms) / F.lit(within_ms))
     fix = F.struct(F.col("resolvedtime").alias("at"), F.col("workorderid").alias("id"), F.col("ownerid").alias("owner"))

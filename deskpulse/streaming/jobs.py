@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse.functions.columns import (
     date_label, floor_div, is_closed, item_label, local_date, local_seconds, task_points, wall_clock,
     within_cutoff)
-from deskpulse.operators.business_time import business_seconds, observed_day_index
+from deskpulse.operators.business_time import business_seconds, observed_day_index, second_after
 from deskpulse.operators.points import split_points
 from deskpulse.operators.tickets import clock_start, first_response_tickets, team_members
 from deskpulse.session import job_key, output_root, path_exists, stored
@@ -365,6 +365,7 @@ def stream_latest_status(spark: SparkSession, path: str, s: Settings = Std) -> D
 
 # ------------------------------------------------------------ overdue responses
 
+COMPACT_EVERY = 20
 _OVERDUE = _schema(("batch", L), ("priorityid", L), ("agent_id", L), ("start_second", L), ("overdue_seconds", L))
 
 
@@ -411,6 +412,10 @@ def start_overdue_responses(spark: SparkSession, feeds: Feeds, out: str, s: Sett
     facts, table = _ticket_facts_table(out), _overdue_table(out)
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            # What earlier batches wrote is merged once, not again by every later batch.
+            facts.compact(spark)
+            table.compact(spark)
         facts.upsert(batch.groupBy("workorderid").agg(*facts.merge[:3]).withColumn(
             "batch", F.lit(batch_id).cast("long")), batch_id)
         known = facts.read(spark).persist()
@@ -447,6 +452,33 @@ def stream_overdue_responses(spark: SparkSession, path: str, s: Settings = Std)
     return run_overdue_responses(spark, Feeds.from_folder(path), _out(spark, "overdue", path, s), s)
 
 
+# ------------------------------------------------------------ response alerts
+
+def read_response_alerts(spark: SparkSession, feeds: Feeds, out: str, s: Settings = Std) -> DataFrame:
+    """When each ticket on the list that `start_overdue_responses` keeps in `out` passed its target, and whom to alert.
+
+    A waiting ticket is measured with every micro-batch, up to the latest operation on any
+    ticket.  So its alert comes as time passes, without an operation of its own, and a late operation that shows it was
+    in time withdraws the alert.  `alert_second` does not move while the ticket waits.
+    """
+    t = load_tables(spark, feeds.static)
+    targets = read_response_targets(spark, feeds.static).where(F.col("responseseconds").isNotNull())
+    late = read_overdue_responses(spark, out).select("workorderid", "priorityid", "start_second").join(targets, "priorityid")
+    answered = _ticket_facts_table(out).read(spark).select(
+        "workorderid", local_seconds("touch.operationtime", s).alias("answered_second"))
+    alerts = second_after(late, observed_day_index(spark, t.workorder, t.holidays, s), "start_second", "responseseconds",
+                          "alert_second")
+    return alerts.join(answered, "workorderid", "left").join(t.states.select("workorderid", "ownerid"), "workorderid").select(
+        "workorderid", "priorityid", "ownerid", "alert_second", "answered_second")
+
+
+def stream_response_alerts(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
+    """Customer tickets that passed their priority's response target unanswered: when, and who owns them."""
+    feeds, out = Feeds.from_folder(path), _out(spark, "alerts", path, s)
+    start_overdue_responses(spark, feeds, out, s)
+    return read_response_alerts(spark, feeds, out, s)
+
+
 # ------------------------------------------------------------ late rows
 
 LATE_DELAY_MS = 60 * 60 * 1000
