@@ -1,23 +1,27 @@
-"""Log-probabilities of texts under a word-pair model held in compact tries.
+"""Log-probabilities of texts under a three-word model held in compact tries.
 
-The model smooths pair counts with word counts (a Dirichlet prior):
+    P(w | v u) = (count(u v w) + NEAR * P(w | v)) / (count(u v) + NEAR)
+    P(w | v)   = (count(v w) + FAR * P(w)) / (count(v) + FAR)
 
-    P(word | previous) = (pairs(previous, word) + prior * P(word)) / (uses(previous) + prior)
+Words that make up less than a millionth of all are one class in this model, and
+their own counts say how the class's probability is divided among them.  That bounds the vocabulary, so
+every task can hold it, and three words fit into one number.
 
-In a text's log-probability, the numerator belongs to `word` and the
-denominator to `previous`.  So everything about one word can be worked out where its
-counts are, and a text's terms add up: words are dealt into shards, each shard
-builds a trie of its words and what precedes them, looks up its share of every
-text there, and returns sums.  No task holds the whole model.
+The model grows with the corpus and is split into shards by pairs (v w).  Texts are
+numbered in blocks; a block asks each shard about the word triples it has there, once each, and
+gets back one value for each.  So what is sent grows with the triples, not with texts times shards, and
+shards read questions as a stream.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,37 +29,64 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.common import materialize
 
-# The closing token; no word holds white space.  It also stands before a text's first word.
-END = b"\n"
-PREVIOUS_BITS = 32
+# The closing token; no word holds white space.  Two of them stand before a text's first word.
+CLOSING = b"\n"
+# Numbers of the closing token and of the class of all words outside the vocabulary.
+END, RARE = 0, 1
+# A word triple is one number: three times these bits.
+BITS = 20
+MASK = (1 << BITS) - 1
+# The least part of all training tokens that a word of the vocabulary has; so there are at most a million.
+SHARE = 1e-6
 DISCOUNT = 0.8
-PRIOR = 20.0
-# Any odd number: deals the pairs of each frequent word in an order of their own.
+NEAR, FAR = 5.0, 20.0
+# Any odd number with bits throughout: deals word pairs into shards.
 MIX = 0x9E3779B97F4A7C15
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed plane by plane: bytes of the same weight lie together, as they are most alike."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + (pa.compress(planes, "zstd", asbytes=True) if planes else b"")
+
+
+def unsqueeze(data: bytes, kind: type) -> np.ndarray:
+    """The array that `squeeze` got."""
+    size = int.from_bytes(data[:8], "little")
+    if not size:
+        return np.empty(0, kind)
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+
 class EliasFano:
-    """A rising sequence of numbers in two flat arrays: the low bits as they are, the high ones in unary.
+    """A rising sequence of numbers in flat arrays: the low bits as they are, the high ones in unary.
 
     It takes about two bits a number more than the low bits, and finds the
     i-th number by the position of the i-th set bit.
     """
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, low: np.ndarray, high: np.ndarray, ones_before: np.ndarray, low_bits: np.ndarray):
+        self.low, self.high, self.ones_before, self.low_bits = low, high, ones_before, low_bits[0]
+
+    @staticmethod
+    def levels(values: np.ndarray) -> list[np.ndarray]:
+        """The arrays that hold `values`."""
         values = values.astype(np.uint64)
-        n, top = len(values), int(values[-1]) + 1 if len(values) else 1
-        self.low_bits = np.uint64(max(0, (top // max(n, 1)).bit_length() - 1))
-        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= int(self.low_bits))
-        self.low = (values & ((np.uint64(1) << self.low_bits) - np.uint64(1))).astype(width)
-        places = (values >> self.low_bits) + np.arange(n, dtype=np.uint64)
-        bits = np.zeros((int(places[-1]) // 64 + 1 if n else 1) * 64, np.uint8)
+        n, top = len(values), int(values[-1]) + 1
+        low_bits = np.uint64(max(0, (top // n).bit_length() - 1))
+        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= int(low_bits))
+        low = (values & ((np.uint64(1) << low_bits) - np.uint64(1))).astype(width)
+        places = (values >> low_bits) + np.arange(n, dtype=np.uint64)
+        bits = np.zeros((int(places[-1]) // 64 + 1) * 64, np.uint8)
         bits[places.astype(np.int64)] = 1
-        self.high = np.packbits(bits, bitorder="little").view("<u8")
-        self.ones_before = np.r_[0, np.cumsum(np.bitwise_count(self.high), dtype=np.int64)].astype(np.uint32)
+        high = np.packbits(bits, bitorder="little").view("<u8")
+        ones_before = np.r_[0, np.cumsum(np.bitwise_count(high), dtype=np.int64)].astype(np.uint32)
+        return [low, high, ones_before, np.array([low_bits])]
 
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
         """The numbers at the positions `i`."""
-        at = np.searchsorted(self.ones_before, i, side="right") - 1
+        at = np.searchsorted(self.ones_before, i.astype(np.uint32), side="right") - 1
         left = (i - self.ones_before[at]).astype(np.uint64)
         bits, place = self.high[at], np.zeros(len(i), np.uint64)
         for half in (32, 16, 8, 4, 2, 1):
@@ -68,266 +99,378 @@ class EliasFano:
         return ((high << self.low_bits) | self.low[i].astype(np.uint64)).astype(np.int64)
 
 
-class Trie:
-    """Two levels: words, and the words found before each, with quantised values.
+def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Up to 256 values, and which of them is nearest to each entry.
 
-    `pointers` say where a word's range in the second level starts.  That
-    level keeps 32 bits of the preceding word's hash, rising within
-    each range, and one byte for the value: the nearest of 256 evenly spaced ones.
+    Half are values that occur, as many entries near each, so that common ones are exact; half are evenly spaced.
     """
+    if not len(values):
+        return np.zeros(1), np.empty(0, np.uint8)
+    common = np.quantile(values, np.linspace(0, 1, 128), method="nearest")
+    codebook = np.union1d(common, np.linspace(values.min(), values.max(), 128))
+    return codebook, np.searchsorted((codebook[1:] + codebook[:-1]) / 2, values).astype(np.uint8)
 
-    def __init__(self, pairs: np.ndarray, values: np.ndarray, words: int):
-        """`pairs` rise, and hold a word's number above the 32 bits of what precedes it."""
-        self.pointers = EliasFano(np.searchsorted(pairs, np.arange(words + 1, dtype=np.uint64) << np.uint64(PREVIOUS_BITS)))
-        self.previous = (pairs & np.uint64((1 << PREVIOUS_BITS) - 1)).astype(np.uint32)
-        self.codebook = np.linspace(values.min(), values.max(), 256) if len(values) else np.zeros(1)
-        self.codes = np.searchsorted((self.codebook[1:] + self.codebook[:-1]) / 2, values).astype(np.uint8)
 
-    def look_up(self, word: np.ndarray, previous: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-        """The value of each pair, or `otherwise` if the trie lacks it.
+@dataclass
+class Vocabulary:
+    """What every task knows of the corpus: the more frequent words, and some totals."""
 
-        Searches the word's own range for the first entry not below `previous`.
-        """
-        low, end = self.pointers[word], self.pointers[word + 1]
-        high = end.copy()
+    words: np.ndarray  # hashes, by falling use
+    uses: np.ndarray  # training uses of the closing token, of the rare class, and of each word
+    trained: int  # all training tokens
+    distinct: int  # different training tokens
+    rare: int  # different rare words in training
+    order: np.ndarray = field(init=False)
+
+    def __post_init__(self):
+        self.order = np.argsort(self.words)
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, given by its hash."""
+        if not len(self.words):
+            return np.full(len(hashes), RARE, np.int32)
+        found = self.order[np.minimum(np.searchsorted(self.words, hashes, sorter=self.order), len(self.words) - 1)]
+        return np.where(self.words[found] == hashes, found + 2, RARE).astype(np.int32)
+
+    def alone(self, word: np.ndarray) -> np.ndarray:
+        """P(w); the closing token and the rare class are never impossible."""
+        return (self.uses[word] + (word < 2)) / (self.trained + 2)
+
+    def unseen(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """P(w | v) of pairs that never occur in training."""
+        return FAR * self.alone(word) / (self.uses[before] + FAR)
+
+
+class Trie:
+    """Three levels: words, the words found before each, and those found before these pairs.
+
+    All levels are flat arrays in one buffer, which may be a memory-mapped file: nothing is decoded on opening.
+    Elias-Fano pointers say where the children of an entry start; they rise, so a
+    word is looked up by searching its parent's range for the first entry not below it.
+    Values are one byte each: P(w | v) and count(v w) + NEAR at the second level, count(u v w) + NEAR * P(w | v) at
+    the third, all as log10.
+    """
+
+    def __init__(self, buffer):
+        header = int(np.frombuffer(buffer, "<i8", 1)[0])
+        self.arrays = [np.frombuffer(buffer, kind, count, start)
+                       for kind, count, start in json.loads(bytes(memoryview(buffer)[8:8 + header]))]
+        self.pairs_of, self.triples_of = EliasFano(*self.arrays[:4]), EliasFano(*self.arrays[4:8])
+        (self.before, self.earlier, self.chances, self.chance, self.contexts, self.context, self.triples,
+         self.triple) = self.arrays[8:]
+
+    @staticmethod
+    def build(keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> bytes:
+        """The buffer for the word triples `keys`, which rise, and their `counts`."""
+        pair, first = np.unique(keys >> BITS, return_index=True)
+        word, before = pair >> BITS, pair & MASK
+        uses = np.add.reduceat(counts, first) if len(first) else np.empty(0)
+        chance = vocabulary.unseen(word, before) + uses / (vocabulary.uses[before] + FAR)
+        triple = np.log10(counts + NEAR * np.repeat(chance, np.diff(np.r_[first, len(keys)])))
+        arrays = [*EliasFano.levels(np.searchsorted(word, np.arange(len(vocabulary.uses) + 1))),
+                  *EliasFano.levels(np.r_[first, len(keys)]), before.astype(np.uint32), (keys & MASK).astype(np.uint32),
+                  *quantised(np.log10(chance)), *quantised(np.log10(uses + NEAR)), *quantised(triple)]
+        # Each array starts at a multiple of eight after the header, whose own length stands first.
+        sizes = [-(-a.nbytes // 8) * 8 for a in arrays]
+        room = 64 * len(arrays)
+        starts = 8 + room + np.cumsum([0, *sizes])
+        header = json.dumps([(a.dtype.str, len(a), int(s)) for a, s in zip(arrays, starts)]).encode().ljust(room)
+        return b"".join([room.to_bytes(8, "little"), header, *(a.tobytes().ljust(s, b"\0") for a, s in zip(arrays, sizes))])
+
+    @staticmethod
+    def search(level: np.ndarray, low: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each `wanted` entry is within its range of `level`, and whether it is there."""
+        high, last = end.copy(), len(level) - 1
+        if last < 0:
+            return low, np.zeros(len(low), bool)
         while (open_ := low < high).any():
             middle = (low + high) >> 1
-            below = open_ & (self.previous[np.minimum(middle, len(self.previous) - 1)] < previous)
+            below = open_ & (level[np.minimum(middle, last)] < wanted)
             low, high = np.where(below, middle + 1, low), np.where(open_ & ~below, middle, high)
-        found = low < end
-        found[found] = self.previous[low[found]] == previous[found]
-        values = otherwise.copy()
-        values[found] = self.codebook[self.codes[low[found]]]
-        return values
+        at = np.minimum(low, last)
+        return at, (low < end) & (level[at] == wanted)
+
+    def look_up(self, keys: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+        """What each word triple adds to a text's log10 probability.
+
+        That is its own numerator, and the denominator of the next word, whose context is this pair.
+        """
+        # Triples with the same pair lie together, so each pair is looked up once.
+        pair, which = np.unique(keys >> BITS, return_inverse=True)
+        word, before = pair >> BITS, pair & MASK
+        at, found = self.search(self.before, self.pairs_of[word], self.pairs_of[word + 1], before)
+        chance, context = np.log10(vocabulary.unseen(word, before)), np.full(len(pair), np.log10(NEAR))
+        chance[found], context[found] = self.chances[self.chance[at[found]]], self.contexts[self.context[at[found]]]
+        values = np.log10(NEAR) + chance[which]
+        inside = found[which]
+        parent = at[which[inside]]
+        place, there = self.search(self.earlier, self.triples_of[parent], self.triples_of[parent + 1], keys[inside] & MASK)
+        values[np.flatnonzero(inside)[there]] = self.triples[self.triple[place[there]]]
+        return values - np.where(word == END, 0, context)[which]
 
 
 def words_of(text: bytes | None) -> list[bytes]:
     """A text's tokens: lower-cased words and the closing one."""
-    return [*(text.lower().split() if text else []), END]
+    return [*(text.lower().split() if text else []), CLOSING]
 
 
-def count_words(batches: Iterator[pd.DataFrame], most: int = 500_000) -> Iterator[pd.DataFrame]:
-    """For mapInPandas over train, text: word (its hash), uses and training uses; a word may come in several rows.
+def hashes_of(words) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
-    Counts are handed on whenever `most` different words are held.
-    """
-    uses = {True: Counter(), False: Counter()}
 
-    def rows() -> pd.DataFrame:
-        words = uses[True].keys() | uses[False].keys()
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words)).view(np.int64)
-        trained = np.fromiter((uses[True][w] for w in words), np.int64, len(words))
-        others = np.fromiter((uses[False][w] for w in words), np.int64, len(words))
-        return pd.DataFrame({"word": hashes, "uses": trained + others, "trained": trained})
+def count_words(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """For mapInArrow over text: word (its hash) and uses; a word may come in several rows.
 
+    Counts are handed on whenever `most` different words are held.
+    """
+    uses: Counter = Counter()
+    rows = lambda: pa.RecordBatch.from_pydict({"word": hashes_of(uses), "uses": np.fromiter(uses.values(), np.int64, len(uses))})
     for batch in batches:
-        for learn, text in zip(batch["train"], batch["text"]):
-            uses[bool(learn)].update(words_of(text))
-            if len(uses[True]) + len(uses[False]) > most:
+        for text in batch["text"]:
+            uses.update(words_of(text.as_py()))
+            if len(uses) > most:
                 yield rows()
-                uses = {True: Counter(), False: Counter()}
+                uses = Counter()
     yield rows()
 
 
-def count_pairs(frequent: list[int], most: int = 4_000_000):
-    """For mapInPandas over train, text: word, previous, uses and training uses of the pairs of two `frequent` words.
+def learn_vocabulary(counts: DataFrame) -> Vocabulary:
+    """The vocabulary from all training words' uses; words used only once are rare as well."""
+    end = int(hashes_of([CLOSING])[0])
+    trained, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
+    # At most a million rows, as each has a millionth of the total.
+    known = counts.where((F.col("uses") >= max(2, SHARE * trained)) & (F.col("word") != end)).toArrow()
+    closings = counts.where(F.col("word") == end).first()
+    words, uses = (known[c].to_numpy() for c in ("word", "uses"))
+    order = np.lexsort((words, -uses))
+    closings = closings["uses"] if closings else 0
+    return Vocabulary(words[order], np.r_[closings, trained - closings - uses.sum(), uses[order]].astype(np.int64), trained,
+                      distinct, distinct - len(words) - (closings > 0))
 
-    A pair may come in several rows; counts are handed on after `most` tokens.
-    """
-    place = {w & (1 << 64) - 1: k for k, w in enumerate(frequent)}
-    hashes = np.array(frequent, dtype=np.int64)
-
-    def rows(codes: list[np.ndarray]) -> pd.DataFrame:
-        pairs, uses = np.unique(np.concatenate([*codes, np.empty(0, np.int64)]), return_counts=True)
-        pairs, trained = pairs >> 1, uses * (pairs & 1)
-        return pd.DataFrame({"word": hashes[pairs // len(hashes)], "previous": hashes[pairs % len(hashes)],
-                             "uses": uses, "trained": trained})
-
-    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number: dict[bytes, int] = {}
-        codes, size = [], 0
-        for batch in batches:
-            for learn, text in zip(batch["train"], batch["text"]):
-                words = words_of(text)
-                for w in words:
-                    if w not in number:
-                        number[w] = place.get(xxhash.xxh64_intdigest(w), -1)
-                word = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-                before = np.roll(word, 1)  # the closing token stands before the first word
-                both = (word >= 0) & (before >= 0)
-                codes.append((word[both] * len(hashes) + before[both]) * 2 + bool(learn))
-                size += len(words)
-                if size > most:
-                    yield rows(codes)
-                    codes, size, number = [], 0, {}
-        yield rows(codes)
 
-    return of
+def triples(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each token with the two before it; every text ends with the closing token, which also stands before the next."""
+    tokens = tokens.astype(np.int64)
+    earlier = np.roll(tokens, 2)
+    earlier[np.cumsum(lengths) - lengths] = END
+    return tokens << 2 * BITS | np.roll(tokens, 1) << BITS | earlier
 
 
-BLOCK_SCHEMA = """shard int, block string, ids array<long>, train array<boolean>, tokens array<int>,
-                  words array<long>, uses array<int>, pairs array<int>, previous array<int>, at array<int>,
-                  times array<int>"""
+def dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of `keys` by shard, and where each shard starts in it.  The word pair decides on the shard."""
+    shard = (((keys >> BITS).view(np.uint64) * np.uint64(MIX)) >> np.uint64(32)) % np.uint64(shards)
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
 
-def deal_words(shards: int, frequent: list[int], frequent_pairs: list[tuple[int, int]], block_tokens: int):
-    """For mapInPandas over id, train, text: rows with a shard's share of a block of texts.
+BLOCKS = "block string, ids array<long>, train array<boolean>, lengths binary, tokens binary, rare binary"
 
-    For every word: its uses in the block's training texts, and for each text and each
-    word that precedes it there, which they are and how many times.  Pairs of `frequent` words are dealt
-    by word and what precedes it, so that no shard has them all; each shard then gets those words' uses.
-    The `frequent_pairs` (word, previous) among them are dealt by text as well.
-    """
-    frequent_words = np.array(frequent, dtype=np.int64)
-    often_word, often_before = np.array(frequent_pairs, dtype=np.int64).reshape(-1, 2).T
-
-    def shares(texts: list[np.ndarray], ids: list, train: list[bool], hashes: np.ndarray, block: str) -> pd.DataFrame:
-        lengths = np.array([len(t) for t in texts])
-        word = np.concatenate(texts)
-        at = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
-        before = np.roll(word, 1)
-        before[np.cumsum(lengths) - lengths] = 0  # the closing token
-        uses = np.bincount(word[np.repeat(train, lengths)], minlength=len(hashes))
-        # Number words by hash, so that sorting by number is sorting by hash.
-        order = np.argsort(hashes)
-        number = np.empty(len(order), np.int64)
-        number[order] = np.arange(len(order))
-        hashes, uses = hashes[order], uses[order]
-        word, before = number[word], number[before]
-        # Each pair once for each text; texts rise within a pair, as the order is stable.
-        pair = word * len(hashes) + before
-        sorted_ = np.argsort(pair, kind="stable")
-        pair, at = pair[sorted_], at[sorted_]
-        starts = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (at[1:] != at[:-1])])
-        times = np.diff(np.r_[starts, len(pair)]).astype(np.int32)
-        pair, at = pair[starts], at[starts]
-        word, before = pair // len(hashes), pair % len(hashes)
-        often = np.isin(hashes, frequent_words)
-        own = (hashes.view(np.uint64) % np.uint64(shards)).astype(np.int64)
-        mixed = (hashes.view(np.uint64)[word] + np.uint64(MIX) * hashes.view(np.uint64)[before]) % np.uint64(shards)
-        shard = np.where(often[word], mixed.astype(np.int64), own[word])
-        if len(often_word):
-            found = np.isin(often_word, hashes) & np.isin(often_before, hashes)
-            everywhere = np.isin(pair, np.searchsorted(hashes, often_word[found]) * len(hashes) +
-                                 np.searchsorted(hashes, often_before[found]))
-            shard[everywhere] = (shard[everywhere] + at[everywhere] + xxhash.xxh32_intdigest(block)) % shards
-        sorted_ = np.argsort(shard, kind="stable")
-        word, before, at, times, shard = (a[sorted_] for a in (word, before, at, times, shard))
-        previous = (hashes >> 32).astype(np.int32)[before]
-        ends = np.searchsorted(shard, np.arange(shards + 1))
-        rows = []
-        for s in range(shards):
-            part = slice(ends[s], ends[s + 1])
-            counts = np.bincount(word[part], minlength=len(hashes)) if shards == 1 else None
-            present, pairs = np.unique(word[part], return_counts=True) if counts is None else (
-                np.flatnonzero(counts), counts[counts > 0])
-            absent = np.setdiff1d(np.flatnonzero(often), present)
-            rows.append((s, block, ids if s == 0 else None, train, lengths.astype(np.int32) if s == 0 else None,
-                         hashes[np.r_[present, absent]], uses[np.r_[present, absent]].astype(np.int32),
-                         np.r_[pairs, np.zeros(len(absent), np.int64)].astype(np.int32), previous[part], at[part],
-                         times[part]))
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in BLOCK_SCHEMA.split(",")])
-
-    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts, ids, train, size, blocks = [], [], [], 0, 0
-        numbers: dict[bytes, int] = {END: 0}
-
-        def block() -> pd.DataFrame:
-            hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers)).view(np.int64)
+
+def number_words(vocabulary: Vocabulary, block_tokens: int):
+    """For mapInArrow over id, train, text: blocks of texts as word numbers, with the hashes of their rare words."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, ids, train, size, blocks, places = [], [], [], 0, 0, {}
+
+        def block() -> pa.RecordBatch:
+            hashes, tokens = hashes_of(places), np.concatenate(texts)
+            numbers = vocabulary.numbers(hashes)
+            if CLOSING in places:
+                numbers[places[CLOSING]] = END
+            word = numbers[tokens]
             # The same rows make the same blocks if a task runs again.
-            return shares(texts, ids, train, hashes, f"{TaskContext.get().partitionId()}-{blocks}")
+            return pa.RecordBatch.from_pydict({
+                "block": [f"{TaskContext.get().partitionId()}-{blocks}"], "ids": pa.array([ids], pa.list_(pa.int64())),
+                "train": [train], "lengths": [squeeze(np.array([len(t) for t in texts]))], "tokens": [squeeze(word)],
+                "rare": [squeeze(hashes[tokens[word == RARE]])]})
 
         for batch in batches:
             for id_, learn, text in zip(batch["id"], batch["train"], batch["text"]):
-                words = words_of(text)
+                words = words_of(text.as_py())
                 for w in words:
-                    if w not in numbers:
-                        numbers[w] = len(numbers)
-                texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                ids.append(id_)
-                train.append(bool(learn))
+                    if w not in places:
+                        places[w] = len(places)
+                texts.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
+                ids.append(id_.as_py())
+                train.append(learn.as_py())
                 size += len(words)
                 if size >= block_tokens:
                     yield block()
-                    texts, ids, train, size, blocks = [], [], [], 0, blocks + 1
-                    numbers = {END: 0}
+                    texts, ids, train, size, blocks, places = [], [], [], 0, blocks + 1, {}
         if texts:
             yield block()
 
     return of
 
 
-SUMS_SCHEMA = """block string, ids array<long>, train array<boolean>, tokens array<int>,
-                 base array<double>, score array<double>, known array<int>, distinct long"""
+def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, so that only one is decoded."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def send_triples(shards: int, learn: bool):
+    """For mapInArrow over blocks: for each shard concerned, the different word triples in rising order.
 
+    With `learn`, only those of training texts, with their counts.
+    """
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in block_rows(batches):
+            lengths = unsqueeze(row["lengths"], np.int64)
+            keys = triples(unsqueeze(row["tokens"], np.int32), lengths)
+            if learn:
+                keys = keys[np.repeat(np.array(row["train"], bool), lengths)]
+            keys, counts = np.unique(keys, return_counts=True)
+            order, ends = dealt(keys, shards)
+            keys, counts = keys[order], counts[order].astype(np.int32)
+            sent = [(s, slice(ends[s], ends[s + 1])) for s in np.flatnonzero(np.diff(ends))]
+            columns = {"shard": pa.array([s for s, _ in sent], pa.int32()),
+                       "keys": pa.array([squeeze(keys[part]) for _, part in sent], pa.binary())}
+            more = {"counts": pa.array([squeeze(counts[part]) for _, part in sent], pa.binary())} if learn else {
+                "block": pa.array([row["block"]] * len(sent), pa.string())}
+            yield pa.RecordBatch.from_pydict(columns | more)
+
+    return of
 
-def score_shard(trained: int, shards: int, frequent_pairs: list[tuple[int, int, int]]):
-    """For applyInPandas over the rows of one shard: its part of each text's sums, in the blocks' order.
 
-    Of the `frequent_pairs` (word, previous, training uses), a shard sees a part only, so their uses are given.
+def build_tries(vocabulary: Vocabulary, most: int = 4_000_000):
+    """For mapInArrow over shard, keys, counts, ordered by shard: each shard's trie.
+
+    Counts are merged after every `most` entries, so a shard holds its different triples and that many more.
     """
-    often_word, often_before, often_uses = np.array(frequent_pairs, dtype=np.int64).reshape(-1, 3).T
-
-    def of(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block")
-        join = lambda column, kind: np.concatenate([np.asarray(a, kind) for a in rows[column]])
-        words, word = np.unique(join("words", np.int64), return_inverse=True)
-        uses = np.bincount(word, join("uses", np.int64), len(words))
-        word = np.repeat(word, join("pairs", np.int64)).astype(np.int64)
-        previous = join("previous", np.int32).view(np.uint32)
-        texts = np.array([len(t) for t in rows["train"]])
-        occurrences = np.array([len(a) for a in rows["at"]])
-        at, times = join("at", np.int64) + np.repeat(np.cumsum(texts) - texts, occurrences), join("times", np.int64)
-        pair = (word.astype(np.uint64) << np.uint64(PREVIOUS_BITS)) | previous
-        learn = join("train", bool)[at]
-        pairs, place = np.unique(pair[learn], return_inverse=True)
-        counts = np.bincount(place, times[learn], len(pairs))
-        del pair, place, learn
-        here = np.isin(often_word, words) & (often_uses > 0)
-        given, first = np.unique((np.searchsorted(words, often_word[here]).astype(np.uint64) << np.uint64(PREVIOUS_BITS)) |
-                                 (often_before[here].view(np.uint64) >> np.uint64(32)), return_index=True)
-        others = ~np.isin(pairs, given)
-        pairs, counts = np.r_[pairs[others], given], np.r_[counts[others], often_uses[here][first]]
-        order = np.argsort(pairs, kind="stable")
-        pairs, counts = pairs[order], counts[order]
-        alone = np.log10(PRIOR * np.where(uses > 0, uses - DISCOUNT, 1) / max(trained, 1))
-        alone[uses == 0] = 0  # added for all unknown words at once, when the number of distinct ones is known
-        smoothed = np.log10(counts + 10 ** alone[(pairs >> np.uint64(PREVIOUS_BITS)).astype(np.int64)])
-        trie = Trie(pairs, smoothed, len(words))
-        del pairs, counts, smoothed
-        score = np.empty(len(word))
-        for start in range(0, len(word), 1 << 20):
-            part = slice(start, start + (1 << 20))
-            score[part] = trie.look_up(word[part], previous[part], alone[word[part]])
-        score -= np.log10(uses + PRIOR)[word]
-        total = lambda values: np.split(np.bincount(at, values * times, texts.sum()), np.cumsum(texts)[:-1])
-        own = (words.view(np.uint64) % np.uint64(shards)).astype(np.int64) == key[0]
-        out = rows[["block", "ids", "train", "tokens"]].copy()
-        out["base"], out["score"] = total(np.log10(uses + 0.1)[word]), total(score)
-        out["known"] = [k.astype(np.int32) for k in total((uses > 0)[word].astype(float))]
-        out["distinct"] = 0
-        out.iloc[0, out.columns.get_loc("distinct")] = int((own & (uses > 0)).sum())
-        return out
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate([c for _, c in parts]), len(keys))
+
+    def trie(shard: int, parts: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()),
+                                           "trie": [Trie.build(*merged(parts), vocabulary)]})
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, parts, waiting = None, [], 0
+        for row in block_rows(batches):
+            if row["shard"] != shard:
+                if parts:
+                    yield trie(shard, parts)
+                shard, parts, waiting = row["shard"], [], 0
+            parts.append((unsqueeze(row["keys"], np.int64), unsqueeze(row["counts"], np.int32)))
+            waiting += len(parts[-1][0])
+            if waiting > most:
+                parts, waiting = [merged(parts)], 0
+        if parts:
+            yield trie(shard, parts)
 
     return of
 
 
-def add_up(trained: int, distinct: int):
-    """For applyInPandas over one block's rows from all shards: a row for each text."""
-    unknown = np.log10(PRIOR * DISCOUNT * max(distinct, 1) / max(trained, 1)) if trained else np.log10(PRIOR)
-    all_tokens = np.log10(trained + 0.1 * (distinct + 1))
+def answer(vocabulary: Vocabulary):
+    """For mapInArrow over shard, trie, block, keys, a shard's trie before its questions: a value for each triple."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, trie = None, None
+        for row in block_rows(batches):
+            if row["shard"] != shard:
+                # A shard without training texts has no trie of its own.
+                data = row["trie"] or Trie.build(np.empty(0, np.int64), np.empty(0), vocabulary)
+                shard, trie = row["shard"], Trie(data)
+            if row["keys"] is not None:
+                values = trie.look_up(unsqueeze(row["keys"], np.int64), vocabulary)
+                yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "block": [row["block"]],
+                                                  "values": [squeeze(values.astype(np.float16))]})
+
+    return of
 
-    def of(rows: pd.DataFrame) -> pd.DataFrame:
-        first = rows[rows["ids"].notna()].iloc[0]
-        base, score, known = (np.sum(np.stack(list(rows[c])), axis=0) for c in ("base", "score", "known"))
-        tokens = np.asarray(first["tokens"])
-        return pd.DataFrame({"id": pd.array(first["ids"], dtype="Int64"), "train": first["train"], "n_tokens": tokens,
-                             "n_known": known, "train_tokens": trained, "base_score": base - tokens * all_tokens,
-                             "score": score + (tokens - known) * unknown})
+
+def unpack_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For mapInArrow over block, rare: a row for each different rare word of a block."""
+    for row in block_rows(batches):
+        words = np.unique(unsqueeze(row["rare"], np.int64))
+        yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]] * len(words), pa.string()), "word": words})
+
+
+SCORES = """id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"""
+
+
+def add_up(vocabulary: Vocabulary, shards: int):
+    """For mapInArrow over blocks with all answers: a row for each text."""
+    v = vocabulary
+    all_tokens, start = np.log10(v.trained + 0.1 * (v.distinct + 1)), np.log10(v.uses[END] + NEAR)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in block_rows(batches):
+            lengths, tokens = unsqueeze(row["lengths"], np.int64), unsqueeze(row["tokens"], np.int32)
+            keys, place = np.unique(triples(tokens, lengths), return_inverse=True)
+            values = np.empty(len(keys))
+            values[dealt(keys, shards)[0]] = np.concatenate(
+                [unsqueeze(a["values"], np.float16) for a in sorted(row["answers"], key=lambda a: a["shard"])])
+            score, uses = values[place], v.uses[tokens].astype(float)
+            if len(rare := unsqueeze(row["rare"], np.int64)):
+                words, of_word = np.unique(rare, return_inverse=True)
+                known = np.array([(k["word"], k["uses"]) for k in row["known"] or []], np.int64).reshape(-1, 2)
+                counts = np.zeros(len(words))
+                counts[np.searchsorted(words, known[:, 0])] = known[:, 1]
+                # A rare word's part of its class; all unknown words are one.
+                part = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * v.rare) / v.uses[RARE] if v.rare else np.ones(len(words))
+                uses[tokens == RARE] = counts[of_word]
+                score[tokens == RARE] += np.log10(part)[of_word]
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            total = lambda x: np.bincount(text, x, len(lengths))
+            yield pa.RecordBatch.from_pydict({
+                "id": pa.array(row["ids"], pa.int64()), "train": row["train"], "n_tokens": lengths,
+                "n_known": total(uses > 0).astype(np.int64), "train_tokens": np.full(len(lengths), v.trained),
+                "base_score": total(np.log10(uses + 0.1)) - lengths * all_tokens, "score": total(score) - start})
 
     return of
 
 
+@dataclass
+class Model:
+    """A vocabulary, all training words' uses (word, uses), and the tries (shard, trie)."""
+
+    vocabulary: Vocabulary
+    counts: DataFrame
+    shards: int
+    tries: DataFrame
+
+
+def prepared(docs: DataFrame) -> DataFrame:
+    return docs.select("id", F.coalesce("train", F.lit(False)).alias("train"),
+                       F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+
+
+def count_training_words(docs: DataFrame) -> DataFrame:
+    """word (its hash), uses: over all texts of `docs` with train = true."""
+    found = prepared(docs).where("train").select("text").mapInArrow(count_words, "word long, uses long")
+    return materialize(found.groupBy("word").agg(F.sum("uses").alias("uses")))
+
+
+def fit(blocks: DataFrame, vocabulary: Vocabulary, counts: DataFrame, shard_tokens: int = 2_500_000) -> Model:
+    """The model of the training texts in `blocks`, in shards of about `shard_tokens` tokens."""
+    shards = max(1, round(vocabulary.trained / shard_tokens))
+    sent = blocks.mapInArrow(send_triples(shards, True), "shard int, keys binary, counts binary")
+    tries = sent.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard").mapInArrow(
+        build_tries(vocabulary), "shard int, trie binary")
+    return Model(vocabulary, counts, shards, tries)
+
+
+def score_blocks(model: Model, blocks: DataFrame) -> DataFrame:
+    """Score every text of `blocks`, which `number_words` made with the model's vocabulary."""
+    asked = blocks.mapInArrow(send_triples(model.shards, False), "shard int, keys binary, block string")
+    both = model.tries.select("shard", "trie", F.lit(None).cast("string").alias("block"), F.lit(None).cast("binary").alias("keys")
+                              ).unionByName(asked, allowMissingColumns=True)
+    # Tries have no block, and nulls come first.
+    answers = both.repartitionById(model.shards, F.col("shard")).sortWithinPartitions("shard", "block").mapInArrow(
+        answer(model.vocabulary), "shard int, block string, values binary")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "values")).alias("answers"))
+    known = blocks.select("block", "rare").mapInArrow(unpack_rare, "block string, word long").join(model.counts, "word").groupBy(
+        "block").agg(F.collect_list(F.struct("word", "uses")).alias("known"))
+    return blocks.join(answers, "block").join(known, "block", "left").mapInArrow(
+        add_up(model.vocabulary, model.shards), SCORES)
+
+
 def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: int = 1_000_000) -> DataFrame:
     """Score every text of `docs` (id, text, train) by a model of those with train = true.
 
@@ -337,30 +480,10 @@ def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: in
     base does, and is normalised over known words and that one.  Null ids are kept, rows that repeat an id are scored each,
     and an empty table gives no rows.
 
-    Each shard gets about `shard_tokens` words, whatever the size of `docs`.
-    Words with more uses than an eighth of that are spread over the shards by what precedes them, and
-    word pairs with more uses by text as well.
+    Each shard gets about `shard_tokens` words, whatever the size of `docs`.  A word triple is sent once for each block of
+    about `block_tokens` words, so frequent ones burden no shard.
     """
-    docs = docs.select("id", F.coalesce("train", F.lit(False)).alias("train"), F.col("text").cast("binary").alias("text"))
-    counts = docs.select("train", "text").mapInPandas(count_words, "word long, uses long, trained long")
-    counts = counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("trained").alias("trained"))
-    # A row for each frequent word, and one for all others.
-    frequent_word = F.when(F.col("uses") > shard_tokens / 8, F.col("word"))
-    found = counts.groupBy(frequent_word.alias("word")).agg(
-        F.sum("uses").alias("uses"), F.sum("trained").alias("trained")).collect()
-    total, trained = (sum(r[c] for r in found) for c in ("uses", "trained"))
-    shards = max(1, round(total / shard_tokens))
-    frequent = [r["word"] for r in found if r["word"] is not None] if shards > 1 else []
-    # A pair is frequent only if both its words are.
-    pairs = docs.select("train", "text").mapInPandas(
-        count_pairs(frequent), "word long, previous long, uses long, trained long").groupBy("word", "previous").agg(
-        F.sum("uses").alias("uses"), F.sum("trained").alias("trained")).where(
-        F.col("uses") > shard_tokens / 8).collect() if frequent else []
-    pairs = [(r["word"], r["previous"], r["trained"]) for r in pairs]
-    dealt = docs.mapInPandas(deal_words(shards, frequent, [p[:2] for p in pairs], block_tokens), BLOCK_SCHEMA)
-    sums = materialize(dealt.repartition(shards, "shard").groupBy("shard").applyInPandas(
-        lambda key, rows: score_shard(trained, shards, pairs)(key, rows), SUMS_SCHEMA))
-    distinct = sums.agg(F.sum("distinct")).first()[0] or 0
-    return sums.groupBy("block").applyInPandas(
-        lambda rows: add_up(trained, distinct)(rows),
-        "id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    counts = count_training_words(docs)
+    vocabulary = learn_vocabulary(counts)
+    blocks = materialize(prepared(docs).mapInArrow(number_words(vocabulary, block_tokens), BLOCKS))
+    return score_blocks(fit(blocks, vocabulary, counts, shard_tokens), blocks)

@@ -187,48 +187,94 @@ def test_tokens_equal_those_of_the_published_tokenizer(rows):
         e.ids for e in published.encode_batch(texts, add_special_tokens=False)]
 
 
-def test_text_probabilities_match_brute_force(docs, rows, empty):
-    learn = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
+def text_log_probabilities(texts: dict, learn: set) -> dict:
+    """For each text, its tokens, known tokens, base score and score, by the definition of the three-word model."""
+    texts = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in texts.items()}
+    one = Counter(w for i in learn for w in texts[i])
+    n, v = sum(one.values()), len(one)
+    kept = {w for w in one if one[w] > 1 or w == b"\n"}
+    rare, rare_uses = v - len(kept), sum(one[w] for w in one if w not in kept)
+    group = lambda t: [w if w in kept or w == b"\n" else None for w in t]
+    uses, two, contexts, three = Counter(), Counter(), Counter(), Counter()
+    for i in learn:
+        t = [b"\n", b"\n", *group(texts[i])]
+        uses.update(t[2:])
+        two.update(zip(t[1:], t[2:]))
+        contexts.update(zip(t, t[1:-1]))
+        three.update(zip(t, t[1:], t[2:]))
+    near, far = ngram_trie.NEAR, ngram_trie.FAR
+
+    def chance(u, v_, w):
+        alone = (uses[w] + (w in (None, b"\n"))) / (n + 2)
+        after = (two[v_, w] + far * alone) / (uses[v_] + far)
+        return (three[u, v_, w] + near * after) / (contexts[u, v_] + near)
+
+    def within(w):
+        if w in kept or w == b"\n" or not rare:
+            return 1
+        return (one[w] - ngram_trie.DISCOUNT if one[w] else ngram_trie.DISCOUNT * rare) / rare_uses
+
+    found = {}
+    for i, t in texts.items():
+        g = [b"\n", b"\n", *group(t)]
+        base = sum(math.log10((one[w] + 0.1) / (n + 0.1 * (v + 1))) for w in t)
+        found[i] = (len(t), sum(one[w] > 0 for w in t), base,
+                    sum(math.log10(chance(*k) * within(w)) for k, w in zip(zip(g, g[1:], g[2:]), t)))
+    return found
+
+
+@pytest.mark.parametrize("learned", [4, 1])
+def test_text_probabilities_match_brute_force(docs, rows, empty, learned):
+    # With 1, no text is learnt from.
+    learn = F.coalesce(F.col("doc_id") % learned != 0, F.lit(False))
     got = ngram_trie.score_texts(docs.select(F.col("doc_id").alias("id"), "text", learn.alias("train")),
                                  shard_tokens=9000, block_tokens=5000).collect()
     assert len(got) == docs.count()
-    texts = {r[0]: [*(r[1] or "").encode().lower().split(), b"\n"] for r in rows}
-    one, two = Counter(), Counter()
-    for i, t in texts.items():
-        if i % 4:
-            one.update(t)
-            two.update(zip([b"\n", *t], t))
-    n, v = sum(one.values()), len(one)
-    single = lambda w: (one[w] - ngram_trie.DISCOUNT if one[w] else ngram_trie.DISCOUNT * v) / n
+    exact = text_log_probabilities({r[0]: r[1] for r in rows if r[0] is not None},
+                                   {r[0] for r in rows if r[0] is not None and r[0] % learned})
     for r in (r for r in got if r.id is not None):
-        t = texts[r.id]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(one[w] > 0 for w in t), n)
-        assert r.base_score == pytest.approx(sum(math.log10((one[w] + 0.1) / (n + 0.1 * (v + 1))) for w in t))
-        exact = sum(math.log10((two[p, w] + ngram_trie.PRIOR * single(w)) / (one[p] + ngram_trie.PRIOR))
-                    for p, w in zip([b"\n", *t], t))
-        assert r.score == pytest.approx(exact, abs=0.02 * len(t))
+        tokens, known, base, score = exact[r.id]
+        assert (r.n_tokens, r.n_known) == (tokens, known)
+        assert r.base_score == pytest.approx(base)
+        assert r.score == pytest.approx(score, abs=0.02 * tokens)
     none = empty.select(F.col("doc_id").alias("id"), "text", F.lit(True).alias("train"))
     assert ngram_trie.score_texts(none).count() == 0
 
 
-def test_a_common_word_pair_is_spread_over_shards(spark, monkeypatch):
-    # One pair makes up most of all tokens: repeated within a text, and once in each of many texts.
+def test_text_probabilities_do_not_depend_on_shards_or_blocks(spark):
+    # One word pair makes up most of all tokens: repeated within a text, and once in each of many texts.
     texts = ["to be " * 3000] + ["to be"] * 4000 + [f"w{i} to w{i + 1} be" for i in range(500)]
     df = spark.createDataFrame([(i, t, i % 4 > 0) for i, t in enumerate(texts)], "id long, text string, train boolean")
-    score_shard = ngram_trie.score_shard
-
-    def watched(*args):
-        def of(key, rows):
-            assert sum(map(len, rows["at"])) < 4000
-            return score_shard(*args)(key, rows)
-        return of
-
-    monkeypatch.setattr(ngram_trie, "score_shard", watched)
-    got = {r.id: r.score for r in ngram_trie.score_texts(df, shard_tokens=2500, block_tokens=3000).collect()}
-    monkeypatch.undo()
-    whole = {r.id: r.score for r in ngram_trie.score_texts(df, shard_tokens=10**6).collect()}
-    assert len(got) == len(texts)
-    assert all(got[i] == pytest.approx(whole[i], abs=0.02 * (len(t.split()) + 1)) for i, t in enumerate(texts))
+    exact = text_log_probabilities(dict(enumerate(texts)), {i for i in range(len(texts)) if i % 4})
+    for shard_tokens, block_tokens in ((1000, 3000), (10**6, 10**6)):
+        got = {r.id: r.score for r in ngram_trie.score_texts(df, shard_tokens, block_tokens).collect()}
+        assert len(got) == len(texts)
+        assert all(got[i] == pytest.approx(exact[i][3], abs=0.02 * exact[i][0]) for i in got)
+
+
+def test_a_trie_is_read_in_place_from_a_mapped_file(tmp_path):
+    random = np.random.default_rng(1)
+    tokens, lengths = random.integers(1, 40, 5000), np.full(50, 100)
+    tokens[99::100] = ngram_trie.END
+    keys, counts = np.unique(ngram_trie.triples(tokens, lengths), return_counts=True)
+    uses = np.bincount(tokens, minlength=40)
+    vocabulary = ngram_trie.Vocabulary(np.arange(38), uses, 5000, 40, 1)
+    (tmp_path / "trie").write_bytes(ngram_trie.Trie.build(keys, counts, vocabulary))
+    mapped = np.memmap(tmp_path / "trie", np.uint8, "r")
+    trie = ngram_trie.Trie(mapped)
+    assert all(np.shares_memory(a, mapped) for a in trie.arrays if len(a))
+    pairs = Counter(dict.fromkeys(keys >> ngram_trie.BITS, 0))
+    for k, c in zip(keys, counts):
+        pairs[k >> ngram_trie.BITS] += c
+    absent = np.setdiff1d(random.integers(0, 40, (1000, 3)) @ [1 << 40, 1 << 20, 1], keys)
+    asked = np.union1d(keys, absent)
+    held = dict(zip(keys, counts))
+    for key, value in zip(asked, trie.look_up(asked, vocabulary)):
+        word, before, pair = key >> 40, key >> 20 & ngram_trie.MASK, pairs[key >> 20]
+        after = (pair + ngram_trie.FAR * vocabulary.alone(word)) / (uses[before] + ngram_trie.FAR)
+        exact = math.log10(held.get(key, 0) + ngram_trie.NEAR * after) - (
+            math.log10(pair + ngram_trie.NEAR) if word != ngram_trie.END else 0)
+        assert value == pytest.approx(exact, abs=0.03)
 
 
 def test_context_limits_match_sums(spark, empty):
