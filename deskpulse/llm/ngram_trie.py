@@ -8,9 +8,9 @@ their own counts say how the class's probability is divided among them.  That bo
 every task can hold it, and three words fit into one number.
 
 The model grows with the corpus and is split into shards by pairs (v w).  Texts are
-numbered in blocks; a block asks each shard about the word triples it has there, once each, and
-gets back one value for each.  So what is sent grows with the triples, not with texts times shards, and
-shards read questions as a stream.
+numbered in blocks; a block sends each shard the word triples it has there, once each, with their training counts.
+The shard builds its trie from all blocks' counts and returns one value for each triple.  So what is sent grows with
+the triples, not with texts times shards.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.common import materialize
+from deskpulse.llm.common import stored
 
 # The closing token; no word holds white space.  Two of them stand before a text's first word.
 CLOSING = b"\n"
@@ -234,12 +234,17 @@ def count_words(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Itera
     yield rows()
 
 
-def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The vocabulary from all training words' uses; words used only once are rare as well."""
+def learn_vocabulary(docs: DataFrame) -> Vocabulary:
+    """The vocabulary of all texts of `docs` with train = true; words used only once are rare as well."""
     end = int(hashes_of([CLOSING])[0])
-    trained, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
+    uses = docs.where("train").select("text").mapInArrow(count_words, "word long, uses long").groupBy("word").agg(
+        F.sum("uses").alias("uses"))
+    # One row for all words used once, which are most.
+    counts = stored(uses.groupBy(F.when((F.col("uses") > 1) | (F.col("word") == end), F.col("word")).alias("word")).agg(
+        F.sum("uses").alias("uses"), F.count("*").alias("words")))
+    trained, distinct = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("uses", "words")]).first()
     # At most a million rows, as each has a millionth of the total.
-    known = counts.where((F.col("uses") >= max(2, SHARE * trained)) & (F.col("word") != end)).toArrow()
+    known = counts.where((F.col("uses") >= SHARE * trained) & (F.col("word") != end)).toArrow()
     closings = counts.where(F.col("word") == end).first()
     words, uses = (known[c].to_numpy() for c in ("word", "uses"))
     order = np.lexsort((words, -uses))
@@ -267,22 +272,26 @@ BLOCKS = "block string, ids array<long>, train array<boolean>, lengths binary, t
 
 
 def number_words(vocabulary: Vocabulary, block_tokens: int):
-    """For mapInArrow over id, train, text: blocks of texts as word numbers, with the hashes of their rare words."""
+    """For mapInArrow over id, train, text: blocks of texts as word numbers.
+
+    `rare` has the hashes of a block's different rare words, rising; their numbers there follow those of the vocabulary.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, ids, train, size, blocks, places = [], [], [], 0, 0, {}
 
         def block() -> pa.RecordBatch:
-            hashes, tokens = hashes_of(places), np.concatenate(texts)
+            hashes = hashes_of(places)
             numbers = vocabulary.numbers(hashes)
-            if CLOSING in places:
-                numbers[places[CLOSING]] = END
-            word = numbers[tokens]
+            numbers[places[CLOSING]] = END
+            rare = np.flatnonzero(numbers == RARE)
+            rare = rare[np.argsort(hashes[rare].view(np.uint64))]
+            numbers[rare] = len(vocabulary.uses) + np.arange(len(rare))
             # The same rows make the same blocks if a task runs again.
             return pa.RecordBatch.from_pydict({
                 "block": [f"{TaskContext.get().partitionId()}-{blocks}"], "ids": pa.array([ids], pa.list_(pa.int64())),
-                "train": [train], "lengths": [squeeze(np.array([len(t) for t in texts]))], "tokens": [squeeze(word)],
-                "rare": [squeeze(hashes[tokens[word == RARE]])]})
+                "train": [train], "lengths": [squeeze(np.array([len(t) for t in texts]))],
+                "tokens": [squeeze(numbers[np.concatenate(texts)])], "rare": [squeeze(hashes[rare].view(np.uint64))]})
 
         for batch in batches:
             for id_, learn, text in zip(batch["id"], batch["train"], batch["text"]):
@@ -310,87 +319,97 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def send_triples(shards: int, learn: bool):
-    """For mapInArrow over blocks: for each shard concerned, the different word triples in rising order.
+def without_rare(tokens: np.ndarray, vocabulary_size: int) -> np.ndarray:
+    """Word numbers with all rare words as their class."""
+    return np.where(tokens >= vocabulary_size, RARE, tokens)
+
+
+SENT = "shard int, block string, keys binary, counts binary, rare binary, uses binary"
 
-    With `learn`, only those of training texts, with their counts.
+
+def send_counts(vocabulary_size: int, shards: int):
+    """For mapInArrow over blocks: for each shard concerned, the block's different word triples and rare words.
+
+    Both rise, and come with their counts in training texts.
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in block_rows(batches):
-            lengths = unsqueeze(row["lengths"], np.int64)
-            keys = triples(unsqueeze(row["tokens"], np.int32), lengths)
-            if learn:
-                keys = keys[np.repeat(np.array(row["train"], bool), lengths)]
-            keys, counts = np.unique(keys, return_counts=True)
+            lengths, tokens = unsqueeze(row["lengths"], np.int64), unsqueeze(row["tokens"], np.int32)
+            learn = np.repeat(np.array(row["train"], bool), lengths)
+            keys, place = np.unique(triples(without_rare(tokens, vocabulary_size), lengths), return_inverse=True)
             order, ends = dealt(keys, shards)
-            keys, counts = keys[order], counts[order].astype(np.int32)
-            sent = [(s, slice(ends[s], ends[s + 1])) for s in np.flatnonzero(np.diff(ends))]
-            columns = {"shard": pa.array([s for s, _ in sent], pa.int32()),
-                       "keys": pa.array([squeeze(keys[part]) for _, part in sent], pa.binary())}
-            more = {"counts": pa.array([squeeze(counts[part]) for _, part in sent], pa.binary())} if learn else {
-                "block": pa.array([row["block"]] * len(sent), pa.string())}
-            yield pa.RecordBatch.from_pydict(columns | more)
+            keys, counts = keys[order], np.bincount(place[learn], minlength=len(keys))[order].astype(np.int32)
+            rare = unsqueeze(row["rare"], np.uint64)
+            learnt = tokens[learn & (tokens >= vocabulary_size)] - vocabulary_size
+            uses = np.bincount(learnt, minlength=len(rare)).astype(np.int32)
+            # Rare words are dealt by ranges of their hashes, so the shards' answers in turn are in the words' order.
+            rare_ends = np.searchsorted((rare >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32),
+                                        np.arange(shards + 1, dtype=np.uint64))
+            sent = np.flatnonzero(np.diff(ends) + np.diff(rare_ends))
+            part = lambda values, ends: pa.array([squeeze(values[ends[s]:ends[s + 1]]) for s in sent], pa.binary())
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array(sent, pa.int32()), "block": [row["block"]] * len(sent), "keys": part(keys, ends),
+                "counts": part(counts, ends), "rare": part(rare, rare_ends), "uses": part(uses, rare_ends)})
 
     return of
 
 
-def build_tries(vocabulary: Vocabulary, most: int = 4_000_000):
-    """For mapInArrow over shard, keys, counts, ordered by shard: each shard's trie.
+class Totals:
+    """Counts by key, added up whenever `most` more entries have come, so that memory grows with different keys only."""
 
-    Counts are merged after every `most` entries, so a shard holds its different triples and that many more.
-    """
+    def __init__(self, kind: type, most: int = 2_000_000):
+        self.parts, self.waiting, self.most = [(np.empty(0, kind), np.empty(0, np.int64))], 0, most
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return keys, np.bincount(place, np.concatenate([c for _, c in parts]), len(keys))
+    def add(self, keys: np.ndarray, counts: np.ndarray):
+        self.parts.append((keys[counts > 0], counts[counts > 0]))
+        self.waiting += len(self.parts[-1][0])
+        if self.waiting > self.most:
+            self.sums()
 
-    def trie(shard: int, parts: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()),
-                                           "trie": [Trie.build(*merged(parts), vocabulary)]})
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """All different keys, rising, and their counts."""
+        keys, place = np.unique(np.concatenate([k for k, _ in self.parts]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([c for _, c in self.parts]), len(keys)).astype(np.int64)
+        self.parts, self.waiting = [(keys, counts)], 0
+        return keys, counts
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, parts, waiting = None, [], 0
-        for row in block_rows(batches):
-            if row["shard"] != shard:
-                if parts:
-                    yield trie(shard, parts)
-                shard, parts, waiting = row["shard"], [], 0
-            parts.append((unsqueeze(row["keys"], np.int64), unsqueeze(row["counts"], np.int32)))
-            waiting += len(parts[-1][0])
-            if waiting > most:
-                parts, waiting = [merged(parts)], 0
-        if parts:
-            yield trie(shard, parts)
 
-    return of
+def answer(vocabulary: Vocabulary):
+    """For mapInArrow over what blocks sent, ordered by shard: a value for each word triple, the uses of each rare word.
 
+    A shard keeps what it was sent in compressed form, about three bytes a triple, until its trie is complete.
+    """
 
-def answer(vocabulary: Vocabulary):
-    """For mapInArrow over shard, trie, block, keys, a shard's trie before its questions: a value for each triple."""
+    def answers(shard: int, rows: list[dict], found: Totals, words: Totals) -> Iterator[pa.RecordBatch]:
+        trie = Trie(Trie.build(*found.sums(), vocabulary))
+        known, uses = words.sums()
+        for row in rows:
+            values = trie.look_up(unsqueeze(row["keys"], np.int64), vocabulary)
+            rare = unsqueeze(row["rare"], np.uint64)
+            of_rare = np.zeros(len(rare), np.int32)
+            held = np.isin(rare, known, assume_unique=True)
+            of_rare[held] = uses[np.searchsorted(known, rare[held])]
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array([shard], pa.int32()), "block": [row["block"]],
+                "values": [squeeze(values.astype(np.float16))], "uses": [squeeze(of_rare)]})
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, trie = None, None
+        shard, rows = None, []
         for row in block_rows(batches):
             if row["shard"] != shard:
-                # A shard without training texts has no trie of its own.
-                data = row["trie"] or Trie.build(np.empty(0, np.int64), np.empty(0), vocabulary)
-                shard, trie = row["shard"], Trie(data)
-            if row["keys"] is not None:
-                values = trie.look_up(unsqueeze(row["keys"], np.int64), vocabulary)
-                yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "block": [row["block"]],
-                                                  "values": [squeeze(values.astype(np.float16))]})
+                if rows:
+                    yield from answers(shard, rows, found, words)
+                shard, rows, found, words = row["shard"], [], Totals(np.int64), Totals(np.uint64)
+            found.add(unsqueeze(row["keys"], np.int64), unsqueeze(row.pop("counts"), np.int32))
+            words.add(unsqueeze(row["rare"], np.uint64), unsqueeze(row.pop("uses"), np.int32))
+            rows.append(row)
+        if rows:
+            yield from answers(shard, rows, found, words)
 
     return of
 
 
-def unpack_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For mapInArrow over block, rare: a row for each different rare word of a block."""
-    for row in block_rows(batches):
-        words = np.unique(unsqueeze(row["rare"], np.int64))
-        yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]] * len(words), pa.string()), "word": words})
-
-
 SCORES = """id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"""
 
 
@@ -402,20 +421,18 @@ def add_up(vocabulary: Vocabulary, shards: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in block_rows(batches):
             lengths, tokens = unsqueeze(row["lengths"], np.int64), unsqueeze(row["tokens"], np.int32)
-            keys, place = np.unique(triples(tokens, lengths), return_inverse=True)
+            word = without_rare(tokens, len(v.uses))
+            keys, place = np.unique(triples(word, lengths), return_inverse=True)
+            answers = sorted(row["answers"], key=lambda a: a["shard"])
             values = np.empty(len(keys))
-            values[dealt(keys, shards)[0]] = np.concatenate(
-                [unsqueeze(a["values"], np.float16) for a in sorted(row["answers"], key=lambda a: a["shard"])])
-            score, uses = values[place], v.uses[tokens].astype(float)
-            if len(rare := unsqueeze(row["rare"], np.int64)):
-                words, of_word = np.unique(rare, return_inverse=True)
-                known = np.array([(k["word"], k["uses"]) for k in row["known"] or []], np.int64).reshape(-1, 2)
-                counts = np.zeros(len(words))
-                counts[np.searchsorted(words, known[:, 0])] = known[:, 1]
+            values[dealt(keys, shards)[0]] = np.concatenate([unsqueeze(a["values"], np.float16) for a in answers])
+            score, uses = values[place], v.uses[word].astype(float)
+            rare = word != tokens
+            counts = np.concatenate([unsqueeze(a["uses"], np.int32) for a in answers])[tokens[rare] - len(v.uses)]
+            uses[rare] = counts
+            if v.rare:
                 # A rare word's part of its class; all unknown words are one.
-                part = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * v.rare) / v.uses[RARE] if v.rare else np.ones(len(words))
-                uses[tokens == RARE] = counts[of_word]
-                score[tokens == RARE] += np.log10(part)[of_word]
+                score[rare] += np.log10(np.where(counts > 0, counts - DISCOUNT, DISCOUNT * v.rare) / v.uses[RARE])
             text = np.repeat(np.arange(len(lengths)), lengths)
             total = lambda x: np.bincount(text, x, len(lengths))
             yield pa.RecordBatch.from_pydict({
@@ -426,51 +443,6 @@ def add_up(vocabulary: Vocabulary, shards: int):
     return of
 
 
-@dataclass
-class Model:
-    """A vocabulary, all training words' uses (word, uses), and the tries (shard, trie)."""
-
-    vocabulary: Vocabulary
-    counts: DataFrame
-    shards: int
-    tries: DataFrame
-
-
-def prepared(docs: DataFrame) -> DataFrame:
-    return docs.select("id", F.coalesce("train", F.lit(False)).alias("train"),
-                       F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-
-
-def count_training_words(docs: DataFrame) -> DataFrame:
-    """word (its hash), uses: over all texts of `docs` with train = true."""
-    found = prepared(docs).where("train").select("text").mapInArrow(count_words, "word long, uses long")
-    return materialize(found.groupBy("word").agg(F.sum("uses").alias("uses")))
-
-
-def fit(blocks: DataFrame, vocabulary: Vocabulary, counts: DataFrame, shard_tokens: int = 2_500_000) -> Model:
-    """The model of the training texts in `blocks`, in shards of about `shard_tokens` tokens."""
-    shards = max(1, round(vocabulary.trained / shard_tokens))
-    sent = blocks.mapInArrow(send_triples(shards, True), "shard int, keys binary, counts binary")
-    tries = sent.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard").mapInArrow(
-        build_tries(vocabulary), "shard int, trie binary")
-    return Model(vocabulary, counts, shards, tries)
-
-
-def score_blocks(model: Model, blocks: DataFrame) -> DataFrame:
-    """Score every text of `blocks`, which `number_words` made with the model's vocabulary."""
-    asked = blocks.mapInArrow(send_triples(model.shards, False), "shard int, keys binary, block string")
-    both = model.tries.select("shard", "trie", F.lit(None).cast("string").alias("block"), F.lit(None).cast("binary").alias("keys")
-                              ).unionByName(asked, allowMissingColumns=True)
-    # Tries have no block, and nulls come first.
-    answers = both.repartitionById(model.shards, F.col("shard")).sortWithinPartitions("shard", "block").mapInArrow(
-        answer(model.vocabulary), "shard int, block string, values binary")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "values")).alias("answers"))
-    known = blocks.select("block", "rare").mapInArrow(unpack_rare, "block string, word long").join(model.counts, "word").groupBy(
-        "block").agg(F.collect_list(F.struct("word", "uses")).alias("known"))
-    return blocks.join(answers, "block").join(known, "block", "left").mapInArrow(
-        add_up(model.vocabulary, model.shards), SCORES)
-
-
 def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: int = 1_000_000) -> DataFrame:
     """Score every text of `docs` (id, text, train) by a model of those with train = true.
 
@@ -483,7 +455,12 @@ def score_texts(docs: DataFrame, shard_tokens: int = 2_500_000, block_tokens: in
     Each shard gets about `shard_tokens` words, whatever the size of `docs`.  A word triple is sent once for each block of
     about `block_tokens` words, so frequent ones burden no shard.
     """
-    counts = count_training_words(docs)
-    vocabulary = learn_vocabulary(counts)
-    blocks = materialize(prepared(docs).mapInArrow(number_words(vocabulary, block_tokens), BLOCKS))
-    return score_blocks(fit(blocks, vocabulary, counts, shard_tokens), blocks)
+    docs = docs.select("id", F.coalesce("train", F.lit(False)).alias("train"), F.col("text").cast("binary").alias("text"))
+    vocabulary = learn_vocabulary(docs)
+    shards = max(1, round(vocabulary.trained / shard_tokens))
+    blocks = stored(docs.mapInArrow(number_words(vocabulary, block_tokens), BLOCKS))
+    sent = blocks.mapInArrow(send_counts(len(vocabulary.uses), shards), SENT)
+    answers = sent.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard").mapInArrow(
+        answer(vocabulary), "shard int, block string, values binary, uses binary")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "values", "uses")).alias("answers"))
+    return blocks.drop("rare").join(answers, "block").mapInArrow(add_up(vocabulary, shards), SCORES)
