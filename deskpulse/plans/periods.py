@@ -20,7 +20,7 @@ from deskpulse.operators.points import team_work_items
 from deskpulse.plans.reports import first_response_detail, resolution_detail, with_waiver
 from deskpulse.session import job_key, materialize, output_root, path_exists
 from deskpulse.settings import STANDARD_SETTINGS, Settings
-from deskpulse.sources.tables import Tables, load_tables
+from deskpulse.sources.tables import Tables, input_state, load_tables
 
 Std = STANDARD_SETTINGS
 
@@ -208,5 +208,8 @@ def _measured_once(spark: SparkSession, path: str, out: str, s: Settings) -> tup
 
 def reports_backfill_by_period(spark: SparkSession, path: str, s: Settings = Std) -> DataFrame:
     """Backfill of agent-level report rows for every period, written under the
-    session's shared checkpoint folder and read back."""
-    return backfill_periods(spark, path, output_root(spark, f"backfill-{job_key(path, s)}"), s)
+    session's shared checkpoint folder and read back.
+
+    A rerun goes on where a stopped one ended; if the tables' files have changed since, it starts afresh.
+    """
+    return backfill_periods(spark, path, output_root(spark, f"backfill-{job_key(path, input_state(spark, path), s)}"), s)

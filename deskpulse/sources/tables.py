@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, D, B = T.LongType(), T.StringType(), T.DoubleType(), T.BooleanType()
@@ -64,6 +65,14 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """A checksum of the helpdesk tables' file names, sizes and times of change; the files' contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{path.rstrip('/')}/{name}.parquet" for name in TABLE_NAMES])
+    mark = F.xxhash64("path", "length", "modificationTime")
+    return str(tuple(files.agg(F.count("*"), F.bit_xor(mark)).first()))
+
+
 def read_response_targets(spark: SparkSession, path: str) -> DataFrame:
     """Working seconds allowed until the first response, for each priority; null: no target."""
     return spark.read.schema("priorityid long, responseseconds long").parquet(f"{path.rstrip('/')}/sladefinition.parquet")

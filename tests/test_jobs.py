@@ -2,14 +2,16 @@
 
 import datetime as dt
 import tempfile
+import uuid
 from dataclasses import replace
 
 import pytest
 
 from deskpulse.plans import activity, periods, publish, reports
 from deskpulse.settings import STANDARD_SETTINGS as S
+from deskpulse.sources import jdbc
 from deskpulse.sources.tables import SCHEMAS
-from fixture_tables import SETTINGS, tables, write_tables
+from fixture_tables import SETTINGS, ms, tables, write_tables
 
 
 def test_backfill_goes_on_where_it_stopped(spark, sf0001, monkeypatch):
@@ -59,3 +61,33 @@ def test_other_settings_never_reuse_stored_rows(spark, sf0001):
     periods.reports_backfill_by_period(spark, sf0001, replace(other, agents=S.agents)).count()
     agents = {r["agent_id"] for r in periods.reports_backfill_by_period(spark, sf0001, other).collect()}
     assert agents <= {4301, 4302, None}
+
+
+@pytest.mark.parametrize("job, module, name", [(periods.reports_backfill_by_period, periods, "period_levels"),
+                                               (publish.monthly_reports_run, publish, "_report")])
+def test_a_rerun_notices_changed_tables(spark, monkeypatch, job, module, name):
+    path, work, calls = write_tables(spark, tables()), getattr(module, name), []
+    monkeypatch.setattr(module, name, lambda *args: calls.append(1) or work(*args))
+    run = lambda: sorted(map(str, job(spark, path, SETTINGS).collect()))
+    before, first = run(), len(calls)
+    assert run() == before and len(calls) == first > 0
+    spark.createDataFrame([(203, "t", 1, ms(15, 8), ms(16, 15), 3.0)], SCHEMAS["taskdetails"]).write.mode("append").parquet(
+        f"{path}/taskdetails.parquet")
+    after = run()
+    assert len(calls) == 2 * first
+    # The monthly run lists how many rows each report has, and these stay as many.
+    assert after != before or job is publish.monthly_reports_run
+
+
+def test_a_database_table_is_read_whole(spark):
+    # Rows made up for the test; the database lives in this process's memory only.
+    rows = [(k, None if k % 3 else f"task {k}", None if k % 5 == 0 else k % 7, k * 1000, k % 2 * 9000, k / 2 if k % 4 else None)
+            for k in [-7, 0, 1, 2, 3, 50, 51, 52, 53, 999, 1000]]
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    spark.createDataFrame(rows, SCHEMAS["taskdetails"]).write.format("jdbc").options(
+        url=f"{url};create=true", dbtable="taskdetails", **driver).save()
+    for partitions in (1, 4):
+        read = jdbc.scan_jdbc(spark, url, "taskdetails", "taskid", partitions, driver)
+        assert read.rdd.getNumPartitions() == partitions
+        assert sorted(map(tuple, jdbc.conform(read, "taskdetails").collect())) == rows
