@@ -19,6 +19,18 @@ def write_tables(spark, **rows):
     return path
 
 
+def most_similar(tickets):
+    """For each ticket the most similar one resolved before, found by comparing all of them."""
+    plain = lambda t: {w for w in (t["title"] or "").lower().replace(",", " ").split() if w != "--"}
+    expected = {}
+    for t in tickets:
+        scored = [(len(plain(t) & plain(o)) / len(plain(t) | plain(o)), o["resolvedtime"], o["workorderid"]) for o in tickets
+                  if o is not t and o["resolvedtime"] and o["resolvedtime"] <= t["createdtime"] and plain(t) and plain(o)]
+        if scored and max(scored)[0] >= 0.6:
+            expected[t["workorderid"]] = (max(scored)[2], max(scored)[0])
+    return expected
+
+
 def test_most_similar_earlier_title(spark):
     rng = random.Random(8)
     words = ["Printer", "printer", "VPN", "Ошибка", "é1", "mail", "down", "slow", "for", "new"]
@@ -31,16 +43,26 @@ def test_most_similar_earlier_title(spark):
         tickets.append({"workorderid": i, "createdtime": created, "resolvedtime": resolved, "title": title})
     got = {r.workorderid: (r.similar_id, r.similarity)
            for r in titles.similar_request_titles(spark, write_tables(spark, workorder=tickets)).collect()}
-    plain = lambda t: {w for w in (t["title"] or "").lower().replace(",", " ").split() if w != "--"}
-    expected = {}
-    for t in tickets:
-        scored = [(len(plain(t) & plain(o)) / len(plain(t) | plain(o)), o["resolvedtime"], o["workorderid"]) for o in tickets
-                  if o is not t and o["resolvedtime"] and o["resolvedtime"] <= t["createdtime"] and plain(t) and plain(o)]
-        if scored and max(scored)[0] >= 0.6:
-            expected[t["workorderid"]] = (max(scored)[2], max(scored)[0])
+    expected = most_similar(tickets)
     assert got == expected and len(got) > 50
 
 
+def test_alike_titles_are_not_stored_in_pairs(spark, monkeypatch):
+    rng, stored_rows, store = random.Random(10), [], titles.materialize
+    monkeypatch.setattr(titles, "materialize", lambda df: stored_rows.append((out := store(df)).count()) or out)
+    names = [f"Help with a{i} b{j}" for i in range(20) for j in range(20)]
+    # Long titles, too, some of them close to short ones.
+    words = [f"w{i}" for i in range(13)]
+    names += [" ".join(rng.sample(words, rng.randint(5, 12))) for _ in range(100)]
+    rng.shuffle(names)
+    tickets = [{"workorderid": i, "createdtime": 1000 * i, "resolvedtime": 1000 * i + 500, "title": t} for i, t in enumerate(names, 1)]
+    got = {r.workorderid: (r.similar_id, r.similarity)
+           for r in titles.similar_request_titles(spark, write_tables(spark, workorder=tickets)).collect()}
+    assert got == most_similar(tickets) and len(got) > 400
+    # Each short title is like 38 others.
+    assert max(stored_rows) < 10 * len(names)
+
+
 def test_ranges_are_answered_from_daily_summaries(spark):
     rng = random.Random(9)
     day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
