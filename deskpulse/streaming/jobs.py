@@ -43,7 +43,7 @@ from deskpulse.streaming.tables import KeyedTable, start_stream, table_stream
 Std = STANDARD_SETTINGS
 L, S = T.LongType(), T.StringType()
 # Bumped when a job's state layout changes, so old checkpoints are not resumed.
-OUTPUT_VERSION = 4
+OUTPUT_VERSION = 5
 Trigger = dict | None
 
 
@@ -484,44 +484,44 @@ def stream_response_alerts(spark: SparkSession, path: str, s: Settings = Std) ->
 LATE_DELAY_MS = 60 * 60 * 1000
 
 
-def _late_table(out: str) -> KeyedTable:
-    cols = ["historyid", "workorderid", "operationownerid", "operationtime", "watermark_ms"]
-    return KeyedTable(f"{out}/late", _schema(*[(c, L) for c in cols + ["arrival_batch"]]), cols,
-                      [F.min("arrival_batch").alias("arrival_batch")])
+def _arrivals_table(out: str) -> KeyedTable:
+    # Of an operation delivered more than once, the first delivery counts.
+    first = [F.min_by(c, "arrival_batch").alias(c) for c in ("workorderid", "operationownerid", "operationtime", "watermark_ms")]
+    cols = ["historyid", "workorderid", "operationownerid", "operationtime", "watermark_ms", "arrival_batch"]
+    return KeyedTable(f"{out}/arrivals", _schema(*[(c, L) for c in cols]), ["historyid"],
+                      [*first, F.min("arrival_batch").alias("arrival_batch")])
 
 
 def start_late_history_rows(spark: SparkSession, feeds: Feeds, out: str, delay_ms: int = LATE_DELAY_MS,
                             trigger: Trigger = None) -> StreamingQuery:
-    """Record history rows that arrive after the event-time watermark passed them.
+    """Record when history rows arrive, to find those that the event-time watermark had passed.
 
     The watermark before a micro-batch is the latest operation time seen in
-    earlier batches minus `delay_ms`, as in Structured Streaming.  A row
-    whose operation time is below it is reported with its batch and the
-    watermark it missed; nothing is dropped.
+    earlier batches minus `delay_ms`, as in Structured Streaming.  Every row is
+    stored with its batch and that watermark, so redelivered operations are told
+    from new ones when the table is read; the stream remembers no ids.
     """
-    h = _history(spark, feeds).select("historyid", "workorderid", "operationownerid", "operationtime")
-    late = _late_table(out)
+    h = _stream(spark, feeds, "workorderhistory").select("historyid", "workorderid", "operationownerid", "operationtime")
+    arrivals = _arrivals_table(out)
     # Each batch stores the latest time up to and including itself, so the next one reads a single row.
     latest = lambda batch_id: f"{out}/latest/{batch_id}"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         before = latest(batch_id - 1)
         seen = spark.read.parquet(before).first()["max_ms"] if path_exists(spark, before) else None
         watermark = F.lit(None if seen is None else seen - delay_ms).cast("long")
-        late.upsert(batch.where(F.col("operationtime") < watermark).withColumn("watermark_ms", watermark)
-                    .withColumn("arrival_batch", F.lit(int(batch_id)).cast("long")), batch_id)
+        arrivals.upsert(batch.withColumn("watermark_ms", watermark)
+                        .withColumn("arrival_batch", F.lit(int(batch_id)).cast("long")), batch_id)
         batch.agg(F.greatest(F.max("operationtime"), F.lit(seen).cast("long")).alias("max_ms")).write.mode(
             "overwrite").parquet(latest(batch_id))
-        batch.unpersist()
 
     return start_stream(h.writeStream.foreachBatch(each), f"{out}/_checkpoint", trigger)
 
 
 def read_late_history_rows(spark: SparkSession, out: str) -> DataFrame:
-    return _late_table(out).read(spark).select(
-        "historyid", "workorderid", "operationownerid", "operationtime", "watermark_ms",
-        F.col("arrival_batch").cast("long"))
+    """Operations whose time was below the watermark when they first arrived, with their batch and that watermark."""
+    return _arrivals_table(out).read(spark).where(F.col("operationtime") < F.col("watermark_ms")).select(
+        "historyid", "workorderid", "operationownerid", "operationtime", "watermark_ms", "arrival_batch")
 
 
 def run_late_history_rows(spark: SparkSession, feeds: Feeds, out: str,

@@ -12,7 +12,7 @@ from compare import assert_same_rows
 from deskpulse.plans import tickets
 from deskpulse.plans.sqltext import render_sql
 from deskpulse.settings import STANDARD_SETTINGS
-from deskpulse.sources.tables import load_tables, read_table
+from deskpulse.sources.tables import SCHEMAS, load_tables, read_table
 from deskpulse.streaming import jobs as J
 from deskpulse.streaming.sessions import sessionize
 
@@ -154,6 +154,17 @@ def test_late_rows_are_those_behind_the_watermark(spark, sf0001, feeds):
     assert expected and sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_late_rows_need_no_remembered_ids(spark, tmp_path):
+    # Operations made up for the test. Operation 1 comes again after the watermark passed it; only 3 is late at first.
+    for i, batch in enumerate([[(1, 10), (2, 5_000)], [(1, 10), (3, 20), (3, 20)], [(3, 20), (4, 6_000)]]):
+        spark.createDataFrame([(h, 7, "UPDATE", 8, ms, None) for h, ms in batch], SCHEMAS["workorderhistory"]) \
+            .coalesce(1).write.parquet(f"{tmp_path}/feed/{i}")
+    feed = J.Feeds("", f"{tmp_path}/feed/*/*.parquet", "", "", "", max_files_per_trigger=1)
+    got = J.run_late_history_rows(spark, feed, f"{tmp_path}/out", 1_000)
+    assert [tuple(r) for r in got.collect()] == [(3, 7, 8, 20, 4_000, 1)]
+    assert not (tmp_path / "out" / "_checkpoint" / "state").exists()
+
+
 @pytest.mark.parametrize("run", [J.run_first_touch, J.run_first_queue_entry, J.run_hourly_operations,
                                  J.run_agent_sessions, J.run_latest_status, J.run_daily_points, J.run_overdue_responses])
 def test_a_restart_neither_loses_nor_repeats(spark, feeds, run):
