@@ -1,6 +1,7 @@
 """Hand-worked expectations on the five-ticket helpdesk and single operators."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from deskpulse.functions import columns as C
 from deskpulse.operators.business_time import (
     DayIndex, all_days, business_seconds, classify_days, daily_work_slices)
-from deskpulse.plans import reports
+from deskpulse.plans import periods, reports
 from deskpulse.settings import STANDARD_SETTINGS
+from deskpulse.sources.tables import load_tables
 from fixture_tables import SETTINGS, ms, tables, write_tables
 
 
@@ -166,3 +168,24 @@ def test_session_time_zone_does_not_change_results(spark, five):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base == other
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark, five, capsys):
+    """The JVM only interprets methods of over 8,000 bytes, which makes every row many times slower."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is only generated while running
+    try:
+        for df in periods.measured(load_tables(spark, five), SETTINGS):
+            df.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_floor_division_rounds_down_next_to_multiples(spark):
+    day = 86_400_000
+    values = [k * day + d for k in (-20_000, -1, 0, 1, 20_000, 2**52 // day) for d in (-1, 0, 1)]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = {r["v"]: r["q"] for r in df.select("v", C.floor_div("v", day).alias("q")).collect()}
+    assert got == {v: v // day for v in values}
